@@ -67,3 +67,8 @@ def enabled_only(body: str) -> str:
 
 KNOWLEDGE_BASE = for_corpus(COUNTS, "heb-books") + "\nSELECT w1, w2, w3, p FROM kb"
 ALL_KNOWLEDGE_BASES = enabled_only(COUNTS) + "\nSELECT corpus, w1, w2, w3, p FROM kb"
+
+ORACLES: dict[str, str] = {
+    "build_knowledge_base": KNOWLEDGE_BASE,
+    "build_all_corpora": ALL_KNOWLEDGE_BASES,
+}

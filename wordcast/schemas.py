@@ -95,3 +95,43 @@ KNOWLEDGE_BASE = T.StructType([
 ])
 
 STAGES = {"counts": COUNTS, "stats": STATS, "joined": JOINED, "probs": PROBS}
+
+PREDICTION_LISTS = T.StructType([
+    T.StructField("corpus", T.StringType()),
+    T.StructField("w1", T.StringType()),
+    T.StructField("w2", T.StringType()),
+    T.StructField("words", T.ArrayType(T.StringType())),
+    T.StructField("probs", T.ArrayType(T.DoubleType())),
+])
+
+TRIGRAM_COUNTS = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("trigram", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("occurrences", T.LongType()),
+    T.StructField("corpus", T.StringType()),
+])
+
+QUARANTINE = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("corpus", T.StringType()),
+])
+
+QUARANTINE_ROWS = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("corpus", T.StringType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("line", T.StringType()),
+])
+
+ANSWERS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("corpus", T.StringType()),
+    T.StructField("predictions", T.ArrayType(T.StringType())),
+])

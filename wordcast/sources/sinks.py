@@ -69,8 +69,9 @@ def publish_table(df: DataFrame, root: str, name: str, version: int) -> str:
     return folder
 
 
-def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of the newest complete version of a published table."""
+def latest_version(spark: SparkSession, root: str, name: str, marker: str = "_SUCCESS") -> str | None:
+    """Folder of the newest complete version of a published table; a
+    version is complete when ``marker`` (written last) exists in it."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}")
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -79,11 +80,24 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     names = sorted((st.getPath().getName() for st in fs.listStatus(base)
                     if st.isDirectory() and st.getPath().getName().startswith("v=")), reverse=True)
     for n in names:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(base, n + "/_SUCCESS")):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(base, f"{n}/{marker}")):
             return f"{root.rstrip('/')}/{name}/{n}"
     return None
 
 
+def next_version(spark: SparkSession, root: str, name: str) -> int:
+    """One above every version folder present, complete or not, so a retry
+    never writes into the leftovers of an interrupted version."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}")
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return 1
+    nums = [int(st.getPath().getName()[2:]) for st in fs.listStatus(base)
+            if st.isDirectory() and st.getPath().getName().startswith("v=")]
+    return max(nums, default=0) + 1
+
+
 def read_published(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     folder = latest_version(spark, root, name)
     if folder is None:
