@@ -118,29 +118,49 @@ def deleted_estimate(pooled: DataFrame, total: DataFrame) -> DataFrame:
             .select("corpus", "trigram", probability("t_sum", "n", "n_sum").alias("p")))
 
 
+def stats_by_count(stats: DataFrame) -> DataFrame:
+    """Statistics pivoted to one row per (corpus, r): ``t0, n0`` of half 0
+    and ``t1, n1`` of half 1 (null where a half has no trigram with that
+    count)."""
+    h0, h1 = F.col("half") == 0, F.col("half") == 1
+    return (stats.groupBy("corpus", "r")
+            .agg(F.sum(F.when(h0, F.col("t_r"))).alias("t0"), F.sum(F.when(h0, F.col("n_r"))).alias("n0"),
+                 F.sum(F.when(h1, F.col("t_r"))).alias("t1"), F.sum(F.when(h1, F.col("n_r"))).alias("n1")))
+
+
 def score_counts(counts: DataFrame, stats: DataFrame, total: DataFrame | None = None) -> DataFrame:
     """``p`` for every trigram with r0 + r1 > 0, straight from its counts.
 
     Gives the result of attach, pool and estimate without regrouping the
-    trigrams: each count row looks up half 0's statistics at r0 and half
-    1's at r1 in bounded broadcasts (rare large counts join by shuffle).
+    trigrams.  Statistics are pivoted to one row per (corpus, r), so one
+    bounded broadcast (r <= ``BROADCAST_MAX_R``) answers both lookups of a
+    count row, at r0 for half 0 and at r1 for half 1.  The rare rows with
+    a larger count also look up a shuffle-joined table of the large-r
+    statistics.  N defaults to sum(r * n_r) over the same two tables.
     """
+    pivot = stats_by_count(stats)
+    small = pivot.where(F.col("r") <= BROADCAST_MAX_R)
+    large = pivot.where(F.col("r") > BROADCAST_MAX_R)
     if total is None:
-        total = total_from_stats(stats)
+        total = (small.unionByName(large).groupBy("corpus")
+                 .agg(F.sum(F.col("r") * (F.coalesce("n0", F.lit(0)) + F.coalesce("n1", F.lit(0))))
+                      .cast("bigint").alias("n")))
     seen = counts.where(F.col("r0") + F.col("r1") > 0)
 
-    def side(h: int, src: DataFrame) -> DataFrame:
-        return (src.where(F.col("half") == h)
-                .select("corpus", F.col("r").alias(f"r{h}"),
-                        F.col("t_r").alias(f"t{h}"), F.col("n_r").alias(f"n{h}")))
-
-    small = seen.where((F.col("r0") <= BROADCAST_MAX_R) & (F.col("r1") <= BROADCAST_MAX_R))
-    small = (small.join(F.broadcast(side(0, stats.where(F.col("r") <= BROADCAST_MAX_R))), ["corpus", "r0"], "left")
-             .join(F.broadcast(side(1, stats.where(F.col("r") <= BROADCAST_MAX_R))), ["corpus", "r1"], "left"))
-    large = seen.where((F.col("r0") > BROADCAST_MAX_R) | (F.col("r1") > BROADCAST_MAX_R))
-    large = (large.join(side(0, stats), ["corpus", "r0"], "left")
-             .join(side(1, stats), ["corpus", "r1"], "left"))
-    both = small.unionByName(large)
+    def lookup(df: DataFrame, table: DataFrame, h: int, tag: str, hint: bool) -> DataFrame:
+        side = table.select("corpus", F.col("r").alias(f"r{h}"),
+                            F.col(f"t{h}").alias(f"t{h}{tag}"), F.col(f"n{h}").alias(f"n{h}{tag}"))
+        return df.join(F.broadcast(side) if hint else side, ["corpus", f"r{h}"], "left")
+
+    low = seen.where((F.col("r0") <= BROADCAST_MAX_R) & (F.col("r1") <= BROADCAST_MAX_R))
+    low = lookup(lookup(low, small, 0, "", True), small, 1, "", True)
+    high = seen.where((F.col("r0") > BROADCAST_MAX_R) | (F.col("r1") > BROADCAST_MAX_R))
+    high = lookup(lookup(high, small, 0, "s", True), large, 0, "b", False)
+    high = lookup(lookup(high, small, 1, "s", True), large, 1, "b", False)
+    high = high.select("corpus", "trigram", "r0", "r1",
+                       *[F.coalesce(f"{c}{h}s", f"{c}{h}b").alias(f"{c}{h}") for h in (0, 1) for c in "tn"])
+    both = low.select("corpus", "trigram", "t0", "n0", "t1", "n1").unionByName(
+        high.select("corpus", "trigram", "t0", "n0", "t1", "n1"))
     pooled = both.select(
         "corpus", "trigram",
         (F.coalesce("t0", F.lit(0)) + F.coalesce("t1", F.lit(0))).cast("bigint").alias("t_sum"),
