@@ -21,8 +21,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One delivered table, read with its declared schema (no inference)."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
+    """One delivered table, read with its declared schema (no inference),
+    columns in declared order also when stored partitioned by a column."""
+    schema = schemas.TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(tables_dir, name)).select(*schema.fieldNames())
 
 
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
