@@ -18,15 +18,20 @@ from wordcast.sources import tables
 
 
 def sentence_trigrams(sentences: DataFrame) -> DataFrame:
-    """One row per trigram occurrence: sentence_id, corpus, pos, w1, w2, w3."""
+    """One row per trigram occurrence: sentence_id, corpus, pos, w1, w2, w3.
+
+    The trigrams are built inside each row as an array of small structs and
+    only then exploded, so an exploded row never carries the sentence's
+    whole token list and long sentences cost time linear in their length.
+    """
     toks = sentences.select("sentence_id", "corpus", tokens("text").alias("t"))
-    toks = toks.where(F.size("t") >= 3)
-    return (toks.select("sentence_id", "corpus", "t",
-                        F.posexplode(F.sequence(F.lit(0), F.size("t") - 3)).alias("pos", "_i"))
-            .select("sentence_id", "corpus", "pos",
-                    F.element_at("t", F.col("pos") + 1).alias("w1"),
-                    F.element_at("t", F.col("pos") + 2).alias("w2"),
-                    F.element_at("t", F.col("pos") + 3).alias("w3")))
+    grams = F.transform(
+        F.sequence(F.lit(0), F.size("t") - 3),
+        lambda i: F.struct(F.element_at("t", i + 1).alias("w1"), F.element_at("t", i + 2).alias("w2"),
+                           F.element_at("t", i + 3).alias("w3")))
+    return (toks.where(F.size("t") >= 3)
+            .select("sentence_id", "corpus", F.posexplode(grams).alias("pos", "g"))
+            .select("sentence_id", "corpus", "pos", "g.w1", "g.w2", "g.w3"))
 
 
 def _scored_occurrences(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,9 @@ restart neither loses nor repeats an answer.
 ``stream_hourly_context_requests`` keeps exact distinct counts: each batch
 adds the (window, request) and (window, context) members not seen before
 to stored member tables, and the counts are aggregates of those tables, so
-late rows update their window whenever they come.
+late rows update their window whenever they come.  Members are stored by
+UTC day of their window, and a batch reads back only the days its own rows
+fall on, so its cost follows the batch, not the history.
 
 ``stream_request_counts_with_watermark`` is Spark's windowed streaming
 aggregation with a one-hour watermark in append mode: a window is emitted
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordcast import schemas
+from wordcast.functions.text import utc_day
 from wordcast.operators import ranking as R
 from wordcast.operators import requests as Q
 from wordcast.plans import common
@@ -37,16 +40,22 @@ def _batch_folder(root: str, table: str, batch_id: int) -> str:
 
 
 def _read_batches(spark: SparkSession, root: str, table: str, schema,
-                  before: int | None = None) -> DataFrame:
-    """Rows of a table stored in one folder per batch; with ``before``,
-    only those of earlier batches."""
+                  before: int | None = None, days: list | None = None,
+                  by_day: bool = False) -> DataFrame:
+    """Rows of a table stored in one folder per batch (and, for member
+    tables, per day); with ``before`` only those of earlier batches, with
+    ``days`` only those of the given days (pruned partitions)."""
     path = f"{root.rstrip('/')}/{table}"
     if not stages.path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    rows = spark.read.schema(full).parquet(path)
+    extra = [T.StructField("batch", T.LongType())]
+    if by_day or days is not None:
+        extra.insert(0, T.StructField("day", T.DateType()))
+    rows = spark.read.schema(T.StructType(schema.fields + extra)).parquet(path)
     if before is not None:
         rows = rows.where(F.col("batch") < F.lit(before))
+    if days is not None:
+        rows = rows.where(F.col("day").isin(days)) if days else rows.where(F.lit(False))
     return rows.select(*schema.fieldNames())
 
 
@@ -102,12 +111,16 @@ def stream_hourly_context_requests(spark: SparkSession, tables_dir: str, output_
 
     def add(batch: DataFrame, batch_id: int) -> None:
         for table, members in hourly_members(batch).items():
-            # Members stored by earlier batches only; a replayed batch
-            # rewrites its own folder.
-            known = _read_batches(spark, root, table, _schema(spark, table), before=batch_id)
-            keys = members.columns
+            members = members.withColumn("day", utc_day("window_start"))
+            # The days this batch touches: a handful of values per batch.
+            days = [r.day for r in members.select("day").distinct().collect()]
+            # Members stored by earlier batches on those days only; a
+            # replayed batch rewrites its own folder.
+            known = _read_batches(spark, root, table, _schema(spark, table), before=batch_id, days=days)
+            keys = [c for c in members.columns if c != "day"]
             new = members.join(known.select(*keys), keys, "left_anti")
-            new.write.mode("overwrite").parquet(_batch_folder(root, table, batch_id))
+            (new.write.mode("overwrite").partitionBy("day")
+             .parquet(_batch_folder(root, table, batch_id)))
 
     query = (requests.writeStream.foreachBatch(add)
              .option("checkpointLocation", f"{root}/checkpoint")
@@ -121,9 +134,9 @@ def _schema(spark: SparkSession, table: str):
 
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    reqs = (_read_batches(spark, root, "request_members", _schema(spark, "request_members"))
+    reqs = (_read_batches(spark, root, "request_members", _schema(spark, "request_members"), by_day=True)
             .groupBy("corpus", "window_start").agg(F.count(F.lit(1)).cast("bigint").alias("requests")))
-    ctxs = (_read_batches(spark, root, "context_members", _schema(spark, "context_members"))
+    ctxs = (_read_batches(spark, root, "context_members", _schema(spark, "context_members"), by_day=True)
             .groupBy("corpus", "window_start").agg(F.count(F.lit(1)).cast("bigint").alias("contexts")))
     return (reqs.join(ctxs, ["corpus", "window_start"], "left")
             .select("corpus", "window_start", "requests",
