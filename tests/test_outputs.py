@@ -138,3 +138,18 @@ def test_odd_rows(spark, name):
     df = job(name)(spark, odd)
     ok, why = same_rows([tuple(r) for r in df.collect()], duck(odd).execute(ORACLES[name]).fetchall())
     assert ok, why
+
+
+def test_all_corpora_text_is_ordered_per_corpus(spark, sf001, scratch):
+    root = f"{scratch}/all"
+    kb = build.build_all_corpora(spark, sf001, output_root=root)
+    expected = {}
+    for r in kb.collect():
+        expected.setdefault(r.corpus, []).append(r)
+    assert set(expected) == {"heb-books", "eng-books", "eng-fiction"}
+    for corpus, rows in expected.items():
+        _, lines = _lines(f"{root}/kb/corpus={corpus}")
+        assert len(lines) == len(rows)
+        keys = [(l.split("\t")[0].split(" ")[0].encode("utf-16-be"), l.split("\t")[0].split(" ")[1].encode("utf-16-be"),
+                 -float(l.split("\t")[1]), l.split("\t")[0].split(" ")[2].encode("utf-16-be")) for l in lines]
+        assert keys == sorted(keys)
