@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast.functions.text import tokens
+from wordcast.operators.joins import hot_key_join
 from wordcast.plans import common
 from wordcast.sources import tables
 
@@ -39,8 +40,9 @@ def _scored_occurrences(spark: SparkSession, tables_dir: str) -> tuple[DataFrame
     occ = sentence_trigrams(sentences)
     kb = common.all_kbs(spark, tables_dir)
     # Left join on the full trigram: the knowledge base has one row per key,
-    # so the join multiplies nothing.
-    return sentences, occ.join(kb, ["corpus", "w1", "w2", "w3"], "left")
+    # so the join multiplies nothing.  A common phrase may occur in a large
+    # share of all sentences; such hot trigrams are served by broadcast.
+    return sentences, hot_key_join(occ, kb, ["corpus", "w1", "w2", "w3"], "left")
 
 
 def eval_trigram_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
