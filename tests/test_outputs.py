@@ -153,3 +153,17 @@ def test_all_corpora_text_is_ordered_per_corpus(spark, sf001, scratch):
         keys = [(l.split("\t")[0].split(" ")[0].encode("utf-16-be"), l.split("\t")[0].split(" ")[1].encode("utf-16-be"),
                  -float(l.split("\t")[1]), l.split("\t")[0].split(" ")[2].encode("utf-16-be")) for l in lines]
         assert keys == sorted(keys)
+
+
+def test_stage_tables_are_per_corpus(spark, sf0001, scratch):
+    root = f"{scratch}/all"
+    build.build_all_corpora(spark, sf0001, output_root=root)
+    for stage in ("counts", "stats", "joined", "probs"):
+        assert sorted(n for n in os.listdir(f"{root}/{stage}") if not n.startswith(".")) == [
+            "_SUCCESS", "corpus=eng-books", "corpus=eng-fiction", "corpus=heb-books"]
+
+
+def test_strict_check_stats_fails_on_stale_statistics(spark, sf0001):
+    assert steps.check_stats(spark, sf0001).count() > 0
+    with pytest.raises(RuntimeError):
+        steps.check_stats(spark, sf0001, strict=True)

@@ -1,7 +1,8 @@
 """The staged build: raw lines to ordered knowledge base text.
 
-Stages, each written under one output root and read back with its declared
-schema before the next one starts (so a lost executor only ever costs the
+Stages, each written under one output root as one folder per corpus
+(``<root>/<stage>/corpus=<name>``) and read back with its declared schema
+before the next one starts (so a lost executor only ever costs the
 running stage):
 
 1. ``counts``  valid lines parsed, split by key parity and summed per
@@ -51,7 +52,7 @@ def _stage_plans(lines: DataFrame, letters: dict[str, str]):
 
 
 def run_build(spark: SparkSession, lines: DataFrame, letters: dict[str, str], root: str,
-              single_file: bool = True, resume: bool = False) -> DataFrame:
+              single_file: bool = False, resume: bool = False) -> DataFrame:
     """Run (or, with ``resume``, finish) a build under ``root``.
 
     Returns the knowledge base ``corpus, w1, w2, w3, p`` read from the
@@ -68,7 +69,7 @@ def run_build(spark: SparkSession, lines: DataFrame, letters: dict[str, str], ro
             continue
         if resume:
             stages.discard_partial(spark, root, name)
-        stages.write_stage(plans[name](read), root, name)
+        stages.write_stage(plans[name](read), root, name, partition_by=("corpus",))
         if name == "stats" and resume:
             # Statistics that came from an earlier run are checked against
             # the counts before anything is joined to them.
@@ -101,9 +102,14 @@ def _check_manifest(spark: SparkSession, root: str, manifest: dict, resume: bool
 
 
 def build_knowledge_base(spark: SparkSession, tables_dir: str, corpus: str = common.DEFAULT_CORPUS,
-                         output_root: str | None = None, single_file: bool = True) -> DataFrame:
+                         output_root: str | None = None, single_file: bool = False) -> DataFrame:
     """Flagship: one corpus's raw yearly trigram lines to its ordered
-    knowledge base ``w1, w2, w3, p``, with every stage table written."""
+    knowledge base ``w1, w2, w3, p``, with every stage table written.
+
+    The text is written as ordered part files (their name order is the
+    global order), sorted and written in parallel; ``single_file=True``
+    gives one file, written by one task.
+    """
     root = output_root or new_run_root(spark, "build")
     letters = {corpus: tables.letter_for(tables.load_settings(spark, tables_dir), corpus)}
     lines = tables.read_lines(spark, tables_dir)
@@ -112,7 +118,7 @@ def build_knowledge_base(spark: SparkSession, tables_dir: str, corpus: str = com
 
 
 def resume_knowledge_base(spark: SparkSession, tables_dir: str, corpus: str = common.DEFAULT_CORPUS,
-                          output_root: str | None = None, single_file: bool = True) -> DataFrame:
+                          output_root: str | None = None, single_file: bool = False) -> DataFrame:
     """Finish an interrupted build under ``output_root`` from its complete
     stages; running it again after success changes nothing."""
     root = output_root or new_run_root(spark, "build")

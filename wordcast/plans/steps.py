@@ -105,12 +105,16 @@ def attach_stats(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) ->
 
 
 def check_stats(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT,
-                stale_before: datetime = common.DEFAULT_CUTOFF) -> DataFrame:
+                stale_before: datetime = common.DEFAULT_CUTOFF, strict: bool = False) -> DataFrame:
     """Keys of the current halves missing from, or repeated in, statistics
-    stored from the lines loaded before ``stale_before``."""
+    stored from the lines loaded before ``stale_before``; in strict mode
+    any such key fails the run."""
     halves = E.unpivot_halves(common.corpus_counts(spark, tables_dir, corpus))
     stored = _stats(spark, tables_dir, corpus, loaded_before=stale_before)
-    return common.one_corpus(E.check_stats(halves, stored))
+    problems = E.check_stats(halves, stored)
+    if strict:
+        E.require_sound_stats(problems)
+    return common.one_corpus(problems)
 
 
 def pool_stats(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:

@@ -26,8 +26,8 @@ def write_stage(df: DataFrame, root: str, name: str, mode: str = "errorifexists"
 
 
 def read_stage(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
-    """A stage table read back with its declared schema."""
-    return spark.read.schema(schema).parquet(stage_path(root, name))
+    """A stage table read back with its declared schema and column order."""
+    return spark.read.schema(schema).parquet(stage_path(root, name)).select(*schema.fieldNames())
 
 
 def persist_stage(df: DataFrame, root: str, name: str, schema: StructType) -> DataFrame:
