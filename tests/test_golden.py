@@ -186,3 +186,16 @@ def test_java_double_notation(spark):
     df = spark.createDataFrame([(0.0,), (0.25,), (7.874418037545503e-7,), (0.001,), (1e7,)], "p double")
     assert [r.s for r in df.select(java_double("p").alias("s")).collect()] == [
         "0.0", "0.25", "7.874418037545503E-7", "0.001", "1.0E7"]
+
+
+def test_adjusted_counts_on_golden_corpus(spark):
+    from wordcast.plans.smoothing import adjusted_counts
+    _, _, stats, _ = build(spark, GOLDEN)
+    rows = {(r.half, r.r): r for r in adjusted_counts(stats).collect()}
+    # Half 0 has n_r = 3 at r = 1 and 1 at r = 3 and 5; half 1 has 3, 1, 1 at r = 1, 2, 3.
+    assert rows[(0, 1)].held_out == pytest.approx(4 / 3)
+    assert rows[(0, 1)].deleted == pytest.approx((4 + 2) / (3 + 3))
+    assert rows[(0, 1)].good_turing is None
+    assert rows[(1, 1)].good_turing == pytest.approx(2 * 1 / 3)
+    assert rows[(1, 2)].good_turing == pytest.approx(3 * 1 / 1)
+    assert rows[(0, 5)].deleted == 0.0

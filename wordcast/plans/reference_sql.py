@@ -290,4 +290,11 @@ SELECT corpus, trigram, half, CAST(sum(occurrences) AS BIGINT) AS occurrences FR
     "stream_half_totals": chain(ENABLED) + """
 SELECT corpus, trigram, half, CAST(sum(occurrences) AS BIGINT) AS occurrences FROM valid GROUP BY ALL""",
     "stream_hourly_context_requests": HOURLY,
+    "adjusted_count_table": chain(HEB) + """
+SELECT CAST(s.half AS INTEGER) AS half, s.r, s.n_r, s.t_r,
+       CAST(s.t_r AS DOUBLE) / CAST(s.n_r AS DOUBLE) AS held_out,
+       (SELECT CAST(sum(t_r) AS DOUBLE) / CAST(sum(n_r) AS DOUBLE) FROM stats p
+        WHERE p.corpus = s.corpus AND p.r = s.r) AS deleted,
+       CAST(s.r + 1 AS DOUBLE) * CAST(x.n_r AS DOUBLE) / CAST(s.n_r AS DOUBLE) AS good_turing
+FROM stats s LEFT JOIN stats x ON x.corpus = s.corpus AND x.half = s.half AND x.r = s.r + 1""",
 }
