@@ -100,3 +100,17 @@ def test_watermark_counts_never_exceed_the_exact_counts(spark, tables, scratch):
     assert rows
     for r in rows:
         assert r.requests <= exact[(r.corpus, r.window_start)]
+
+
+def test_partial_batch_output_is_never_read(spark, scratch):
+    from wordcast.streaming.batches import read_batches, write_batch
+    schema = spark.createDataFrame([], "x bigint").schema
+    write_batch(spark.createDataFrame([(1,)], schema), scratch, "t", 0)
+    # A stopped run left batch 1 half written: data files but no commit marker.
+    spark.createDataFrame([(99,)], schema).write.parquet(f"{scratch}/t/batch=000000000001")
+    os.remove(f"{scratch}/t/batch=000000000001/_SUCCESS")
+    assert sorted(r.x for r in read_batches(spark, scratch, "t", schema).collect()) == [1]
+    write_batch(spark.createDataFrame([(2,)], schema), scratch, "t", 1)
+    write_batch(spark.createDataFrame([(3,)], schema), scratch, "t", 1)  # a replay: skipped
+    assert sorted(r.x for r in read_batches(spark, scratch, "t", schema).collect()) == [1, 2]
+    assert sorted(r.x for r in read_batches(spark, scratch, "t", schema, before=1).collect()) == [1]

@@ -65,22 +65,16 @@ def run_build(spark: SparkSession, lines: DataFrame, letters: dict[str, str], ro
 
     plans = _stage_plans(lines, letters)
     for name in ("counts", "stats", "joined", "probs"):
-        if resume and stages.stage_complete(spark, root, name):
-            continue
-        if resume:
-            stages.discard_partial(spark, root, name)
-        stages.write_stage(plans[name](read), root, name, partition_by=("corpus",))
+        if not (resume and stages.stage_complete(spark, root, name)):
+            stages.write_stage(plans[name](read), root, name, partition_by=("corpus",), retry=resume)
         if name == "stats" and resume:
-            # Statistics that came from an earlier run are checked against
-            # the counts before anything is joined to them.
+            # Statistics that may come from an earlier run are checked
+            # against the counts before anything is joined to them.
             E.require_sound_stats(E.check_stats(E.unpivot_halves(read("counts")), read("stats")))
     kb = R.split_words(read("probs"))
-    kb_path = stages.stage_path(root, "kb")
     if not (resume and stages.stage_complete(spark, root, "kb")):
-        if resume:
-            stages.discard_partial(spark, root, "kb")
-        sinks.write_ordered_text(kb, kb_path, single_file=single_file,
-                                 with_corpus=len(letters) > 1)
+        path = stages.next_attempt(spark, root, "kb") if resume else stages.stage_path(root, "kb")
+        sinks.write_ordered_text(kb, path, single_file=single_file, with_corpus=len(letters) > 1)
     return kb
 
 

@@ -1,60 +1,101 @@
 """Stage tables of a build, written under one output root.
 
-Each stage is a Parquet folder ``<root>/<name>``.  Writing refuses an
-existing path.  A stage counts as complete only when Spark's job commit
-left its ``_SUCCESS`` marker, which is written last; a folder without it is
-a partial write from an interrupted run.
+Stage ``name`` lives in ``<root>/<name>``.  A stage counts as complete only
+when Spark's job commit left its ``_SUCCESS`` marker, written after all
+data files.  A folder without it is a partial write of a run that stopped;
+it is never deleted or overwritten.  A retry writes a new attempt
+``<root>/<name>.attempt-<k>`` instead, and readers take the newest
+complete attempt, so the partial files are simply never read.
 """
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
 
 def stage_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def write_stage(df: DataFrame, root: str, name: str, mode: str = "errorifexists",
-                partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(stage_path(root, name))
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def read_stage(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
-    """A stage table read back with its declared schema and column order."""
-    return spark.read.schema(schema).parquet(stage_path(root, name)).select(*schema.fieldNames())
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, using the Hadoop file system of the session."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
 
 
-def persist_stage(df: DataFrame, root: str, name: str, schema: StructType) -> DataFrame:
-    """Write ``df`` as stage ``name`` (refusing an existing one) and read it back."""
-    write_stage(df, root, name)
-    return read_stage(df.sparkSession, root, name, schema)
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, using the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+def attempts(spark: SparkSession, root: str, name: str) -> list[tuple[int, str]]:
+    """(attempt number, path) of every attempt of a stage, oldest first."""
+    pattern = re.compile(rf"^{re.escape(name)}(?:\.attempt-(\d+))?$")
+    found = []
+    for child in child_names(spark, root):
+        m = pattern.match(child)
+        if m:
+            found.append((int(m.group(1) or 1), stage_path(root, child)))
+    return sorted(found)
+
+
+def stage_location(spark: SparkSession, root: str, name: str) -> str | None:
+    """Path of the newest complete attempt of a stage, if any."""
+    for _, path in reversed(attempts(spark, root, name)):
+        if path_exists(spark, path + "/_SUCCESS"):
+            return path
+    return None
 
 
 def stage_complete(spark: SparkSession, root: str, name: str) -> bool:
-    return path_exists(spark, stage_path(root, name) + "/_SUCCESS")
+    return stage_location(spark, root, name) is not None
+
 
+def next_attempt(spark: SparkSession, root: str, name: str) -> str:
+    """Path for a new attempt of a stage, past every attempt present."""
+    found = attempts(spark, root, name)
+    if not found:
+        return stage_path(root, name)
+    return stage_path(root, f"{name}.attempt-{found[-1][0] + 1}")
+
+
+def write_stage(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...] = (),
+                retry: bool = False) -> str:
+    """Write a stage; refuses an existing path unless ``retry``, which writes
+    a new attempt next to earlier ones.  Returns the path written."""
+    path = next_attempt(df.sparkSession, root, name) if retry else stage_path(root, name)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
 
-def discard_partial(spark: SparkSession, root: str, name: str) -> None:
-    """Remove an incomplete stage folder this build wrote before it stopped."""
-    path = stage_path(root, name)
-    if path_exists(spark, path) and not stage_complete(spark, root, name):
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+def read_stage(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """The newest complete attempt of a stage, with its declared schema and
+    column order."""
+    path = stage_location(spark, root, name)
+    if path is None:
+        raise FileNotFoundError(f"stage {name} under {root} is not complete")
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def persist_stage(df: DataFrame, root: str, name: str, schema: StructType) -> DataFrame:
+    """Write ``df`` as stage ``name`` (refusing an existing one) and read it back."""
+    write_stage(df, root, name)
+    return read_stage(df.sparkSession, root, name, schema)
 
 
 def read_json_marker(spark: SparkSession, path: str) -> dict | None:

@@ -3,8 +3,8 @@
 ``stream_predict_requests`` answers each request once: every micro-batch
 is reduced to first arrivals, requests answered before are removed by an
 anti join against the stored answers, and the new answers are written to a
-folder named by batch id (rewritten whole if the batch is replayed), so a
-restart neither loses nor repeats an answer.
+folder named by batch id (skipped when a replayed batch finds it complete),
+so a restart neither loses nor repeats an answer.
 
 ``stream_hourly_context_requests`` keeps exact distinct counts: each batch
 adds the (window, request) and (window, context) members not seen before
@@ -32,55 +32,33 @@ from wordcast.operators import requests as Q
 from wordcast.plans import common
 from wordcast.session import new_run_root
 from wordcast.sources import stages
+from wordcast.streaming.batches import batch_done, read_batches, write_batch
 from wordcast.streaming.sources import stream_table
 
 
-def _batch_folder(root: str, table: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{table}/batch={batch_id:012d}"
-
-
-def _read_batches(spark: SparkSession, root: str, table: str, schema,
-                  before: int | None = None, days: list | None = None,
-                  by_day: bool = False) -> DataFrame:
-    """Rows of a table stored in one folder per batch (and, for member
-    tables, per day); with ``before`` only those of earlier batches, with
-    ``days`` only those of the given days (pruned partitions)."""
-    path = f"{root.rstrip('/')}/{table}"
-    if not stages.path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    extra = [T.StructField("batch", T.LongType())]
-    if by_day or days is not None:
-        extra.insert(0, T.StructField("day", T.DateType()))
-    rows = spark.read.schema(T.StructType(schema.fields + extra)).parquet(path)
-    if before is not None:
-        rows = rows.where(F.col("batch") < F.lit(before))
-    if days is not None:
-        rows = rows.where(F.col("day").isin(days)) if days else rows.where(F.lit(False))
-    return rows.select(*schema.fieldNames())
-
-
 def stream_predict_requests(spark: SparkSession, tables_dir: str, output_root: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Answers to every request, once per request_id, from fixed knowledge bases."""
     root = (output_root or new_run_root(spark, "stream-predict")).rstrip("/")
-    lists_path = f"{root}/prediction_lists"
     if not stages.stage_complete(spark, root, "prediction_lists"):
-        stages.discard_partial(spark, root, "prediction_lists")
-        R.prediction_lists(common.all_kbs(spark, tables_dir), 5).write.parquet(lists_path)
-    lists = spark.read.schema(schemas.PREDICTION_LISTS).parquet(lists_path)
+        stages.write_stage(R.prediction_lists(common.all_kbs(spark, tables_dir), 5), root,
+                           "prediction_lists", retry=True)
+    lists = stages.read_stage(spark, root, "prediction_lists", schemas.PREDICTION_LISTS)
     requests = stream_table(spark, tables_dir, "context_requests", max_files_per_trigger)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        done = _read_batches(spark, root, "answers", schemas.ANSWERS, before=batch_id).select("request_id")
+        if batch_done(spark, root, "answers", batch_id):
+            return
+        done = read_batches(spark, root, "answers", schemas.ANSWERS, before=batch_id).select("request_id")
         first = Q.dedupe_requests(batch).join(done, "request_id", "left_anti")
         answered = Q.attach_predictions(first, lists).select("request_id", "corpus", "predictions")
-        answered.write.mode("overwrite").parquet(_batch_folder(root, "answers", batch_id))
+        write_batch(answered, root, "answers", batch_id)
 
     query = (requests.writeStream.foreachBatch(answer)
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return _read_batches(spark, root, "answers", schemas.ANSWERS)
+    return read_batches(spark, root, "answers", schemas.ANSWERS)
 
 
 MEMBER_SCHEMAS = {
@@ -111,16 +89,17 @@ def stream_hourly_context_requests(spark: SparkSession, tables_dir: str, output_
 
     def add(batch: DataFrame, batch_id: int) -> None:
         for table, members in hourly_members(batch).items():
+            if batch_done(spark, root, table, batch_id):
+                continue
             members = members.withColumn("day", utc_day("window_start"))
             # The days this batch touches: a handful of values per batch.
             days = [r.day for r in members.select("day").distinct().collect()]
             # Members stored by earlier batches on those days only; a
             # replayed batch rewrites its own folder.
-            known = _read_batches(spark, root, table, _schema(spark, table), before=batch_id, days=days)
+            known = read_batches(spark, root, table, _schema(spark, table), before=batch_id, days=days)
             keys = [c for c in members.columns if c != "day"]
             new = members.join(known.select(*keys), keys, "left_anti")
-            (new.write.mode("overwrite").partitionBy("day")
-             .parquet(_batch_folder(root, table, batch_id)))
+            write_batch(new, root, table, batch_id, partition_by=("day",))
 
     query = (requests.writeStream.foreachBatch(add)
              .option("checkpointLocation", f"{root}/checkpoint")
@@ -134,9 +113,9 @@ def _schema(spark: SparkSession, table: str):
 
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    reqs = (_read_batches(spark, root, "request_members", _schema(spark, "request_members"), by_day=True)
+    reqs = (read_batches(spark, root, "request_members", _schema(spark, "request_members"), by_day=True)
             .groupBy("corpus", "window_start").agg(F.count(F.lit(1)).cast("bigint").alias("requests")))
-    ctxs = (_read_batches(spark, root, "context_members", _schema(spark, "context_members"), by_day=True)
+    ctxs = (read_batches(spark, root, "context_members", _schema(spark, "context_members"), by_day=True)
             .groupBy("corpus", "window_start").agg(F.count(F.lit(1)).cast("bigint").alias("contexts")))
     return (reqs.join(ctxs, ["corpus", "window_start"], "left")
             .select("corpus", "window_start", "requests",
