@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wordcast import schemas
 from wordcast.functions import lines as L
+from wordcast.operators.corpus import parse_lines
 from wordcast.plans import common
 from wordcast.session import new_run_root
 from wordcast.sources import tables
@@ -36,6 +37,7 @@ def find_repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejection_rate_by_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corpus: rows, valid rows, rejected rows and the valid share."""
     rows = _flagged(spark, tables_dir)
     return (rows.groupBy("corpus")
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
@@ -45,8 +47,8 @@ def rejection_rate_by_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_occurrence_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid records and occurrences per corpus and publication year."""
     letters = common.all_letters(spark, tables_dir)
-    from wordcast.operators.corpus import parse_lines
     valid = parse_lines(tables.read_lines(spark, tables_dir), letters, with_year=True)
     return (valid.groupBy("corpus", "year")
             .agg(F.count(F.lit(1)).cast("bigint").alias("records"),
@@ -54,6 +56,7 @@ def yearly_occurrence_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered chunk: rows, valid rows, occurrences, first and last load."""
     letters = common.all_letters(spark, tables_dir)
     rows = _flagged(spark, tables_dir).withColumn(
         "_occ", F.when(F.col("valid"), L.count_for_corpus(letters)))

@@ -46,6 +46,8 @@ def _scored_occurrences(spark: SparkSession, tables_dir: str) -> tuple[DataFrame
 
 
 def eval_trigram_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corpus, the share of held-out trigram occurrences the knowledge
+    base contains."""
     _, occ = _scored_occurrences(spark, tables_dir)
     return (occ.groupBy("corpus")
             .agg(F.count(F.lit(1)).cast("bigint").alias("trigrams"),
@@ -69,6 +71,7 @@ def sentence_log_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corpus, 10 ^ (-mean log10 p) over the trigrams it can score."""
     per = sentence_log_probability(spark, tables_dir)
     return (per.groupBy("corpus")
             .agg(F.sum("n_scored").cast("bigint").alias("scored"), F.sum("log10_p").alias("_lp"))

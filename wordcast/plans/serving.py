@@ -19,6 +19,7 @@ from wordcast.sources import sinks, tables
 
 
 def dedupe_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per request_id: its first arrival, all columns unchanged."""
     return Q.dedupe_requests(tables.read_table(spark, tables_dir, "context_requests"))
 
 
@@ -39,14 +40,18 @@ def answered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request answered with the top five words of its exact context
+    in its corpus (empty when unseen, a word is null or no corpus)."""
     return answered_requests(spark, tables_dir).select("request_id", "corpus", "predictions")
 
 
 def prediction_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corpus, the share of requests whose typed word was predicted."""
     return Q.hit_rates(Q.scored_requests(answered_requests(spark, tables_dir)), "corpus")
 
 
 def mean_reciprocal_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corpus, the mean of 1 / rank of the typed word (0 when absent)."""
     scored = Q.scored_requests(answered_requests(spark, tables_dir))
     score = F.when(F.col("hit_at") > 0, F.lit(1.0) / F.col("hit_at")).otherwise(F.lit(0.0))
     return scored.groupBy("corpus").agg(F.count(F.lit(1)).cast("bigint").alias("requests"),
@@ -54,11 +59,13 @@ def mean_reciprocal_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hit rate per corpus and UTC day of request time."""
     scored = Q.with_day(Q.scored_requests(answered_requests(spark, tables_dir)))
     return Q.hit_rates(scored, "corpus", "day").select("corpus", "day", "requests", "hits", "hit_rate")
 
 
 def unseen_context_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corpus, the share of requests that got no prediction."""
     answered = answered_requests(spark, tables_dir)
     return (answered.groupBy("corpus")
             .agg(F.count(F.lit(1)).cast("bigint").alias("requests"),

@@ -76,6 +76,7 @@ def corpus_total(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) ->
 
 
 def unpivot_halves(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
+    """One row per half a trigram occurs in: its count there and in the other half."""
     return common.one_corpus(E.unpivot_halves(common.corpus_counts(spark, tables_dir, corpus)))
 
 
@@ -85,6 +86,8 @@ def _stats(spark, tables_dir, corpus, loaded_before: datetime | None = None):
 
 
 def held_out_stats(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
+    """n_r and t_r per half and count r > 0: how many trigrams have count r in
+    the half, and their total count in the other half."""
     return common.one_corpus(_stats(spark, tables_dir, corpus))
 
 
@@ -99,6 +102,7 @@ def merge_held_out_stats(spark: SparkSession, tables_dir: str, corpus: str = DEF
 
 
 def attach_stats(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
+    """Every trigram-half row with the statistics of its half and count."""
     counts = common.corpus_counts(spark, tables_dir, corpus)
     halves = E.unpivot_halves(counts)
     return common.one_corpus(E.attach_stats(halves, E.held_out_stats(halves)))
@@ -118,6 +122,8 @@ def check_stats(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT,
 
 
 def pool_stats(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
+    """Per trigram, the summed t_r and n_r of its one or two halves: the
+    numerator and denominator sums of its estimate."""
     counts = common.corpus_counts(spark, tables_dir, corpus)
     halves = E.unpivot_halves(counts)
     return common.one_corpus(E.pool_stats(E.attach_stats(halves, E.held_out_stats(halves))))
@@ -129,6 +135,7 @@ def deleted_estimate(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT
 
 
 def split_words(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
+    """The knowledge base: context words w1, w2, continuation w3 and p."""
     return common.one_corpus(common.corpus_kb(spark, tables_dir, corpus))
 
 
@@ -145,20 +152,24 @@ def sort_knowledge_base(spark: SparkSession, tables_dir: str, corpus: str = DEFA
 
 
 def format_entries(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
+    """Each entry with its text line 'w1 w2 w3<TAB>p' (p in Java notation)."""
     kb = common.corpus_kb(spark, tables_dir, corpus)
     return kb.select("w1", "w2", "w3", entry_line().alias("line"))
 
 
 def top_next_words(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT, k: int = 5) -> DataFrame:
+    """The k most probable continuations of every context, ties by w3."""
     return common.one_corpus(R.top_next_words(common.corpus_kb(spark, tables_dir, corpus), k))
 
 
 def normalize_context_probabilities(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
+    """Joint p turned into next-word probabilities q summing to one per context."""
     kb = common.corpus_kb(spark, tables_dir, corpus)
     return common.one_corpus(R.normalize_context_probabilities(kb))
 
 
 def context_fanout(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
+    """Per context: number of continuations, their summed and largest p."""
     return common.one_corpus(R.context_sums(common.corpus_kb(spark, tables_dir, corpus)))
 
 
@@ -195,6 +206,7 @@ def zero_probability_trigrams(spark: SparkSession, tables_dir: str, corpus: str
 
 
 def total_count_histogram(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
+    """Frequency of frequencies of whole-corpus counts r0 + r1."""
     counts = common.corpus_counts(spark, tables_dir, corpus)
     return (counts.groupBy((F.col("r0") + F.col("r1")).cast("bigint").alias("total"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("trigrams")))
