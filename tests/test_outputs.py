@@ -167,3 +167,12 @@ def test_strict_check_stats_fails_on_stale_statistics(spark, sf0001):
     assert steps.check_stats(spark, sf0001).count() > 0
     with pytest.raises(RuntimeError):
         steps.check_stats(spark, sf0001, strict=True)
+
+
+def test_build_with_counts_above_the_broadcast_bound(spark, sf001, scratch, monkeypatch):
+    from wordcast.operators import estimation as E
+    monkeypatch.setattr(E, "BROADCAST_MAX_R", 3)
+    got = build.build_knowledge_base(spark, sf001, output_root=f"{scratch}/b")
+    ok, why = same_rows([tuple(r) for r in got.collect()],
+                        duck(sf001).execute(ORACLES["build_knowledge_base"]).fetchall())
+    assert ok, why

@@ -65,16 +65,25 @@ def _bounded(stats: DataFrame) -> DataFrame:
     return F.broadcast(stats.where(F.col("r") <= BROADCAST_MAX_R))
 
 
-def attach_stats(halves: DataFrame, stats: DataFrame) -> DataFrame:
+def has_large_counts(stats: DataFrame) -> bool:
+    """Whether any statistics row has r above the broadcast bound; cheap on
+    a stored statistics table."""
+    return bool(stats.where(F.col("r") > BROADCAST_MAX_R).take(1))
+
+
+def attach_stats(halves: DataFrame, stats: DataFrame, large_counts: bool = True) -> DataFrame:
     """Inner join of trigram-half rows with their (t_r, n_r) on (corpus, half, r).
 
     Small counts, where nearly all rows and every hot key live, join a
     bounded broadcast without moving the trigram rows; large counts join by
-    shuffle.
+    shuffle.  ``large_counts=False`` (known from stored statistics) leaves
+    the large-count path out of the plan.
     """
     cols = ["corpus", "trigram", "half", "r", "t_r", "n_r"]
     low = (halves.where(F.col("r") <= BROADCAST_MAX_R)
            .join(_bounded(stats), _KEYS, "inner").select(*cols))
+    if not large_counts:
+        return low
     high = (halves.where(F.col("r") > BROADCAST_MAX_R)
             .join(stats.where(F.col("r") > BROADCAST_MAX_R), _KEYS, "inner").select(*cols))
     return low.unionByName(high)
@@ -128,7 +137,8 @@ def stats_by_count(stats: DataFrame) -> DataFrame:
                  F.sum(F.when(h1, F.col("t_r"))).alias("t1"), F.sum(F.when(h1, F.col("n_r"))).alias("n1")))
 
 
-def score_counts(counts: DataFrame, stats: DataFrame, total: DataFrame | None = None) -> DataFrame:
+def score_counts(counts: DataFrame, stats: DataFrame, total: DataFrame | None = None,
+                 large_counts: bool = True) -> DataFrame:
     """``p`` for every trigram with r0 + r1 > 0, straight from its counts.
 
     Gives the result of attach, pool and estimate without regrouping the
@@ -136,13 +146,16 @@ def score_counts(counts: DataFrame, stats: DataFrame, total: DataFrame | None =
     bounded broadcast (r <= ``BROADCAST_MAX_R``) answers both lookups of a
     count row, at r0 for half 0 and at r1 for half 1.  The rare rows with
     a larger count also look up a shuffle-joined table of the large-r
-    statistics.  N defaults to sum(r * n_r) over the same two tables.
+    statistics; ``large_counts=False`` (known from stored statistics)
+    leaves that path out.  N defaults to sum(r * n_r) over the same two
+    tables.
     """
     pivot = stats_by_count(stats)
     small = pivot.where(F.col("r") <= BROADCAST_MAX_R)
     large = pivot.where(F.col("r") > BROADCAST_MAX_R)
     if total is None:
-        total = (small.unionByName(large).groupBy("corpus")
+        both_sizes = small.unionByName(large) if large_counts else small
+        total = (both_sizes.groupBy("corpus")
                  .agg(F.sum(F.col("r") * (F.coalesce("n0", F.lit(0)) + F.coalesce("n1", F.lit(0))))
                       .cast("bigint").alias("n")))
     seen = counts.where(F.col("r0") + F.col("r1") > 0)
@@ -154,13 +167,14 @@ def score_counts(counts: DataFrame, stats: DataFrame, total: DataFrame | None =
 
     low = seen.where((F.col("r0") <= BROADCAST_MAX_R) & (F.col("r1") <= BROADCAST_MAX_R))
     low = lookup(lookup(low, small, 0, "", True), small, 1, "", True)
+    both = low.select("corpus", "trigram", "t0", "n0", "t1", "n1")
     high = seen.where((F.col("r0") > BROADCAST_MAX_R) | (F.col("r1") > BROADCAST_MAX_R))
     high = lookup(lookup(high, small, 0, "s", True), large, 0, "b", False)
     high = lookup(lookup(high, small, 1, "s", True), large, 1, "b", False)
     high = high.select("corpus", "trigram", "r0", "r1",
                        *[F.coalesce(f"{c}{h}s", f"{c}{h}b").alias(f"{c}{h}") for h in (0, 1) for c in "tn"])
-    both = low.select("corpus", "trigram", "t0", "n0", "t1", "n1").unionByName(
-        high.select("corpus", "trigram", "t0", "n0", "t1", "n1"))
+    if large_counts:
+        both = both.unionByName(high.select("corpus", "trigram", "t0", "n0", "t1", "n1"))
     pooled = both.select(
         "corpus", "trigram",
         (F.coalesce("t0", F.lit(0)) + F.coalesce("t1", F.lit(0))).cast("bigint").alias("t_sum"),

@@ -43,10 +43,12 @@ def _stage_plans(lines: DataFrame, letters: dict[str, str]):
         return E.held_out_stats(E.unpivot_halves(read("counts")))
 
     def joined(read):
-        return E.attach_stats(E.unpivot_halves(read("counts")), read("stats"))
+        stats = read("stats")
+        return E.attach_stats(E.unpivot_halves(read("counts")), stats, E.has_large_counts(stats))
 
     def probs(read):
-        return E.score_counts(read("counts"), read("stats"))
+        stats = read("stats")
+        return E.score_counts(read("counts"), stats, large_counts=E.has_large_counts(stats))
 
     return {"counts": counts, "stats": stats, "joined": joined, "probs": probs}
 
