@@ -176,3 +176,26 @@ def test_build_with_counts_above_the_broadcast_bound(spark, sf001, scratch, monk
     ok, why = same_rows([tuple(r) for r in got.collect()],
                         duck(sf001).execute(ORACLES["build_knowledge_base"]).fetchall())
     assert ok, why
+
+
+def test_publish_catches_up_after_a_stop_between_merge_and_publish(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+    from wordcast import schemas
+    from wordcast.plans.common import enabled_letters
+    from wordcast.sources import sinks, tables
+    root = f"{scratch}/inc"
+    lines = tables.read_lines(spark, sf0001)
+    letters = enabled_letters(spark, sf0001)
+    early = lines.where(F.col("loaded_at") < F.lit("2026-03-10"))
+    late = lines.where(F.col("loaded_at") >= F.lit("2026-03-10"))
+    assert incremental.merge_delivery(spark, root, incremental.half_totals(early, letters), "early")
+    incremental.publish_knowledge_bases(spark, root)
+    # The run stops after merging the next load, before publishing.
+    assert incremental.merge_delivery(spark, root, incremental.half_totals(late, letters), "late")
+    assert not incremental.merge_delivery(spark, root, incremental.half_totals(late, letters), "late")
+    incremental.publish_knowledge_bases(spark, root)
+    incremental.publish_knowledge_bases(spark, root)
+    published = sinks.read_published(spark, root, "knowledge_bases", schemas.KNOWLEDGE_BASE)
+    expected = build.build_all_corpora(spark, sf0001, output_root=f"{scratch}/full")
+    assert sorted(map(tuple, published.collect())) == sorted(map(tuple, expected.collect()))
+    assert len([n for n in os.listdir(f"{root}/knowledge_bases") if n.startswith("v=")]) == 2

@@ -32,40 +32,68 @@ def half_totals(lines: DataFrame, letters: dict[str, str]) -> DataFrame:
     return C.sum_half_totals(common.assigned_rows(lines, letters))
 
 
-def _latest(spark: SparkSession, root: str) -> tuple[DataFrame | None, set[str], int]:
-    folder = sinks.latest_version(spark, root, "totals", marker=f"{LOADS}/_SUCCESS")
-    if folder is None:
-        return None, set(), 0
-    totals = spark.read.schema(schemas.HALF_TOTALS).parquet(f"{folder}/totals")
-    loads = {r.load for r in spark.read.schema("load string").parquet(f"{folder}/{LOADS}").collect()}
-    return totals, loads, int(folder.rsplit("v=", 1)[1])
+def _latest(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete totals version."""
+    return sinks.latest_version(spark, root, "totals", marker=f"{LOADS}/_SUCCESS")
+
+
+def _ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("load string").parquet(f"{folder}/{LOADS}")
 
 
 def merge_delivery(spark: SparkSession, root: str, batch: DataFrame, load: str) -> bool:
     """Upsert the half totals ``batch`` of load ``load`` into the stored totals.
 
     Existing keys add the new occurrences and new keys are inserted (a
-    union summed per key, which Spark aggregates partially).  Returns False
-    when the load was merged before.
+    union summed per key, which Spark aggregates partially).  The new
+    version holds the totals and the ledger of merged loads, the ledger
+    written last.  Returns False when the load was merged before.
     """
-    old, loads, _ = _latest(spark, root)
-    if load in loads:
-        return False
-    merged = batch if old is None else C.sum_half_totals(old, batch)
-    folder = f"{root.rstrip('/')}/totals/v={sinks.next_version(spark, root, 'totals'):012d}"
+    folder = _latest(spark, root)
+    entry = spark.createDataFrame([(load,)], "load string")
+    if folder is None:
+        merged, ledger = batch, entry
+    else:
+        old_ledger = _ledger(spark, folder)
+        if old_ledger.where(F.col("load") == F.lit(load)).take(1):
+            return False
+        totals = spark.read.schema(schemas.HALF_TOTALS).parquet(f"{folder}/totals")
+        merged, ledger = C.sum_half_totals(totals, batch), old_ledger.unionByName(entry)
+    target = f"{root.rstrip('/')}/totals/v={sinks.next_version(spark, root, 'totals'):012d}"
     merged.select("corpus", "trigram", "half", "occurrences").write.mode("errorifexists") \
-        .parquet(f"{folder}/totals")
+        .parquet(f"{target}/totals")
     # Written last: its commit marker makes the whole version visible.
-    (spark.createDataFrame([(x,) for x in sorted(loads | {load})], "load string")
-     .coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{LOADS}"))
+    ledger.write.mode("errorifexists").parquet(f"{target}/{LOADS}")
     return True
 
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
-    totals, _, _ = _latest(spark, root)
-    if totals is None:
+    """The newest complete stored totals."""
+    folder = _latest(spark, root)
+    if folder is None:
         raise FileNotFoundError(f"no totals under {root}")
-    return totals
+    return spark.read.schema(schemas.HALF_TOTALS).parquet(f"{folder}/totals")
+
+
+def publish_knowledge_bases(spark: SparkSession, root: str) -> None:
+    """Publish the knowledge bases of the newest totals, unless the newest
+    published version already comes from them.
+
+    A published version carries the number of the totals version it was
+    computed from, so a run that stopped between merging and publishing
+    publishes on its next start.
+    """
+    folder = _latest(spark, root)
+    if folder is None:
+        if sinks.latest_version(spark, root, "knowledge_bases") is None:
+            sinks.publish_table(spark.createDataFrame([], schemas.KNOWLEDGE_BASE), root, "knowledge_bases", 0)
+        return
+    version = sinks.version_of(folder)
+    published = sinks.latest_version(spark, root, "knowledge_bases")
+    if published is not None and sinks.version_of(published) == version:
+        return
+    totals = spark.read.schema(schemas.HALF_TOTALS).parquet(f"{folder}/totals")
+    sinks.publish_table(kb_from_totals(totals), root, "knowledge_bases", version)
 
 
 def merge_new_deliveries(spark: SparkSession, tables_dir: str, cutoff: datetime = common.DEFAULT_CUTOFF,
@@ -97,15 +125,10 @@ def refresh_knowledge_base(spark: SparkSession, tables_dir: str, output_root: st
     letters = common.enabled_letters(spark, tables_dir)
     # One row per delivery day: the batch schedule, read on the driver.
     days = [r._day for r in lines.select("_day").distinct().orderBy("_day").collect()]
-    _, done, _ = _latest(spark, root)
     for day in days:
-        load = f"day {day.isoformat()}"
-        if load in done:
-            continue
-        merge_delivery(spark, root, half_totals(lines.where(F.col("_day") == F.lit(day)), letters), load)
-        sinks.publish_table(kb_from_totals(read_totals(spark, root)), root, "knowledge_bases",
-                            sinks.next_version(spark, root, "knowledge_bases"))
-    if sinks.latest_version(spark, root, "knowledge_bases") is None:
-        empty = spark.createDataFrame([], schemas.KNOWLEDGE_BASE)
-        sinks.publish_table(empty, root, "knowledge_bases", 1)
+        # A day merged by an earlier run is skipped by the ledger check.
+        merge_delivery(spark, root, half_totals(lines.where(F.col("_day") == F.lit(day)), letters),
+                       f"day {day.isoformat()}")
+        publish_knowledge_bases(spark, root)
+    publish_knowledge_bases(spark, root)
     return sinks.read_published(spark, root, "knowledge_bases", schemas.KNOWLEDGE_BASE)

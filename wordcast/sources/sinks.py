@@ -56,15 +56,36 @@ def read_with_positions(spark: SparkSession, path: str, schema) -> DataFrame:
             .drop("_file", "_row", "_offset"))
 
 
+def version_of(folder: str) -> int:
+    """The version number of a version folder ``.../v=<n>[-<attempt>]``."""
+    return int(folder.rsplit("v=", 1)[1].split("-")[0])
+
+
+def _version_names(spark: SparkSession, root: str, name: str) -> tuple[list[str], object, object]:
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}")
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return [], base, fs
+    names = [st.getPath().getName() for st in fs.listStatus(base)
+             if st.isDirectory() and st.getPath().getName().startswith("v=")]
+    return names, base, fs
+
+
 def publish_table(df: DataFrame, root: str, name: str, version: int) -> str:
     """Write version ``version`` of a published table.
 
     Each version is its own folder and becomes visible only when Spark's
     commit marker ``_SUCCESS`` is written, after all data files; readers
     take the newest complete version, so they never see a half-written or
-    mixed table.  Returns the version folder.
+    mixed table.  A version whose earlier write stopped halfway is written
+    again as a new attempt folder beside it.  Returns the folder written.
     """
-    folder = f"{root.rstrip('/')}/{name}/v={version:012d}"
+    spark = df.sparkSession
+    names, _, _ = _version_names(spark, root, name)
+    label = f"v={version:012d}"
+    attempts = [n for n in names if n == label or n.startswith(label + "-")]
+    folder = f"{root.rstrip('/')}/{name}/{label}" + (f"-{len(attempts) + 1}" if attempts else "")
     df.write.mode("errorifexists").parquet(folder)
     return folder
 
@@ -72,30 +93,23 @@ def publish_table(df: DataFrame, root: str, name: str, version: int) -> str:
 def latest_version(spark: SparkSession, root: str, name: str, marker: str = "_SUCCESS") -> str | None:
     """Folder of the newest complete version of a published table; a
     version is complete when ``marker`` (written last) exists in it."""
+    names, base, fs = _version_names(spark, root, name)
     jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return None
-    names = sorted((st.getPath().getName() for st in fs.listStatus(base)
-                    if st.isDirectory() and st.getPath().getName().startswith("v=")), reverse=True)
-    for n in names:
+
+    def order(n: str) -> tuple[int, int]:
+        head, _, attempt = n[2:].partition("-")
+        return int(head), int(attempt or 1)
+
+    for n in sorted(names, key=order, reverse=True):
         if fs.exists(jvm.org.apache.hadoop.fs.Path(base, f"{n}/{marker}")):
             return f"{root.rstrip('/')}/{name}/{n}"
     return None
 
 
 def next_version(spark: SparkSession, root: str, name: str) -> int:
-    """One above every version folder present, complete or not, so a retry
-    never writes into the leftovers of an interrupted version."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return 1
-    nums = [int(st.getPath().getName()[2:]) for st in fs.listStatus(base)
-            if st.isDirectory() and st.getPath().getName().startswith("v=")]
-    return max(nums, default=0) + 1
+    """One above every version present, complete or not."""
+    names, _, _ = _version_names(spark, root, name)
+    return max((int(n[2:].split("-")[0]) for n in names), default=0) + 1
 
 
 def read_published(spark: SparkSession, root: str, name: str, schema) -> DataFrame:

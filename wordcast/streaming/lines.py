@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordcast import schemas
 from wordcast.plans import common
 from wordcast.plans.audit import split_delivery
-from wordcast.plans.incremental import half_totals, kb_from_totals, merge_delivery, read_totals
+from wordcast.plans.incremental import half_totals, merge_delivery, publish_knowledge_bases, read_totals
 from wordcast.session import new_run_root
 from wordcast.sources import sinks
 from wordcast.streaming.sources import stream_table
@@ -29,10 +29,9 @@ def run_totals_stream(spark: SparkSession, tables_dir: str, root: str, publish_k
     lines = stream_table(spark, tables_dir, "ngram_lines", max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_delivery(spark, root, half_totals(batch, letters), f"batch {batch_id:012d}")
-        if publish_kb and (merged or sinks.latest_version(spark, root, "knowledge_bases") is None):
-            sinks.publish_table(kb_from_totals(read_totals(spark, root)), root, "knowledge_bases",
-                                sinks.next_version(spark, root, "knowledge_bases"))
+        merge_delivery(spark, root, half_totals(batch, letters), f"batch {batch_id:012d}")
+        if publish_kb:
+            publish_knowledge_bases(spark, root)
 
     query = (lines.writeStream.foreachBatch(merge)
              .option("checkpointLocation", f"{root}/checkpoint")
@@ -51,6 +50,7 @@ def stream_knowledge_base(spark: SparkSession, tables_dir: str, output_root: str
     """Knowledge bases of every enabled corpus, refreshed after each batch."""
     root = output_root or new_run_root(spark, "stream-kb")
     run_totals_stream(spark, tables_dir, root, publish_kb=True)
+    publish_knowledge_bases(spark, root)
     return sinks.read_published(spark, root, "knowledge_bases", schemas.KNOWLEDGE_BASE)
 
 
