@@ -124,9 +124,7 @@ def test_published_table_switches_versions_whole(spark, sf0001, scratch):
     assert read_published(spark, root, "predictions", schemas.PREDICTION_LISTS).count() == v1
 
 
-ODD = ["build_all_corpora", "dedupe_requests", "predict_for_requests", "quarantine_rejected_lines",
-       "find_repeated_records", "source_file_summary", "sentence_log_probability", "top_next_words",
-       "check_stats", "half_balance", "trending_contexts", "late_request_report"]
+ODD = sorted(ORACLES)
 
 
 @pytest.mark.parametrize("name", ODD)
