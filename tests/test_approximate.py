@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from tests.conftest import duck
 from wordcast.operators.joins import hot_key_join

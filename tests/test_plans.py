@@ -5,7 +5,6 @@ from __future__ import annotations
 from wordcast.operators import estimation as E
 from wordcast.operators import ranking as R
 from wordcast.plans import common, steps
-from wordcast.sources import tables
 
 
 def plan(df) -> str:
@@ -44,4 +43,4 @@ def test_stats_broadcast_is_bounded(spark, sf001):
     counts = common.corpus_counts(spark, sf001)
     halves = E.unpivot_halves(counts)
     text = plan(E.attach_stats(halves, E.held_out_stats(halves)))
-    assert f"(r#" in text and str(E.BROADCAST_MAX_R) in text
+    assert "(r#" in text and str(E.BROADCAST_MAX_R) in text

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.operators import ranking as R
 from wordcast.plans import common
 from wordcast.sources import tables
 
