@@ -114,3 +114,21 @@ def test_partial_batch_output_is_never_read(spark, scratch):
     write_batch(spark.createDataFrame([(3,)], schema), scratch, "t", 1)  # a replay: skipped
     assert sorted(r.x for r in read_batches(spark, scratch, "t", schema).collect()) == [1, 2]
     assert sorted(r.x for r in read_batches(spark, scratch, "t", schema, before=1).collect()) == [1]
+
+
+def test_continuous_totals_stream_follows_new_files(spark, tables, scratch):
+    from wordcast.plans.incremental import read_totals
+    out, parts = tables
+    root = f"{scratch}/live"
+    _deliver(spark, parts["context_requests"][0], f"{out}/context_requests.parquet", 0)
+    _deliver(spark, parts["ngram_lines"][0], f"{out}/ngram_lines.parquet", 0)
+    query = SL.start_totals_stream(spark, out, root, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        for i, p in enumerate(parts["ngram_lines"][1:], start=1):
+            _deliver(spark, p, f"{out}/ngram_lines.parquet", i)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    ok, why = same_rows([tuple(r) for r in read_totals(spark, root).collect()], _expect(out, "stream_half_totals"))
+    assert ok, why

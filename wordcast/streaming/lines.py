@@ -12,6 +12,7 @@ exactly-once file sink.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wordcast import schemas
 from wordcast.plans import common
@@ -19,12 +20,14 @@ from wordcast.plans.audit import split_delivery
 from wordcast.plans.incremental import half_totals, merge_delivery, publish_knowledge_bases, read_totals
 from wordcast.session import new_run_root
 from wordcast.sources import sinks
-from wordcast.streaming.sources import stream_table
+from wordcast.streaming.sources import stream_table, with_trigger
 
 
-def run_totals_stream(spark: SparkSession, tables_dir: str, root: str, publish_kb: bool = False,
-                      max_files_per_trigger: int | None = None) -> None:
-    """Run the lines stream until every available file is processed."""
+def start_totals_stream(spark: SparkSession, tables_dir: str, root: str, publish_kb: bool = False,
+                        trigger: dict | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the lines stream that keeps the totals under ``root`` current
+    (and, with ``publish_kb``, republishes the knowledge bases)."""
     letters = common.enabled_letters(spark, tables_dir)
     lines = stream_table(spark, tables_dir, "ngram_lines", max_files_per_trigger)
 
@@ -33,35 +36,38 @@ def run_totals_stream(spark: SparkSession, tables_dir: str, root: str, publish_k
         if publish_kb:
             publish_knowledge_bases(spark, root)
 
-    query = (lines.writeStream.foreachBatch(merge)
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/checkpoint")
+    return with_trigger(writer, trigger).start()
 
 
 def stream_half_totals(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Half totals per (corpus, trigram, half) kept current from the line stream."""
     root = output_root or new_run_root(spark, "stream-totals")
-    run_totals_stream(spark, tables_dir, root)
+    start_totals_stream(spark, tables_dir, root).awaitTermination()
     return read_totals(spark, root)
 
 
 def stream_knowledge_base(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Knowledge bases of every enabled corpus, refreshed after each batch."""
     root = output_root or new_run_root(spark, "stream-kb")
-    run_totals_stream(spark, tables_dir, root, publish_kb=True)
+    start_totals_stream(spark, tables_dir, root, publish_kb=True).awaitTermination()
     publish_knowledge_bases(spark, root)
     return sinks.read_published(spark, root, "knowledge_bases", schemas.KNOWLEDGE_BASE)
 
 
+def start_quarantine_stream(spark: SparkSession, tables_dir: str, root: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Start the stream appending rejected rows to ``<root>/quarantine``
+    through Spark's exactly-once file sink."""
+    lines = stream_table(spark, tables_dir, "ngram_lines")
+    _, rejected = split_delivery(lines, common.all_letters(spark, tables_dir))
+    writer = rejected.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
+    return with_trigger(writer, trigger).start(f"{root}/quarantine")
+
+
 def stream_quarantine_rejected_lines(spark: SparkSession, tables_dir: str,
                                      output_root: str | None = None) -> DataFrame:
     """Invalid delivered rows appended to a quarantine table, exactly once."""
     root = output_root or new_run_root(spark, "stream-quarantine")
-    lines = stream_table(spark, tables_dir, "ngram_lines")
-    _, rejected = split_delivery(lines, common.all_letters(spark, tables_dir))
-    query = (rejected.writeStream.format("parquet")
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start(f"{root}/quarantine"))
-    query.awaitTermination()
+    start_quarantine_stream(spark, tables_dir, root).awaitTermination()
     return spark.read.schema(schemas.QUARANTINE_ROWS).parquet(f"{root}/quarantine")

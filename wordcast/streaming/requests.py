@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from wordcast import schemas
 from wordcast.functions.text import utc_day
@@ -33,13 +34,21 @@ from wordcast.plans import common
 from wordcast.session import new_run_root
 from wordcast.sources import stages
 from wordcast.streaming.batches import batch_done, read_batches, write_batch
-from wordcast.streaming.sources import stream_table
+from wordcast.streaming.sources import stream_table, with_trigger
 
 
 def stream_predict_requests(spark: SparkSession, tables_dir: str, output_root: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Answers to every request, once per request_id, from fixed knowledge bases."""
     root = (output_root or new_run_root(spark, "stream-predict")).rstrip("/")
+    start_predict_stream(spark, tables_dir, root, max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return read_batches(spark, root, "answers", schemas.ANSWERS)
+
+
+def start_predict_stream(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None = None,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the stream answering requests into ``<root>/answers``; the
+    knowledge bases' top-five lists are stored once under ``root``."""
     if not stages.stage_complete(spark, root, "prediction_lists"):
         stages.write_stage(R.prediction_lists(common.all_kbs(spark, tables_dir), 5), root,
                            "prediction_lists", retry=True)
@@ -54,11 +63,8 @@ def stream_predict_requests(spark: SparkSession, tables_dir: str, output_root: s
         answered = Q.attach_predictions(first, lists).select("request_id", "corpus", "predictions")
         write_batch(answered, root, "answers", batch_id)
 
-    query = (requests.writeStream.foreachBatch(answer)
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return read_batches(spark, root, "answers", schemas.ANSWERS)
+    writer = requests.writeStream.foreachBatch(answer).option("checkpointLocation", f"{root}/checkpoint")
+    return with_trigger(writer, trigger).start()
 
 
 MEMBER_SCHEMAS = {
@@ -85,6 +91,14 @@ def stream_hourly_context_requests(spark: SparkSession, tables_dir: str, output_
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct requests and contexts per corpus and UTC hour of request time."""
     root = (output_root or new_run_root(spark, "stream-hourly")).rstrip("/")
+    start_hourly_stream(spark, tables_dir, root, max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return hourly_counts(spark, root)
+
+
+def start_hourly_stream(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the stream adding new hourly members under ``root``; read the
+    current counts with ``hourly_counts``."""
     requests = stream_table(spark, tables_dir, "context_requests", max_files_per_trigger)
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -101,11 +115,8 @@ def stream_hourly_context_requests(spark: SparkSession, tables_dir: str, output_
             new = members.join(known.select(*keys), keys, "left_anti")
             write_batch(new, root, table, batch_id, partition_by=("day",))
 
-    query = (requests.writeStream.foreachBatch(add)
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return hourly_counts(spark, root)
+    writer = requests.writeStream.foreachBatch(add).option("checkpointLocation", f"{root}/checkpoint")
+    return with_trigger(writer, trigger).start()
 
 
 def _schema(spark: SparkSession, table: str):
@@ -133,16 +144,22 @@ def stream_request_counts_with_watermark(spark: SparkSession, tables_dir: str,
     this undercounts late traffic by design.
     """
     root = (output_root or new_run_root(spark, "stream-watermark")).rstrip("/")
+    start_watermark_stream(spark, tables_dir, root, max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return spark.read.schema(
+        "corpus string, window_start timestamp, window_end timestamp, requests bigint"
+    ).parquet(f"{root}/counts")
+
+
+def start_watermark_stream(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None = None,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the watermarked hourly count stream writing closed windows to
+    ``<root>/counts``."""
     requests = stream_table(spark, tables_dir, "context_requests", max_files_per_trigger)
     counts = (requests.withWatermark("requested_at", "1 hour")
               .groupBy("corpus", F.window("requested_at", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).cast("bigint").alias("requests"))
               .select("corpus", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "requests"))
-    query = (counts.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start(f"{root}/counts"))
-    query.awaitTermination()
-    return spark.read.schema(
-        "corpus string, window_start timestamp, window_end timestamp, requests bigint"
-    ).parquet(f"{root}/counts")
+    writer = (counts.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", f"{root}/checkpoint"))
+    return with_trigger(writer, trigger).start(f"{root}/counts")

@@ -28,3 +28,10 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     if path_exists(spark, path) and _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
+def with_trigger(writer, trigger: dict | None):
+    """Apply a trigger given as keyword arguments, e.g. ``{"processingTime":
+    "1 minute"}`` for a continuously running query; by default the query
+    processes everything available and stops."""
+    return writer.trigger(**(trigger or {"availableNow": True}))
