@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files wordcast.zip -m wordcast build_knowledge_base \\
+    spark-submit --py-files wordcast.zip wordcast/__main__.py build_knowledge_base \\
         --tables-dir hdfs:///data/ngrams/tables --output-root hdfs:///data/ngrams/runs/r1
 
     python -m wordcast top_next_words --tables-dir DIR --param corpus=eng-books --param k=3 --show 20
