@@ -10,9 +10,9 @@ complete attempt, so the partial files are simply never read.
 
 from __future__ import annotations
 
+import json
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -99,12 +99,25 @@ def persist_stage(df: DataFrame, root: str, name: str, schema: StructType) -> Da
 
 
 def read_json_marker(spark: SparkSession, path: str) -> dict | None:
-    try:
-        rows = spark.read.json(path).collect()
-    except AnalysisException:
+    """A small JSON document written by ``write_json_marker``, or None."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
         return None
-    return rows[0].asDict() if rows else None
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = reader.readLine()
+    finally:
+        stream.close()
+    return json.loads(text) if text else None
 
 
 def write_json_marker(spark: SparkSession, path: str, values: dict) -> None:
-    spark.createDataFrame([values]).coalesce(1).write.mode("errorifexists").json(path)
+    """Write a one-line JSON document; refuses an existing path."""
+    p, fs = _fs(spark, path)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(json.dumps(values, sort_keys=True).encode("utf-8")))
+    finally:
+        stream.close()
