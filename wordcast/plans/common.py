@@ -71,6 +71,32 @@ def corpus_counts(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT_CO
     return counts_of(lines, corpus_letters(spark, tables_dir, corpus))
 
 
+def counts_before_and_all(lines: DataFrame, letters: dict[str, str], cutoff: datetime) -> DataFrame:
+    """Counts of the lines loaded before ``cutoff`` and of all lines, from
+    one scan and one trigram shuffle.
+
+    Rows are ``corpus, trigram, r0, r1`` with ``corpus`` replaced by the
+    version label ``before`` or ``all``, so every later step (statistics,
+    N, scoring) keeps the two versions apart by its usual corpus key.  A
+    trigram without earlier rows gets zero counts in ``before``, which no
+    estimate or knowledge base entry includes.
+    """
+    if len(letters) > 1:
+        raise ValueError("counts_before_and_all takes the lines of one corpus")
+    early = F.col("loaded_at") < F.lit(cutoff)
+    rows = C.split_corpus(C.parse_lines(lines, letters, keep=("corpus", "loaded_at")))
+    occ, h0, h1 = F.col("occurrences"), F.col("half") == 0, F.col("half") == 1
+
+    def total(cond):
+        return F.sum(F.when(cond, occ).otherwise(F.lit(0))).cast("bigint")
+
+    both = rows.groupBy("trigram").agg(
+        total(h0 & early).alias("b0"), total(h1 & early).alias("b1"),
+        total(h0).alias("a0"), total(h1).alias("a1"))
+    return both.select(F.expr("stack(2, 'before', b0, b1, 'all', a0, a1) AS (corpus, r0, r1)"), "trigram") \
+        .select("corpus", "trigram", "r0", "r1")
+
+
 def one_corpus(df: DataFrame) -> DataFrame:
     """Drop the corpus column of a single-corpus result."""
     return df.drop("corpus")

@@ -112,13 +112,17 @@ def check_stats(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT,
                 stale_before: datetime = common.DEFAULT_CUTOFF, strict: bool = False) -> DataFrame:
     """Keys of the current halves missing from, or repeated in, statistics
     stored from the lines loaded before ``stale_before``; in strict mode
-    any such key fails the run."""
-    halves = E.unpivot_halves(common.corpus_counts(spark, tables_dir, corpus))
-    stored = _stats(spark, tables_dir, corpus, loaded_before=stale_before)
-    problems = E.check_stats(halves, stored)
+    any such key fails the run.  Both versions come from one count pass."""
+    lines, letters = _records(spark, tables_dir, corpus)
+    versions = common.counts_before_and_all(lines, letters, stale_before)
+    halves = E.unpivot_halves(versions.where(F.col("corpus") == "all"))
+    stored = E.held_out_stats(E.unpivot_halves(versions.where(F.col("corpus") == "before")))
+    keys = ["half", "r"]
+    problems = E.check_stats(halves.drop("corpus").withColumn("corpus", F.lit(corpus)),
+                             stored.drop("corpus").withColumn("corpus", F.lit(corpus)))
     if strict:
         E.require_sound_stats(problems)
-    return common.one_corpus(problems)
+    return problems.select(*keys, "problem")
 
 
 def pool_stats(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
@@ -232,15 +236,17 @@ def half_balance(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) ->
 
 def knowledge_base_drift(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT,
                          cutoff: datetime = common.DEFAULT_CUTOFF) -> DataFrame:
-    """p before (lines loaded before ``cutoff``) and after (all lines)."""
-    letters = common.corpus_letters(spark, tables_dir, corpus)
-    lines = tables.select_corpus(tables.read_lines(spark, tables_dir), corpus)
-    old = R.split_words(common.scored(common.counts_of(
-        lines.where(F.col("loaded_at") < F.lit(cutoff)), letters)))
-    new = R.split_words(common.scored(common.counts_of(lines, letters)))
-    keys = ["corpus", "w1", "w2", "w3"]
-    return common.one_corpus(old.withColumnRenamed("p", "p_old")
-                             .join(new.withColumnRenamed("p", "p_new"), keys, "full_outer"))
+    """p before (lines loaded before ``cutoff``) and after (all lines).
+
+    Both knowledge bases come from one scan and one trigram shuffle, scored
+    together with the version as the corpus key.
+    """
+    lines, letters = _records(spark, tables_dir, corpus)
+    kb = R.split_words(common.scored(common.counts_before_and_all(lines, letters, cutoff)))
+    keys = ["w1", "w2", "w3"]
+    old = kb.where(F.col("corpus") == "before").select(*keys, F.col("p").alias("p_old"))
+    new = kb.where(F.col("corpus") == "all").select(*keys, F.col("p").alias("p_new"))
+    return old.join(new, keys, "full_outer")
 
 
 def check_estimation_invariants(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT,
