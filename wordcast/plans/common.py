@@ -41,10 +41,23 @@ def counts_of(lines: DataFrame, letters: dict[str, str]) -> DataFrame:
     return C.count_trigrams(assigned_rows(lines, letters))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and read it
+    from there: later uses neither recompute it nor depend on its lineage,
+    and it keeps its partitioning."""
+    return df.checkpoint(eager=True)
+
+
 def scored(counts: DataFrame) -> DataFrame:
-    """``corpus, trigram, p`` straight from counts (one shared count shuffle)."""
-    stats = E.held_out_stats(E.unpivot_halves(counts))
-    return E.score_counts(counts, stats)
+    """``corpus, trigram, p`` straight from counts.
+
+    Counts and statistics are materialized once, so the statistics and the
+    scoring read the one trigram shuffle's result instead of recomputing
+    it, and the rare large-count path is planned only when needed.
+    """
+    counts = materialize(counts)
+    stats = materialize(E.held_out_stats(E.unpivot_halves(counts)))
+    return E.score_counts(counts, stats, large_counts=E.has_large_counts(stats))
 
 
 def knowledge_base(lines: DataFrame, letters: dict[str, str]) -> DataFrame:

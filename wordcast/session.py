@@ -39,6 +39,9 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.ui.enabled": "false",
+        # Checkpoint files of materialized intermediates are removed by Spark
+        # once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Partitioned writes with few values per task need no local sort.
         "spark.sql.maxConcurrentOutputFileWriters": "16",
         "spark.ui.showConsoleProgress": "false",
