@@ -290,6 +290,9 @@ SELECT corpus, trigram, half, CAST(sum(occurrences) AS BIGINT) AS occurrences FR
     "stream_half_totals": chain(ENABLED) + """
 SELECT corpus, trigram, half, CAST(sum(occurrences) AS BIGINT) AS occurrences FROM valid GROUP BY ALL""",
     "stream_hourly_context_requests": HOURLY,
+    "year_window_knowledge_base": chain(HEB).replace(
+        "FROM valid GROUP BY corpus, trigram", "FROM valid WHERE year BETWEEN 1900 AND 1999 GROUP BY corpus, trigram")
+        + "\nSELECT w1, w2, w3, p FROM kb",
     "adjusted_count_table": chain(HEB) + """
 SELECT CAST(s.half AS INTEGER) AS half, s.r, s.n_r, s.t_r,
        CAST(s.t_r AS DOUBLE) / CAST(s.n_r AS DOUBLE) AS held_out,

@@ -281,3 +281,14 @@ def check_estimation_invariants(spark: SparkSession, tables_dir: str, corpus: st
     if strict and failed:
         raise RuntimeError(f"deleted estimation laws broken: {failed}")
     return spark.createDataFrame([tuple(r) for r in rows], "check string, passed boolean")
+
+
+def year_window_knowledge_base(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT,
+                               first_year: int = 1900, last_year: int = 1999) -> DataFrame:
+    """The knowledge base estimated only from records of the publication
+    years ``first_year`` to ``last_year``, to compare the continuations of
+    different eras.  Halves, statistics and N are those of the window."""
+    lines, letters = _records(spark, tables_dir, corpus)
+    rows = C.parse_lines(lines, letters, with_year=True)
+    rows = rows.where(F.col("year").between(first_year, last_year)).drop("year")
+    return common.one_corpus(R.split_words(common.scored(C.count_trigrams(C.split_corpus(rows)))))
