@@ -39,6 +39,10 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.ui.enabled": "false",
+        # Streaming state (such as every request's first arrival) on local
+        # disk through RocksDB rather than in executor memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Checkpoint files of materialized intermediates are removed by Spark
         # once nothing refers to them.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

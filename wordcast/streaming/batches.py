@@ -38,14 +38,17 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int,
 
 def read_batches(spark: SparkSession, root: str, table: str, schema: T.StructType,
                  before: int | None = None, days: list | None = None,
-                 by_day: bool = False) -> DataFrame:
-    """Rows of every complete batch (only batches before ``before`` if given);
-    with ``days``, only the given days of a table stored by ``day``."""
+                 by_day: bool = False, only: int | None = None) -> DataFrame:
+    """Rows of every complete batch (only batches before ``before``, or
+    only batch ``only``, if given); with ``days``, only the given days of a
+    table stored by ``day``."""
     base = f"{root.rstrip('/')}/{table}"
     ids = sorted({int(m.group(1)) for n in stages.child_names(spark, base)
                   if (m := _BATCH.match(n.split(".attempt-")[0]))})
     if before is not None:
         ids = [b for b in ids if b < before]
+    if only is not None:
+        ids = [b for b in ids if b == only]
     paths = [p for p in (stages.stage_location(spark, base, _name(b)) for b in ids) if p]
     # Folder names are partition values; the batch attempt stays a string.
     full = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])

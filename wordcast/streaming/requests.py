@@ -1,10 +1,11 @@
 """Streaming jobs over the request log.
 
-``stream_predict_requests`` answers each request once: every micro-batch
-is reduced to first arrivals, requests answered before are removed by an
-anti join against the stored answers, and the new answers are written to a
-folder named by batch id (skipped when a replayed batch finds it complete),
-so a restart neither loses nor repeats an answer.
+``stream_predict_requests`` answers each request once: the first arrival
+of every request lives in Spark's state store (a streaming aggregation in
+update mode, checkpointed with the query), each batch appends the answers
+of the requests it touched to a folder named by batch id (skipped when a
+replayed batch finds it complete), and readers keep each request's answer
+from its latest batch.  A batch costs work in proportion to its own size.
 
 ``stream_hourly_context_requests`` keeps exact distinct counts: each batch
 adds the (window, request) and (window, context) members not seen before
@@ -37,36 +38,65 @@ from wordcast.streaming.batches import batch_done, read_batches, write_batch
 from wordcast.streaming.sources import stream_table, with_trigger
 
 
+ANSWER_ROWS = T.StructType(schemas.ANSWERS.fields + [T.StructField("batch_id", T.LongType())])
+FIRSTS = schemas.CONTEXT_REQUESTS
+
+
 def stream_predict_requests(spark: SparkSession, tables_dir: str, output_root: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Answers to every request, once per request_id, from fixed knowledge bases."""
     root = (output_root or new_run_root(spark, "stream-predict")).rstrip("/")
     start_predict_stream(spark, tables_dir, root, max_files_per_trigger=max_files_per_trigger).awaitTermination()
-    return read_batches(spark, root, "answers", schemas.ANSWERS)
+    return read_answers(spark, root)
 
 
 def start_predict_stream(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None = None,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream answering requests into ``<root>/answers``; the
-    knowledge bases' top-five lists are stored once under ``root``."""
+    """Start the stream answering requests into ``<root>/answers``.
+
+    Each request's first arrival is kept in Spark's state store by a
+    streaming aggregation (``min`` over the arrival fields, update mode),
+    checkpointed with the query, so a batch costs work in proportion to
+    the batch, not to the history.  Every batch appends the answers of the
+    requests it touched, tagged with the batch id; ``read_answers`` keeps
+    each request's answer from its latest batch, whose first arrival is the
+    minimum over all rows seen.  The knowledge bases' top-five lists are
+    stored once under ``root``.
+    """
     if not stages.stage_complete(spark, root, "prediction_lists"):
         stages.write_stage(R.prediction_lists(common.all_kbs(spark, tables_dir), 5), root,
                            "prediction_lists", retry=True)
     lists = stages.read_stage(spark, root, "prediction_lists", schemas.PREDICTION_LISTS)
     requests = stream_table(spark, tables_dir, "context_requests", max_files_per_trigger)
+    firsts = Q.dedupe_requests(requests)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, root, "answers", batch_id):
             return
-        done = read_batches(spark, root, "answers", schemas.ANSWERS, before=batch_id).select("request_id")
-        first = Q.dedupe_requests(batch).join(done, "request_id", "left_anti")
-        answered = Q.attach_predictions(first, lists).select("request_id", "corpus", "predictions")
+        # The batch's first arrivals are stored once and read back: the
+        # skew-safe join reads them three times, and the state store is not
+        # asked to replay the batch.
+        write_batch(batch, root, "firsts", batch_id)
+        touched = read_batches(spark, root, "firsts", FIRSTS, only=batch_id)
+        answered = (Q.attach_predictions(touched, lists)
+                    .select("request_id", "corpus", "predictions",
+                            F.lit(batch_id).cast("bigint").alias("batch_id")))
         write_batch(answered, root, "answers", batch_id)
 
-    writer = requests.writeStream.foreachBatch(answer).option("checkpointLocation", f"{root}/checkpoint")
+    writer = (firsts.writeStream.outputMode("update").foreachBatch(answer)
+              .option("checkpointLocation", f"{root}/checkpoint"))
     return with_trigger(writer, trigger).start()
 
 
+def read_answers(spark: SparkSession, root: str) -> DataFrame:
+    """One answer per request: the one written by its latest batch."""
+    rows = read_batches(spark, root, "answers", ANSWER_ROWS)
+    latest = rows.groupBy("request_id").agg(
+        F.max_by(F.struct("corpus", "predictions"), "batch_id").alias("_a"))
+    return latest.select("request_id", F.col("_a.corpus").alias("corpus"),
+                         F.col("_a.predictions").alias("predictions"))
+
+
 MEMBER_SCHEMAS = {
     "request_members": T.StructType([
         T.StructField("corpus", T.StringType()), T.StructField("window_start", T.TimestampType()),
