@@ -37,11 +37,9 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int,
 
 
 def read_batches(spark: SparkSession, root: str, table: str, schema: T.StructType,
-                 before: int | None = None, days: list | None = None,
-                 by_day: bool = False, only: int | None = None) -> DataFrame:
+                 before: int | None = None, only: int | None = None) -> DataFrame:
     """Rows of every complete batch (only batches before ``before``, or
-    only batch ``only``, if given); with ``days``, only the given days of a
-    table stored by ``day``."""
+    only batch ``only``, if given)."""
     base = f"{root.rstrip('/')}/{table}"
     ids = sorted({int(m.group(1)) for n in stages.child_names(spark, base)
                   if (m := _BATCH.match(n.split(".attempt-")[0]))})
@@ -52,14 +50,6 @@ def read_batches(spark: SparkSession, root: str, table: str, schema: T.StructTyp
     paths = [p for p in (stages.stage_location(spark, base, _name(b)) for b in ids) if p]
     # Folder names are partition values; the batch attempt stays a string.
     full = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
-    if by_day or days is not None:
-        full = T.StructType(schema.fields + [T.StructField("batch", T.StringType()),
-                                             T.StructField("day", T.DateType())])
-        # Leaf folders ``day=<d>`` of the chosen batches, so only the wanted
-        # days are ever listed or read.
-        wanted = None if days is None else {f"day={d.isoformat()}" for d in days}
-        paths = [f"{p}/{n}" for p in paths for n in stages.child_names(spark, p)
-                 if n.startswith("day=") and (wanted is None or n in wanted)]
     if not paths:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(full).option("basePath", base).parquet(*paths)

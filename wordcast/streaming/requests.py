@@ -7,12 +7,11 @@ of the requests it touched to a folder named by batch id (skipped when a
 replayed batch finds it complete), and readers keep each request's answer
 from its latest batch.  A batch costs work in proportion to its own size.
 
-``stream_hourly_context_requests`` keeps exact distinct counts: each batch
-adds the (window, request) and (window, context) members not seen before
-to stored member tables, and the counts are aggregates of those tables, so
-late rows update their window whenever they come.  Members are stored by
-UTC day of their window, and a batch reads back only the days its own rows
-fall on, so its cost follows the batch, not the history.
+``stream_hourly_context_requests`` keeps exact distinct counts: the
+(window, request) and (window, context) members are deduplicated in the
+state store and counted per window in update mode, so late rows update
+their window whenever they come and a batch costs work in proportion to
+its size.
 
 ``stream_request_counts_with_watermark`` is Spark's windowed streaming
 aggregation with a one-hour watermark in append mode: a window is emitted
@@ -28,7 +27,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wordcast import schemas
-from wordcast.functions.text import utc_day
 from wordcast.operators import ranking as R
 from wordcast.operators import requests as Q
 from wordcast.plans import common
@@ -97,24 +95,27 @@ def read_answers(spark: SparkSession, root: str) -> DataFrame:
                          F.col("_a.predictions").alias("predictions"))
 
 
-MEMBER_SCHEMAS = {
-    "request_members": T.StructType([
-        T.StructField("corpus", T.StringType()), T.StructField("window_start", T.TimestampType()),
-        T.StructField("request_id", T.LongType())]),
-    "context_members": T.StructType([
-        T.StructField("corpus", T.StringType()), T.StructField("window_start", T.TimestampType()),
-        T.StructField("w1", T.StringType()), T.StructField("w2", T.StringType())]),
-}
+COUNT_ROWS = T.StructType([
+    T.StructField("corpus", T.StringType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("requests", T.LongType()), T.StructField("contexts", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
 
 
-def hourly_members(batch: DataFrame) -> dict[str, DataFrame]:
-    hour = F.window("requested_at", "1 hour").start.alias("window_start")
-    rows = batch.select("corpus", hour, "request_id", "w1", "w2")
-    return {
-        "request_members": rows.select("corpus", "window_start", "request_id").distinct(),
-        "context_members": rows.where(F.col("w1").isNotNull() & F.col("w2").isNotNull())
-        .select("corpus", "window_start", "w1", "w2").distinct(),
-    }
+def hourly_members(requests: DataFrame) -> DataFrame:
+    """Distinct members of every (corpus, hour of request time): one per
+    request_id (kind 'r') and one per context with both words (kind 'c')."""
+    hour = F.window("requested_at", "1 hour").start
+    member = F.explode(F.array(
+        F.struct(F.lit("r").alias("kind"), F.col("request_id"),
+                 F.lit(None).cast("string").alias("w1"), F.lit(None).cast("string").alias("w2")),
+        F.when(F.col("w1").isNotNull() & F.col("w2").isNotNull(),
+               F.struct(F.lit("c").alias("kind"), F.lit(None).cast("bigint").alias("request_id"),
+                        F.col("w1"), F.col("w2")))))
+    return (requests.select("corpus", hour.alias("window_start"), member.alias("m"))
+            .where(F.col("m").isNotNull())
+            .select("corpus", "window_start", "m.kind", "m.request_id", "m.w1", "m.w2")
+            .dropDuplicates())
 
 
 def stream_hourly_context_requests(spark: SparkSession, tables_dir: str, output_root: str | None = None,
@@ -127,40 +128,33 @@ def stream_hourly_context_requests(spark: SparkSession, tables_dir: str, output_
 
 def start_hourly_stream(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream adding new hourly members under ``root``; read the
-    current counts with ``hourly_counts``."""
+    """Start the stream keeping hourly distinct counts under ``root``.
+
+    Members are deduplicated in Spark's state store and counted per window
+    in update mode, so late rows update their window whenever they come;
+    each batch appends the new counts of the windows it touched, and
+    ``hourly_counts`` keeps the latest count of every window.
+    """
     requests = stream_table(spark, tables_dir, "context_requests", max_files_per_trigger)
+    counts = (hourly_members(requests).groupBy("corpus", "window_start")
+              .agg(F.count_if(F.col("kind") == "r").cast("bigint").alias("requests"),
+                   F.count_if(F.col("kind") == "c").cast("bigint").alias("contexts")))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        for table, members in hourly_members(batch).items():
-            if batch_done(spark, root, table, batch_id):
-                continue
-            members = members.withColumn("day", utc_day("window_start"))
-            # The days this batch touches: a handful of values per batch.
-            days = [r.day for r in members.select("day").distinct().collect()]
-            # Members stored by earlier batches on those days only; a
-            # replayed batch rewrites its own folder.
-            known = read_batches(spark, root, table, _schema(spark, table), before=batch_id, days=days)
-            keys = [c for c in members.columns if c != "day"]
-            new = members.join(known.select(*keys), keys, "left_anti")
-            write_batch(new, root, table, batch_id, partition_by=("day",))
-
-    writer = requests.writeStream.foreachBatch(add).option("checkpointLocation", f"{root}/checkpoint")
-    return with_trigger(writer, trigger).start()
+        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), root, "counts", batch_id)
 
-
-def _schema(spark: SparkSession, table: str):
-    return MEMBER_SCHEMAS[table]
+    writer = (counts.writeStream.outputMode("update").foreachBatch(add)
+              .option("checkpointLocation", f"{root}/checkpoint"))
+    return with_trigger(writer, trigger).start()
 
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    reqs = (read_batches(spark, root, "request_members", _schema(spark, "request_members"), by_day=True)
-            .groupBy("corpus", "window_start").agg(F.count(F.lit(1)).cast("bigint").alias("requests")))
-    ctxs = (read_batches(spark, root, "context_members", _schema(spark, "context_members"), by_day=True)
-            .groupBy("corpus", "window_start").agg(F.count(F.lit(1)).cast("bigint").alias("contexts")))
-    return (reqs.join(ctxs, ["corpus", "window_start"], "left")
-            .select("corpus", "window_start", "requests",
-                    F.coalesce("contexts", F.lit(0)).cast("bigint").alias("contexts")))
+    """Current counts: every window's row from the latest batch that touched it."""
+    rows = read_batches(spark, root, "counts", COUNT_ROWS)
+    latest = rows.groupBy("corpus", "window_start").agg(
+        F.max_by(F.struct("requests", "contexts"), "batch_id").alias("_c"))
+    return latest.select("corpus", "window_start", F.col("_c.requests").alias("requests"),
+                         F.col("_c.contexts").alias("contexts"))
 
 
 def stream_request_counts_with_watermark(spark: SparkSession, tables_dir: str,
