@@ -117,7 +117,7 @@ def test_partial_batch_output_is_never_read(spark, scratch):
 
 
 def test_continuous_totals_stream_follows_new_files(spark, tables, scratch):
-    from wordcast.plans.incremental import read_totals
+    from wordcast.streaming.lines import read_stream_totals
     out, parts = tables
     root = f"{scratch}/live"
     _deliver(spark, parts["context_requests"][0], f"{out}/context_requests.parquet", 0)
@@ -130,5 +130,6 @@ def test_continuous_totals_stream_follows_new_files(spark, tables, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    ok, why = same_rows([tuple(r) for r in read_totals(spark, root).collect()], _expect(out, "stream_half_totals"))
+    ok, why = same_rows([tuple(r) for r in read_stream_totals(spark, root).collect()],
+                        _expect(out, "stream_half_totals"))
     assert ok, why

@@ -1,10 +1,10 @@
 """Streaming jobs over delivered n-gram lines.
 
-``stream_half_totals`` merges every micro-batch's half totals into the
-versioned totals table; the batch id is the load name, so a batch replayed
-after a restart is found in the table's merged-loads list and skipped.
-``stream_knowledge_base`` additionally republishes every enabled corpus's
-knowledge base after each batch as a new complete version.
+``stream_half_totals`` keeps per-half totals in Spark's state store and
+appends each batch's updated totals under its batch id (a replayed batch
+finds its output complete and skips it).  ``stream_knowledge_base``
+additionally republishes every enabled corpus's knowledge base after each
+batch as a new complete version.
 ``stream_quarantine_rejected_lines`` appends rejected rows through Spark's
 exactly-once file sink.
 """
@@ -12,46 +12,81 @@ exactly-once file sink.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wordcast import schemas
 from wordcast.plans import common
 from wordcast.plans.audit import split_delivery
-from wordcast.plans.incremental import half_totals, merge_delivery, publish_knowledge_bases, read_totals
+from wordcast.plans.incremental import half_totals, kb_from_totals
 from wordcast.session import new_run_root
 from wordcast.sources import sinks
+from wordcast.streaming.batches import read_batches, write_batch
 from wordcast.streaming.sources import stream_table, with_trigger
 
 
+TOTAL_ROWS = T.StructType(schemas.HALF_TOTALS.fields + [T.StructField("batch_id", T.LongType())])
+
+
 def start_totals_stream(spark: SparkSession, tables_dir: str, root: str, publish_kb: bool = False,
                         trigger: dict | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the lines stream that keeps the totals under ``root`` current
-    (and, with ``publish_kb``, republishes the knowledge bases)."""
+    """Start the lines stream that keeps the half totals under ``root``
+    current (and, with ``publish_kb``, republishes the knowledge bases).
+
+    The totals are a streaming aggregation kept in Spark's state store and
+    emitted in update mode: each batch appends the new totals of the keys
+    it touched, tagged with its batch id, so a batch costs work in
+    proportion to its size; ``read_stream_totals`` keeps every key's
+    latest total.
+    """
     letters = common.enabled_letters(spark, tables_dir)
     lines = stream_table(spark, tables_dir, "ngram_lines", max_files_per_trigger)
+    totals = half_totals(lines, letters)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_delivery(spark, root, half_totals(batch, letters), f"batch {batch_id:012d}")
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), root, "totals", batch_id)
         if publish_kb:
-            publish_knowledge_bases(spark, root)
+            publish_stream_knowledge_bases(spark, root, batch_id)
 
-    writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/checkpoint")
+    writer = (totals.writeStream.outputMode("update").foreachBatch(add)
+              .option("checkpointLocation", f"{root}/checkpoint"))
     return with_trigger(writer, trigger).start()
 
 
+def read_stream_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Current half totals: every key's total from the latest batch that
+    touched it."""
+    rows = read_batches(spark, root, "totals", TOTAL_ROWS)
+    return (rows.groupBy("corpus", "trigram", "half")
+            .agg(F.max_by("occurrences", "batch_id").cast("bigint").alias("occurrences")))
+
+
+def publish_stream_knowledge_bases(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Publish the knowledge bases of the totals up to batch ``batch_id``
+    as version ``batch_id + 1``, unless that version is already published
+    (a replayed batch)."""
+    published = sinks.latest_version(spark, root, "knowledge_bases")
+    if published is not None and sinks.version_of(published) > batch_id:
+        return
+    sinks.publish_table(kb_from_totals(read_stream_totals(spark, root)), root, "knowledge_bases",
+                        batch_id + 1)
+
+
 def stream_half_totals(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Half totals per (corpus, trigram, half) kept current from the line stream."""
     root = output_root or new_run_root(spark, "stream-totals")
     start_totals_stream(spark, tables_dir, root).awaitTermination()
-    return read_totals(spark, root)
+    return read_stream_totals(spark, root)
 
 
 def stream_knowledge_base(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Knowledge bases of every enabled corpus, refreshed after each batch."""
     root = output_root or new_run_root(spark, "stream-kb")
     start_totals_stream(spark, tables_dir, root, publish_kb=True).awaitTermination()
-    publish_knowledge_bases(spark, root)
+    if sinks.latest_version(spark, root, "knowledge_bases") is None:
+        sinks.publish_table(spark.createDataFrame([], schemas.KNOWLEDGE_BASE), root, "knowledge_bases", 0)
     return sinks.read_published(spark, root, "knowledge_bases", schemas.KNOWLEDGE_BASE)
 
 
