@@ -133,3 +133,18 @@ def test_continuous_totals_stream_follows_new_files(spark, tables, scratch):
     ok, why = same_rows([tuple(r) for r in read_stream_totals(spark, root).collect()],
                         _expect(out, "stream_half_totals"))
     assert ok, why
+
+
+def test_compacted_logs_read_the_same(spark, tables, scratch):
+    from wordcast.streaming.lines import read_stream_totals
+    out, parts = tables
+    root = f"{scratch}/compact"
+    for i, p in enumerate(parts["ngram_lines"]):
+        _deliver(spark, p, f"{out}/ngram_lines.parquet", i)
+    _deliver(spark, parts["context_requests"][0], f"{out}/context_requests.parquet", 0)
+    # One file per batch and a snapshot after every second batch.
+    SL.start_totals_stream(spark, out, root, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    assert any(n.startswith("v=") for n in os.listdir(f"{root}/totals_snapshot"))
+    ok, why = same_rows([tuple(r) for r in read_stream_totals(spark, root).collect()],
+                        _expect(out, "stream_half_totals"))
+    assert ok, why

@@ -22,16 +22,20 @@ from wordcast.plans.audit import split_delivery
 from wordcast.plans.incremental import half_totals, kb_from_totals
 from wordcast.session import new_run_root
 from wordcast.sources import sinks
-from wordcast.streaming.batches import read_batches, write_batch
+from wordcast.streaming.batches import compact, read_latest, write_batch
 from wordcast.streaming.sources import stream_table, with_trigger
 
 
 TOTAL_ROWS = T.StructType(schemas.HALF_TOTALS.fields + [T.StructField("batch_id", T.LongType())])
 
 
+TOTAL_KEYS = ["corpus", "trigram", "half"]
+COMPACT_EVERY = 20
+
+
 def start_totals_stream(spark: SparkSession, tables_dir: str, root: str, publish_kb: bool = False,
-                        trigger: dict | None = None,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                        compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the lines stream that keeps the half totals under ``root``
     current (and, with ``publish_kb``, republishes the knowledge bases).
 
@@ -39,7 +43,8 @@ def start_totals_stream(spark: SparkSession, tables_dir: str, root: str, publish
     emitted in update mode: each batch appends the new totals of the keys
     it touched, tagged with its batch id, so a batch costs work in
     proportion to its size; ``read_stream_totals`` keeps every key's
-    latest total.
+    latest total.  Every ``compact_every`` batches the current totals are
+    published as a snapshot, so reads start from it.
     """
     letters = common.enabled_letters(spark, tables_dir)
     lines = stream_table(spark, tables_dir, "ngram_lines", max_files_per_trigger)
@@ -47,6 +52,8 @@ def start_totals_stream(spark: SparkSession, tables_dir: str, root: str, publish
 
     def add(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), root, "totals", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, root, "totals", TOTAL_ROWS, TOTAL_KEYS, batch_id)
         if publish_kb:
             publish_stream_knowledge_bases(spark, root, batch_id)
 
@@ -58,9 +65,7 @@ def start_totals_stream(spark: SparkSession, tables_dir: str, root: str, publish
 def read_stream_totals(spark: SparkSession, root: str) -> DataFrame:
     """Current half totals: every key's total from the latest batch that
     touched it."""
-    rows = read_batches(spark, root, "totals", TOTAL_ROWS)
-    return (rows.groupBy("corpus", "trigram", "half")
-            .agg(F.max_by("occurrences", "batch_id").cast("bigint").alias("occurrences")))
+    return read_latest(spark, root, "totals", TOTAL_ROWS, TOTAL_KEYS).drop("batch_id")
 
 
 def publish_stream_knowledge_bases(spark: SparkSession, root: str, batch_id: int) -> None:

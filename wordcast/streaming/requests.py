@@ -32,10 +32,12 @@ from wordcast.operators import requests as Q
 from wordcast.plans import common
 from wordcast.session import new_run_root
 from wordcast.sources import stages
-from wordcast.streaming.batches import batch_done, read_batches, write_batch
+from wordcast.streaming.batches import batch_done, compact, read_batches, read_latest, write_batch
 from wordcast.streaming.sources import stream_table, with_trigger
 
 
+# Batches between compacted snapshots of the per-batch logs.
+COMPACT_EVERY = 20
 ANSWER_ROWS = T.StructType(schemas.ANSWERS.fields + [T.StructField("batch_id", T.LongType())])
 FIRSTS = schemas.CONTEXT_REQUESTS
 
@@ -49,7 +51,8 @@ def stream_predict_requests(spark: SparkSession, tables_dir: str, output_root: s
 
 
 def start_predict_stream(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None = None,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None,
+                         compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the stream answering requests into ``<root>/answers``.
 
     Each request's first arrival is kept in Spark's state store by a
@@ -80,6 +83,8 @@ def start_predict_stream(spark: SparkSession, tables_dir: str, root: str, trigge
                     .select("request_id", "corpus", "predictions",
                             F.lit(batch_id).cast("bigint").alias("batch_id")))
         write_batch(answered, root, "answers", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, root, "answers", ANSWER_ROWS, ["request_id"], batch_id)
 
     writer = (firsts.writeStream.outputMode("update").foreachBatch(answer)
               .option("checkpointLocation", f"{root}/checkpoint"))
@@ -88,11 +93,7 @@ def start_predict_stream(spark: SparkSession, tables_dir: str, root: str, trigge
 
 def read_answers(spark: SparkSession, root: str) -> DataFrame:
     """One answer per request: the one written by its latest batch."""
-    rows = read_batches(spark, root, "answers", ANSWER_ROWS)
-    latest = rows.groupBy("request_id").agg(
-        F.max_by(F.struct("corpus", "predictions"), "batch_id").alias("_a"))
-    return latest.select("request_id", F.col("_a.corpus").alias("corpus"),
-                         F.col("_a.predictions").alias("predictions"))
+    return read_latest(spark, root, "answers", ANSWER_ROWS, ["request_id"]).drop("batch_id")
 
 
 COUNT_ROWS = T.StructType([
@@ -127,7 +128,8 @@ def stream_hourly_context_requests(spark: SparkSession, tables_dir: str, output_
 
 
 def start_hourly_stream(spark: SparkSession, tables_dir: str, root: str, trigger: dict | None = None,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the stream keeping hourly distinct counts under ``root``.
 
     Members are deduplicated in Spark's state store and counted per window
@@ -142,6 +144,8 @@ def start_hourly_stream(spark: SparkSession, tables_dir: str, root: str, trigger
 
     def add(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), root, "counts", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, root, "counts", COUNT_ROWS, ["corpus", "window_start"], batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(add)
               .option("checkpointLocation", f"{root}/checkpoint"))
@@ -150,11 +154,7 @@ def start_hourly_stream(spark: SparkSession, tables_dir: str, root: str, trigger
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current counts: every window's row from the latest batch that touched it."""
-    rows = read_batches(spark, root, "counts", COUNT_ROWS)
-    latest = rows.groupBy("corpus", "window_start").agg(
-        F.max_by(F.struct("requests", "contexts"), "batch_id").alias("_c"))
-    return latest.select("corpus", "window_start", F.col("_c.requests").alias("requests"),
-                         F.col("_c.contexts").alias("contexts"))
+    return read_latest(spark, root, "counts", COUNT_ROWS, ["corpus", "window_start"]).drop("batch_id")
 
 
 def stream_request_counts_with_watermark(spark: SparkSession, tables_dir: str,
