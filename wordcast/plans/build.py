@@ -167,7 +167,7 @@ def build_report(spark: SparkSession, tables_dir: str, corpus: str = common.DEFA
     records = lines.agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(is_valid_for_corpus(letters)).alias("parsed"))
-    counts = common.counts_of(lines, letters)
+    counts = common.materialize(common.counts_of(lines, letters))
     stats = E.held_out_stats(E.unpivot_halves(counts))
     per_counts = counts.agg(
         F.count(F.lit(1)).alias("counts"),

@@ -48,14 +48,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def scored(counts: DataFrame) -> DataFrame:
+def scored(counts: DataFrame, materialized: bool = False) -> DataFrame:
     """``corpus, trigram, p`` straight from counts.
 
-    Counts and statistics are materialized once, so the statistics and the
-    scoring read the one trigram shuffle's result instead of recomputing
-    it, and the rare large-count path is planned only when needed.
+    Counts (unless ``materialized`` already) and statistics are
+    materialized once, so the statistics and the scoring read the one
+    trigram shuffle's result instead of recomputing it, and the rare
+    large-count path is planned only when needed.
     """
-    counts = materialize(counts)
+    if not materialized:
+        counts = materialize(counts)
     stats = materialize(E.held_out_stats(E.unpivot_halves(counts)))
     return E.score_counts(counts, stats, large_counts=E.has_large_counts(stats))
 

@@ -200,8 +200,8 @@ def top_contexts_by_occurrences(spark: SparkSession, tables_dir: str, corpus: st
 
 def zero_probability_trigrams(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
     """Entries with p = 0, with their counts in both halves."""
-    counts = common.corpus_counts(spark, tables_dir, corpus)
-    scored = common.scored(counts).where(F.col("p") == 0)
+    counts = common.materialize(common.corpus_counts(spark, tables_dir, corpus))
+    scored = common.scored(counts, materialized=True).where(F.col("p") == 0)
     joined = scored.join(counts, ["corpus", "trigram"], "inner")
     t = F.col("trigram")
     return joined.select(F.substring_index(t, " ", 1).alias("w1"),
@@ -255,9 +255,9 @@ def check_estimation_invariants(spark: SparkSession, tables_dir: str, corpus: st
     mode a failed law fails the run."""
     lines, letters = _records(spark, tables_dir, corpus)
     parsed = C.parse_lines(lines, letters)
-    counts = C.count_trigrams(C.split_corpus(parsed))
+    counts = common.materialize(C.count_trigrams(C.split_corpus(parsed)))
     halves = E.unpivot_halves(counts)
-    stats = E.held_out_stats(halves)
+    stats = common.materialize(E.held_out_stats(halves))
     joined = E.attach_stats(halves, stats)
     probs = E.score_counts(counts, stats)
     zero = F.lit(0).cast("bigint")
