@@ -24,16 +24,13 @@ from pyspark.sql import functions as F
 
 from wordcast import schemas
 from wordcast.functions.lines import is_valid_for_corpus
+from wordcast.functions.text import entry_line
 from wordcast.operators import estimation as E
 from wordcast.operators import ranking as R
 from wordcast.plans import common
-from wordcast.functions.text import entry_line
 from wordcast.session import new_run_root
 from wordcast.sources import sinks, stages, tables
 
-STAGE_ORDER = ("counts", "stats", "joined", "probs", "kb")
-
-
 def _stage_plans(lines: DataFrame, letters: dict[str, str]):
     """Builders of every stage, each reading its inputs from earlier stages."""
     def counts(_read):
@@ -59,8 +56,9 @@ def run_build(spark: SparkSession, lines: DataFrame, letters: dict[str, str], ro
 
     Returns the knowledge base ``corpus, w1, w2, w3, p`` read from the
     ``probs`` stage.  Without ``resume`` every stage path must be new.
-    With ``resume``, complete stages are reused, a partial stage is
-    discarded and recomputed, and the final text is written once.
+    With ``resume``, complete stages are reused, a partial stage is left
+    unread and recomputed as a new attempt, and the final text is written
+    once.
     """
     def read(name):
         return stages.read_stage(spark, root, name, schemas.STAGES[name])
