@@ -293,6 +293,14 @@ SELECT corpus, trigram, half, CAST(sum(occurrences) AS BIGINT) AS occurrences FR
     "year_window_knowledge_base": chain(HEB).replace(
         "FROM valid GROUP BY corpus, trigram", "FROM valid WHERE year BETWEEN 1900 AND 1999 GROUP BY corpus, trigram")
         + "\nSELECT w1, w2, w3, p FROM kb",
+    "session_context_profile": REQUESTS + """
+SELECT corpus, session_id, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(DISTINCT CASE WHEN w1 IS NOT NULL AND w2 IS NOT NULL THEN (w1, w2) END) AS BIGINT) AS contexts,
+       CASE WHEN count(*) FILTER (WHERE w1 IS NOT NULL AND w2 IS NOT NULL) > 0 THEN
+         (count(*) FILTER (WHERE w1 IS NOT NULL AND w2 IS NOT NULL)
+          - count(DISTINCT CASE WHEN w1 IS NOT NULL AND w2 IS NOT NULL THEN (w1, w2) END))
+         / count(*) FILTER (WHERE w1 IS NOT NULL AND w2 IS NOT NULL) END AS repeat_share
+FROM firsts GROUP BY corpus, session_id""",
     "adjusted_count_table": chain(HEB) + """
 SELECT CAST(s.half AS INTEGER) AS half, s.r, s.n_r, s.t_r,
        CAST(s.t_r AS DOUBLE) / CAST(s.n_r AS DOUBLE) AS held_out,

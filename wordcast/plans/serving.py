@@ -121,3 +121,25 @@ def publish_prediction_table(spark: SparkSession, tables_dir: str, output_root:
     lists = R.prediction_lists(common.all_kbs(spark, tables_dir), 5)
     sinks.publish_table(lists, root, "predictions", version)
     return sinks.read_published(spark, root, "predictions", schemas.PREDICTION_LISTS)
+
+
+def session_context_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corpus and typing session: requests, distinct exact contexts
+    asked (both words present) and the share of requests that repeat a
+    context asked before in the session, to size client-side caches of
+    predictions.
+
+    Distinct contexts are counted by Spark's distinct aggregation, which
+    shuffles (session, context) pairs first, so a session holding a large
+    share of all requests is spread over many tasks.
+    """
+    requests = dedupe_requests(spark, tables_dir)
+    has_context = F.col("w1").isNotNull() & F.col("w2").isNotNull()
+    per = (requests.groupBy("corpus", "session_id")
+           .agg(F.count(F.lit(1)).cast("bigint").alias("requests"),
+                F.count_if(has_context).cast("bigint").alias("with_context"),
+                F.count_distinct(F.when(has_context, F.struct("w1", "w2"))).cast("bigint").alias("contexts")))
+    return per.select("corpus", "session_id", "requests", "contexts",
+                      F.when(F.col("with_context") > 0,
+                             (F.col("with_context") - F.col("contexts")) / F.col("with_context"))
+                      .alias("repeat_share"))
