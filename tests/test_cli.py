@@ -27,3 +27,9 @@ def test_runs_a_job_with_parameters(spark, sf0001, scratch, capsys):
 def test_rejects_unknown_parameters(sf0001):
     with pytest.raises(SystemExit):
         main(["top_next_words", "--tables-dir", sf0001, "--param", "depth=3"])
+
+
+def test_every_job_says_what_it_returns():
+    import inspect
+    for name, fn in jobs().items():
+        assert inspect.getdoc(fn), name
