@@ -44,3 +44,23 @@ def test_stats_broadcast_is_bounded(spark, sf001):
     halves = E.unpivot_halves(counts)
     text = plan(E.attach_stats(halves, E.held_out_stats(halves)))
     assert "(r#" in text and str(E.BROADCAST_MAX_R) in text
+
+
+def test_knowledge_base_jobs_read_materialized_counts(spark, sf001):
+    text = plan(steps.split_words(spark, sf001))
+    assert "Scan ExistingRDD" in text
+    assert "ngram_lines" not in text
+
+
+def test_flagship_probs_stage_moves_no_trigrams(spark, sf001, scratch):
+    from wordcast import schemas
+    from wordcast.plans import build
+    from wordcast.sources import stages
+    root = f"{scratch}/b"
+    build.build_knowledge_base(spark, sf001, output_root=root)
+    counts = stages.read_stage(spark, root, "counts", schemas.COUNTS)
+    stats = stages.read_stage(spark, root, "stats", schemas.STATS)
+    text = plan(E.score_counts(counts, stats, large_counts=False))
+    import re
+    assert not re.search(r"Exchange hashpartitioning\([^)]*trigram", text)
+    assert "SortMergeJoin" not in text
