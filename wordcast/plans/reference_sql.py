@@ -301,6 +301,12 @@ SELECT corpus, session_id, CAST(count(*) AS BIGINT) AS requests,
           - count(DISTINCT CASE WHEN w1 IS NOT NULL AND w2 IS NOT NULL THEN (w1, w2) END))
          / count(*) FILTER (WHERE w1 IS NOT NULL AND w2 IS NOT NULL) END AS repeat_share
 FROM firsts GROUP BY corpus, session_id""",
+    "context_entropy": chain(HEB) + """, q AS (
+  SELECT w1, w2, p / sum(p) OVER (PARTITION BY w1, w2) AS q, sum(p) OVER (PARTITION BY w1, w2) AS mass FROM kb
+)
+SELECT w1, w2, CAST(count(*) AS BIGINT) AS continuations,
+       sum(CASE WHEN q > 0 THEN -q * log2(q) ELSE 0.0 END) AS entropy_bits
+FROM q WHERE mass > 0 GROUP BY w1, w2""",
     "adjusted_count_table": chain(HEB) + """
 SELECT CAST(s.half AS INTEGER) AS half, s.r, s.n_r, s.t_r,
        CAST(s.t_r AS DOUBLE) / CAST(s.n_r AS DOUBLE) AS held_out,

@@ -292,3 +292,16 @@ def year_window_knowledge_base(spark: SparkSession, tables_dir: str, corpus: str
     rows = C.parse_lines(lines, letters, with_year=True)
     rows = rows.where(F.col("year").between(first_year, last_year)).drop("year")
     return common.one_corpus(R.split_words(common.scored(C.count_trigrams(C.split_corpus(rows)))))
+
+
+def context_entropy(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
+    """Per context with a positive probability mass: its continuations and
+    the entropy in bits of its normalized next-word distribution q, to see
+    how predictable each context is (0 when one continuation carries all
+    the mass).  Aggregated partially, so a hot context is one row per task."""
+    q = R.normalize_context_probabilities(common.corpus_kb(spark, tables_dir, corpus)).where(
+        F.col("q").isNotNull())
+    term = F.when(F.col("q") > 0, -F.col("q") * F.log2("q")).otherwise(F.lit(0.0))
+    return common.one_corpus(
+        q.groupBy("corpus", "w1", "w2").agg(F.count(F.lit(1)).cast("bigint").alias("continuations"),
+                                            F.sum(term).alias("entropy_bits")))
