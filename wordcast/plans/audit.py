@@ -107,3 +107,24 @@ def quarantine_rejected_lines(spark: SparkSession, tables_dir: str, output_root:
     rejected.write.mode("errorifexists").partitionBy("corpus").parquet(f"{root}/quarantine")
     back = spark.read.schema(schemas.QUARANTINE).parquet(f"{root}/quarantine")
     return back.select("record_id", "corpus", "source_file", "loaded_at", "line")
+
+
+def corpus_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per enabled corpus, trigram position (1 to 3) and valid word: its
+    occurrences and the number of distinct trigrams holding it there, to
+    audit alphabet settings and spot changes in how deliveries split words.
+
+    Built from the trigram counts (one row per trigram), exploded into its
+    three positions and aggregated partially, so a very frequent word is
+    one row per task before the shuffle.
+    """
+    letters = common.enabled_letters(spark, tables_dir)
+    counts = common.counts_of(tables.read_lines(spark, tables_dir), letters)
+    t = F.col("trigram")
+    words = F.array(F.substring_index(t, " ", 1), F.substring_index(F.substring_index(t, " ", 2), " ", -1),
+                    F.substring_index(t, " ", -1))
+    exploded = counts.select("corpus", (F.col("r0") + F.col("r1")).alias("n"),
+                             F.posexplode(words).alias("pos", "word"))
+    return (exploded.groupBy("corpus", (F.col("pos") + 1).cast("int").alias("position"), "word")
+            .agg(F.sum("n").cast("bigint").alias("occurrences"),
+                 F.count(F.lit(1)).cast("bigint").alias("trigrams")))

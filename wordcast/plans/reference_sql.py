@@ -307,6 +307,14 @@ FROM firsts GROUP BY corpus, session_id""",
 SELECT w1, w2, CAST(count(*) AS BIGINT) AS continuations,
        sum(CASE WHEN q > 0 THEN -q * log2(q) ELSE 0.0 END) AS entropy_bits
 FROM q WHERE mass > 0 GROUP BY w1, w2""",
+    "corpus_vocabulary": chain(ENABLED) + """, words AS (
+  SELECT corpus, 1 AS position, split_part(trigram, ' ', 1) AS word, r0 + r1 AS n FROM counts
+  UNION ALL SELECT corpus, 2, split_part(trigram, ' ', 2), r0 + r1 FROM counts
+  UNION ALL SELECT corpus, 3, split_part(trigram, ' ', 3), r0 + r1 FROM counts
+)
+SELECT corpus, CAST(position AS INTEGER) AS position, word, CAST(sum(n) AS BIGINT) AS occurrences,
+       CAST(count(*) AS BIGINT) AS trigrams
+FROM words GROUP BY ALL""",
     "adjusted_count_table": chain(HEB) + """
 SELECT CAST(s.half AS INTEGER) AS half, s.r, s.n_r, s.t_r,
        CAST(s.t_r AS DOUBLE) / CAST(s.n_r AS DOUBLE) AS held_out,
