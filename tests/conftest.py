@@ -57,9 +57,7 @@ def duck(tables_dir: str):
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.12g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
@@ -67,12 +65,33 @@ def _norm(v):
     return v
 
 
+def _coarse(v):
+    """Sort key: doubles rounded coarsely so rows that differ only by
+    summation order sort together."""
+    if isinstance(v, float):
+        return ("f", 0.0 if abs(v) < 1e-12 else float(f"{v:.6g}"))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return ("v", repr(v))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def same_rows(actual, expected) -> tuple[bool, str]:
-    """Compare two row multisets; doubles agree to 12 significant digits."""
-    a = Counter(tuple(_norm(x) for x in r) for r in actual)
-    e = Counter(tuple(_norm(x) for x in r) for r in expected)
-    if a == e:
-        return True, ""
-    missing = list((e - a).elements())[:3]
-    extra = list((a - e).elements())[:3]
-    return False, f"{sum(a.values())} vs {sum(e.values())} rows; missing {missing}; extra {extra}"
+    """Compare two row multisets; doubles agree within a relative 1e-9 (or an
+    absolute 1e-12), since sums of doubles depend on the order of addition."""
+    a = sorted((tuple(_norm(x) for x in r) for r in actual), key=_coarse)
+    e = sorted((tuple(_norm(x) for x in r) for r in expected), key=_coarse)
+    if len(a) != len(e):
+        missing = list((Counter(map(repr, e)) - Counter(map(repr, a))).elements())[:3]
+        return False, f"{len(a)} vs {len(e)} rows; e.g. missing {missing}"
+    for x, y in zip(a, e):
+        if not _close(x, y):
+            return False, f"first difference: {x} vs {y}"
+    return True, ""
