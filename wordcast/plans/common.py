@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wordcast.operators import corpus as C
 from wordcast.operators import estimation as E
 from wordcast.operators import ranking as R
+from wordcast.session import checkpoint_root
 from wordcast.sources import tables
 
 DEFAULT_CORPUS = "heb-books"
@@ -45,6 +46,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the session's checkpoint folder and read it
     from there: later uses neither recompute it nor depend on its lineage,
     and it keeps its partitioning."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -2,7 +2,7 @@
 
 Jobs that write stage tables, checkpoints or streaming state put them under
 the shared folder named by ``spark.checkpoint.dir`` unless the caller gives
-an explicit output root.  The library never invents a local folder.
+an explicit output root.
 """
 
 from __future__ import annotations
@@ -13,14 +13,21 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and stage tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names for checkpoints and stage tables.
+
+    Where none is named, it is a fresh folder under /tmp of the default file
+    system, which the session then keeps.  A cluster whose default file system
+    is a local disk has to name one.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no output root given and spark.checkpoint.dir is not set; "
-            "set it to a folder every executor can reach")
+        context = spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(f"/tmp/run-{uuid.uuid4().hex}")
+        system = path.getFileSystem(context._jsc.hadoopConfiguration())
+        if system.getUri().getScheme() == "file" and not context.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        root = system.makeQualified(path).toString()
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
