@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.llm import decontamination, line_dedup, mixing, near_duplicates, toxicity
+from wordcast.llm import (decontamination, line_dedup, mixing, near_duplicates, page_text, quality_rules,
+                          token_lengths, toxicity)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +55,22 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (found.select("doc_id", "found.n_words", n_hit.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
                          F.sha2(items.cast("binary"), 256).alias("items_sha256"))
             .withColumn("contaminated", F.col("n_hit") > 0))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page, its main text without what it shares with its neighbour."""
+    return page_text.extract_text(_table(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def context_limit_table(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Per encoded length, what the corpus holds when texts are cut there.
+    The vocabulary defaults to the multilingual one in ``TOKENIZER_DIR``."""
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return token_lengths.context_limits(token_lengths.length_histogram(_table(spark, tables_dir, "documents"), rank_file))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its quality measures and whether the rules keep it."""
+    return quality_rules.judge_quality(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
