@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.llm import (decontamination, line_dedup, mixing, near_duplicates, page_text, quality_rules,
-                          token_lengths, toxicity)
+from wordcast.llm import (decontamination, language_model, line_dedup, mixing, near_duplicates, page_text,
+                          personal_data, quality_rules, token_lengths, toxicity)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,29 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its quality measures and whether the rules keep it."""
     return quality_rules.judge_quality(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its log10 probability by a class-based model that learned
+    from six sevenths of the documents, chosen by a checksum of their ids."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return language_model.score_texts(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how often each kind of personal data occurs by the fixed
+    patterns, a digest of those spans, and all spans found."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+    fixed = F.filter("spans", lambda s: s["fixed"])
+
+    def count(kind):
+        return F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *map(count, personal_data.KINDS),
+        F.sha2(listed(fixed).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
