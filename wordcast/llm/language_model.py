@@ -171,7 +171,7 @@ def fit_classes(docs: DataFrame, counts: DataFrame, classes: int = 32, sweeps: i
     np.add.at(table.T, word_class, left)
     sizes = table.sum(axis=0)
     # Rare words share their class with one unknown word, each counted once more.
-    sizes[RARE] += types - len(words.hashes) + 1
+    sizes[RARE] += max(types - len(words.hashes), 0) + 1
     prior = sizes / sizes.sum()
     return ClassModel(words, word_class, (table + prior) / (table.sum(axis=1, keepdims=True) + 1), sizes,
                       int(tokens), int(types), weight)

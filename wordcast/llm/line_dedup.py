@@ -31,7 +31,7 @@ SPACES = " \t\n\x0b\x0c\r"
 class LineRuns:
     """Levelled sorted runs of line hashes with the documents that hold them."""
 
-    def __init__(self, spark: SparkSession, min_docs: int, runs_per_level: int = 3):
+    def __init__(self, spark: SparkSession, min_docs: int, runs_per_level: int = 2):
         self.spark, self.min_docs, self.runs_per_level = spark, min_docs, runs_per_level
         self.root = new_run_root(spark, "line-runs")
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -44,10 +44,12 @@ class LineRuns:
         return self.spark.table(name)
 
     def _merged(self, runs: list[DataFrame]) -> DataFrame:
+        """Merge joins of the sorted runs, adding up documents."""
         rows = runs[0]
         for run in runs[1:]:
-            rows = rows.unionByName(run)
-        return rows.groupBy("line").agg(F.sum("docs").alias("docs"))
+            docs = F.coalesce("docs", F.lit(0)) + F.coalesce("more", F.lit(0))
+            rows = rows.join(run.withColumnRenamed("docs", "more"), "line", "full").select("line", docs.alias("docs"))
+        return rows
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch: one row ``line`` for each document and different line."""
