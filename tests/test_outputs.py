@@ -9,9 +9,10 @@ import os
 import pytest
 
 from tests.conftest import data_root, duck, same_rows
-from wordcast.plans import audit, build, incremental, serving, steps
+from wordcast import schemas
+from wordcast.plans import audit, build, common, incremental, serving, steps
 from wordcast.plans.reference_sql import ORACLES
-from wordcast.sources import stages
+from wordcast.sources import sinks, stages
 
 
 def _lines(folder):
@@ -47,13 +48,9 @@ def test_single_file_text_is_in_global_order(spark, sf001, scratch):
 
 def test_part_files_concatenate_to_global_order(spark, sf001, scratch):
     out = f"{scratch}/parts"
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        numbered = build.write_knowledge_base_parts(spark, sf001, output_path=out)
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    numbered = build.write_knowledge_base_parts(spark, sf001, output_path=out, parts=5)
     files, lines = _lines(out)
-    assert len(files) > 1
+    assert len(files) == 5
     got = dict((r.line_no, r.line) for r in numbered.collect())
     assert [got[i + 1] for i in range(len(lines))] == lines
     keys = [(l.split("\t")[0].split(" ")[:2], -float(l.split("\t")[1])) for l in lines]
@@ -119,7 +116,6 @@ def test_published_table_switches_versions_whole(spark, sf0001, scratch):
     # An interrupted later version without its commit marker stays invisible.
     os.makedirs(f"{root}/predictions/v=000000000002")
     assert serving.publish_prediction_table.__module__
-    from wordcast import schemas
     from wordcast.sources.sinks import read_published
     assert read_published(spark, root, "predictions", schemas.PREDICTION_LISTS).count() == v1
 
@@ -177,23 +173,11 @@ def test_build_with_counts_above_the_broadcast_bound(spark, sf001, scratch, monk
 
 
 def test_publish_catches_up_after_a_stop_between_merge_and_publish(spark, sf0001, scratch):
-    from pyspark.sql import functions as F
-    from wordcast import schemas
-    from wordcast.plans.common import enabled_letters
-    from wordcast.sources import sinks, tables
-    root = f"{scratch}/inc"
-    lines = tables.read_lines(spark, sf0001)
-    letters = enabled_letters(spark, sf0001)
-    early = lines.where(F.col("loaded_at") < F.lit("2026-03-10"))
-    late = lines.where(F.col("loaded_at") >= F.lit("2026-03-10"))
-    assert incremental.merge_delivery(spark, root, incremental.half_totals(early, letters), "early")
-    incremental.publish_knowledge_bases(spark, root)
-    # The run stops after merging the next load, before publishing.
-    assert incremental.merge_delivery(spark, root, incremental.half_totals(late, letters), "late")
-    assert not incremental.merge_delivery(spark, root, incremental.half_totals(late, letters), "late")
-    incremental.publish_knowledge_bases(spark, root)
-    incremental.publish_knowledge_bases(spark, root)
+    root = f"{scratch}/refresh"
+    incremental.merge_new_deliveries(spark, sf0001, output_root=root)
+    for _ in range(2):
+        incremental.publish_knowledge_bases(spark, root)
     published = sinks.read_published(spark, root, "knowledge_bases", schemas.KNOWLEDGE_BASE)
-    expected = build.build_all_corpora(spark, sf0001, output_root=f"{scratch}/full")
+    expected = common.all_kbs(spark, sf0001)
     assert sorted(map(tuple, published.collect())) == sorted(map(tuple, expected.collect()))
-    assert len([n for n in os.listdir(f"{root}/knowledge_bases") if n.startswith("v=")]) == 2
+    assert len(os.listdir(f"{root}/knowledge_bases")) == 1

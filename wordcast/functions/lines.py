@@ -9,8 +9,9 @@ characters except line terminators.  Nothing is trimmed or case-folded.
 The count is the leading digit run of the third field, so ``007`` is 7,
 ``12.5`` is 12 and ``7abc`` is 7.  A count above 2^63-1 fails the job.
 
-The patterns run inside the JVM (``rlike`` / ``regexp_extract`` with a
-literal pattern, compiled once per task), so they stay in whole-stage codegen.
+Each line is matched against the pattern of its alphabet once (``rlike`` with a
+literal pattern, compiled once per task); the fields of valid lines are then
+cut at the tabs.
 """
 
 from __future__ import annotations
@@ -53,14 +54,14 @@ def check_letter_regex(letter: str) -> str:
 
 
 def line_pattern(letter: str) -> str:
-    """Java regex matching a whole valid line, with groups trigram, year, count.
+    """Java regex matching a whole valid line.
 
     ``.`` in Java excludes exactly the line terminators \\n, \\r, U+0085,
     U+2028 and U+2029, and ``\\z`` is the true end of input (``$`` would
     admit a trailing newline).
     """
     word = f"(?:{check_letter_regex(letter)})+"
-    return rf"\A({word} {word} {word})\t([0-9]{{4}})\t([0-9]+).*\z"
+    return rf"\A{word} {word} {word}\t[0-9]{{4}}\t[0-9]+.*\z"
 
 
 def is_valid_line(letter: str, line: Column | str = "line") -> Column:
@@ -75,20 +76,25 @@ def _count(digits: Column) -> Column:
         F.raise_error(F.concat(F.lit("trigram count out of 64-bit range: "), digits)))
 
 
-def trigram_of(letter: str, line: Column | str = "line") -> Column:
+def _field(line: Column | str, i: int) -> Column:
+    """Field ``i`` (from 1) of a tab-separated line."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract(line, line_pattern(letter), 1)
+    return F.substring_index(F.substring_index(line, "\t", i), "\t", -1)
 
 
-def year_of(letter: str, line: Column | str = "line") -> Column:
-    line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract(line, line_pattern(letter), 2).cast("int")
+def trigram_of(line: Column | str = "line") -> Column:
+    """The trigram of a valid line."""
+    return _field(line, 1)
+
+
+def year_of(line: Column | str = "line") -> Column:
+    """The year of a valid line."""
+    return _field(line, 2).cast("int")
 
 
-def count_of(letter: str, line: Column | str = "line") -> Column:
+def count_of(line: Column | str = "line") -> Column:
     """The count of a valid line as a 64-bit integer; overflow fails the job."""
-    line = F.col(line) if isinstance(line, str) else line
-    return _count(F.regexp_extract(line, line_pattern(letter), 3))
+    return _count(F.regexp_extract(_field(line, 3), "^[0-9]+", 0))
 
 
 def _per_corpus(letters: Mapping[str, str], make, default: Column,
@@ -115,18 +121,6 @@ def is_valid_for_corpus(letters: Mapping[str, str], line: Column | str = "line",
     return _per_corpus(letters, lambda l: is_valid_line(l, line), F.lit(False), corpus)
 
 
-def trigram_for_corpus(letters: Mapping[str, str], line="line", corpus="corpus") -> Column:
-    return _per_corpus(letters, lambda l: trigram_of(l, line), F.lit(None).cast("string"), corpus)
-
-
-def year_for_corpus(letters: Mapping[str, str], line="line", corpus="corpus") -> Column:
-    return _per_corpus(letters, lambda l: year_of(l, line), F.lit(None).cast("int"), corpus)
-
-
-def count_for_corpus(letters: Mapping[str, str], line="line", corpus="corpus") -> Column:
-    return _per_corpus(letters, lambda l: count_of(l, line), F.lit(None).cast("bigint"), corpus)
-
-
 def half_of(record_id: Column | str = "record_id") -> Column:
     """Half 0 for keys whose truncated remainder mod 2 is 1 (odd non-negative
     keys), half 1 otherwise, so negative odd keys land in half 1."""

@@ -25,8 +25,9 @@ from wordcast.functions import lines as L
 
 
 def filter_trigrams(records: DataFrame, letter: str) -> DataFrame:
-    """Records whose line is valid for the alphabet ``letter``; rows unchanged."""
-    return records.where(L.is_valid_line(letter))
+    """Records whose line is valid for the alphabet ``letter``; rows unchanged.
+    A valid line whose count exceeds 64 bits fails the job."""
+    return records.where(L.is_valid_line(letter)).where(L.count_of() >= 0)
 
 
 def parse_records(records: DataFrame, letter: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -34,10 +35,8 @@ def parse_records(records: DataFrame, letter: str, keep: tuple[str, ...] = ()) -
 
     Year, pages and books are dropped; zero counts are kept.
     """
-    return (filter_trigrams(records, letter)
-            .select("record_id", *keep,
-                    L.trigram_of(letter).alias("trigram"),
-                    L.count_of(letter).alias("occurrences")))
+    return (records.where(L.is_valid_line(letter))
+            .select("record_id", *keep, L.trigram_of().alias("trigram"), L.count_of().alias("occurrences")))
 
 
 def parse_lines(lines: DataFrame, letters: Mapping[str, str],
@@ -50,10 +49,10 @@ def parse_lines(lines: DataFrame, letters: Mapping[str, str],
     names = sorted(letters)
     rows = lines.where(F.col("corpus").isin(names)) if names else lines.where(F.lit(False))
     rows = rows.where(L.is_valid_for_corpus(letters))
-    cols = ["record_id", *keep, L.trigram_for_corpus(letters).alias("trigram")]
+    cols = ["record_id", *keep, L.trigram_of().alias("trigram")]
     if with_year:
-        cols.append(L.year_for_corpus(letters).alias("year"))
-    cols.append(L.count_for_corpus(letters).alias("occurrences"))
+        cols.append(L.year_of().alias("year"))
+    cols.append(L.count_of().alias("occurrences"))
     return rows.select(*cols)
 
 

@@ -18,7 +18,7 @@ shuffle join on a handful of rows, with no hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_R = 1 << 16
@@ -38,9 +38,10 @@ def unpivot_halves(counts: DataFrame) -> DataFrame:
                     F.col("r_other").cast("bigint").alias("r_other")))
 
 
-def held_out_stats(halves: DataFrame) -> DataFrame:
-    """``t_r`` and ``n_r`` per (corpus, half, r); there is no r = 0 row."""
-    return (halves.groupBy(*_KEYS)
+def held_out_stats(halves: DataFrame, *by: Column) -> DataFrame:
+    """``t_r`` and ``n_r`` per (corpus, half, r), and per ``by`` where given;
+    there is no r = 0 row."""
+    return (halves.groupBy(*_KEYS, *by)
             .agg(F.sum("r_other").cast("bigint").alias("t_r"),
                  F.count(F.lit(1)).cast("bigint").alias("n_r")))
 
@@ -137,27 +138,20 @@ def stats_by_count(stats: DataFrame) -> DataFrame:
                  F.sum(F.when(h1, F.col("t_r"))).alias("t1"), F.sum(F.when(h1, F.col("n_r"))).alias("n1")))
 
 
-def score_counts(counts: DataFrame, stats: DataFrame, total: DataFrame | None = None,
-                 large_counts: bool = True) -> DataFrame:
-    """``p`` for every trigram with r0 + r1 > 0, straight from its counts.
+def pooled_counts(counts: DataFrame, stats: DataFrame, large_counts: bool = True) -> DataFrame:
+    """``corpus, trigram, r0, r1, t_sum, n_sum`` for every trigram with
+    r0 + r1 > 0, straight from its counts.
 
-    Gives the result of attach, pool and estimate without regrouping the
-    trigrams.  Statistics are pivoted to one row per (corpus, r), so one
+    Gives the sums of attach and pool without regrouping the trigrams.  Statistics are pivoted to one row per (corpus, r), so one
     bounded broadcast (r <= ``BROADCAST_MAX_R``) answers both lookups of a
     count row, at r0 for half 0 and at r1 for half 1.  The rare rows with
     a larger count also look up a shuffle-joined table of the large-r
     statistics; ``large_counts=False`` (known from stored statistics)
-    leaves that path out.  N defaults to sum(r * n_r) over the same two
-    tables.
+    leaves that path out.
     """
     pivot = stats_by_count(stats)
     small = pivot.where(F.col("r") <= BROADCAST_MAX_R)
     large = pivot.where(F.col("r") > BROADCAST_MAX_R)
-    if total is None:
-        both_sizes = small.unionByName(large) if large_counts else small
-        total = (both_sizes.groupBy("corpus")
-                 .agg(F.sum(F.col("r") * (F.coalesce("n0", F.lit(0)) + F.coalesce("n1", F.lit(0))))
-                      .cast("bigint").alias("n")))
     seen = counts.where(F.col("r0") + F.col("r1") > 0)
 
     def lookup(df: DataFrame, table: DataFrame, h: int, tag: str, hint: bool) -> DataFrame:
@@ -167,16 +161,22 @@ def score_counts(counts: DataFrame, stats: DataFrame, total: DataFrame | None =
 
     low = seen.where((F.col("r0") <= BROADCAST_MAX_R) & (F.col("r1") <= BROADCAST_MAX_R))
     low = lookup(lookup(low, small, 0, "", True), small, 1, "", True)
-    both = low.select("corpus", "trigram", "t0", "n0", "t1", "n1")
+    both = low.select("corpus", "trigram", "r0", "r1", "t0", "n0", "t1", "n1")
     high = seen.where((F.col("r0") > BROADCAST_MAX_R) | (F.col("r1") > BROADCAST_MAX_R))
     high = lookup(lookup(high, small, 0, "s", True), large, 0, "b", False)
     high = lookup(lookup(high, small, 1, "s", True), large, 1, "b", False)
     high = high.select("corpus", "trigram", "r0", "r1",
                        *[F.coalesce(f"{c}{h}s", f"{c}{h}b").alias(f"{c}{h}") for h in (0, 1) for c in "tn"])
     if large_counts:
-        both = both.unionByName(high.select("corpus", "trigram", "t0", "n0", "t1", "n1"))
-    pooled = both.select(
-        "corpus", "trigram",
+        both = both.unionByName(high.select("corpus", "trigram", "r0", "r1", "t0", "n0", "t1", "n1"))
+    return both.select(
+        "corpus", "trigram", "r0", "r1",
         (F.coalesce("t0", F.lit(0)) + F.coalesce("t1", F.lit(0))).cast("bigint").alias("t_sum"),
         (F.coalesce("n0", F.lit(0)) + F.coalesce("n1", F.lit(0))).cast("bigint").alias("n_sum"))
-    return deleted_estimate(pooled, total)
+
+
+def score_counts(counts: DataFrame, stats: DataFrame, total: DataFrame | None = None,
+                 large_counts: bool = True) -> DataFrame:
+    """``p`` for every trigram with r0 + r1 > 0; N defaults to the sum of
+    r * n_r over the statistics."""
+    return deleted_estimate(pooled_counts(counts, stats, large_counts), total_from_stats(stats) if total is None else total)

@@ -40,7 +40,8 @@ def approx_heavy_contexts(spark: SparkSession, tables_dir: str, corpus: str = co
     per = valid.groupBy(F.substring_index(t, " ", 1).alias("w1"),
                         F.substring_index(F.substring_index(t, " ", 2), " ", -1).alias("w2")) \
         .agg(F.sum("occurrences").cast("bigint").alias("occurrences"))
-    total = valid.agg(F.sum("occurrences").alias("_n"))
+    per = common.materialize(per)
+    total = per.agg(F.sum("occurrences").alias("_n"))
     return (per.crossJoin(F.broadcast(total))
             .where(F.col("occurrences") >= F.lit(share) * F.col("_n"))
             .select("w1", "w2", "occurrences"))

@@ -26,7 +26,10 @@ def find_repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys delivered more than once per corpus, with how alike the copies are."""
     lines = tables.read_lines(spark, tables_dir)
     cols = ["record_id", "line", "corpus", "source_file", "loaded_at"]
-    return (lines.groupBy("corpus", "record_id")
+    # Repeated keys are found from the keys alone; only their rows carry text.
+    repeated = (lines.groupBy("corpus", "record_id").agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
+                .select("corpus", "record_id"))
+    return (lines.join(repeated, ["corpus", "record_id"], "left_semi").groupBy("corpus", "record_id")
             .agg(F.count(F.lit(1)).cast("bigint").alias("copies"),
                  (F.count_distinct(F.col("line")) + F.max(F.col("line").isNull().cast("int")))
                  .cast("bigint").alias("distinct_lines"),
@@ -59,7 +62,7 @@ def source_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered chunk: rows, valid rows, occurrences, first and last load."""
     letters = common.all_letters(spark, tables_dir)
     rows = _flagged(spark, tables_dir).withColumn(
-        "_occ", F.when(F.col("valid"), L.count_for_corpus(letters)))
+        "_occ", F.when(F.col("valid"), L.count_of()))
     return (rows.groupBy("corpus", "source_file")
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
                  F.count_if("valid").cast("bigint").alias("valid_rows"),
@@ -74,9 +77,9 @@ def split_delivery(lines: DataFrame, letters: dict[str, str]) -> tuple[DataFrame
     flagged = lines.withColumn("_valid", L.is_valid_for_corpus(letters))
     accepted = flagged.where(F.col("_valid")).select(
         "record_id", "corpus", "source_file", "loaded_at",
-        L.trigram_for_corpus(letters).alias("trigram"),
-        L.year_for_corpus(letters).alias("year"),
-        L.count_for_corpus(letters).alias("occurrences"))
+        L.trigram_of().alias("trigram"),
+        L.year_of().alias("year"),
+        L.count_of().alias("occurrences"))
     rejected = flagged.where(~F.col("_valid")).select(
         "record_id", "corpus", "source_file", "loaded_at", "line")
     return accepted, rejected
@@ -93,7 +96,7 @@ def ingest_ngram_lines(spark: SparkSession, tables_dir: str, output_root: str |
     accepted, rejected = split_delivery(tables.read_lines(spark, tables_dir),
                                         common.all_letters(spark, tables_dir))
     accepted.write.mode("errorifexists").partitionBy("corpus").parquet(f"{root}/trigram_counts")
-    rejected.write.mode("errorifexists").partitionBy("corpus").parquet(f"{root}/quarantine")
+    rejected.write.mode("errorifexists").parquet(f"{root}/quarantine")
     typed = spark.read.schema(schemas.TRIGRAM_COUNTS).parquet(f"{root}/trigram_counts")
     return typed.select("record_id", "corpus", "source_file", "loaded_at", "trigram", "year", "occurrences")
 
@@ -104,7 +107,8 @@ def quarantine_rejected_lines(spark: SparkSession, tables_dir: str, output_root:
     root = (output_root or new_run_root(spark, "quarantine")).rstrip("/")
     _, rejected = split_delivery(tables.read_lines(spark, tables_dir),
                                  common.all_letters(spark, tables_dir))
-    rejected.write.mode("errorifexists").partitionBy("corpus").parquet(f"{root}/quarantine")
+    # Not partitioned by corpus: a folder name would turn an empty one into null.
+    rejected.write.mode("errorifexists").parquet(f"{root}/quarantine")
     back = spark.read.schema(schemas.QUARANTINE).parquet(f"{root}/quarantine")
     return back.select("record_id", "corpus", "source_file", "loaded_at", "line")
 

@@ -23,14 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast import schemas
-from wordcast.functions.lines import is_valid_for_corpus
-from wordcast.functions.text import entry_line
+from wordcast.functions.lines import check_letter_regex, half_of, is_valid_for_corpus
+from wordcast.functions.text import entry_line, tokens
+from wordcast.operators import corpus as C
 from wordcast.operators import estimation as E
 from wordcast.operators import ranking as R
 from wordcast.plans import common
 from wordcast.session import new_run_root
 from wordcast.sources import sinks, stages, tables
 
+
 def _stage_plans(lines: DataFrame, letters: dict[str, str]):
     """Builders of every stage, each reading its inputs from earlier stages."""
     def counts(_read):
@@ -51,48 +53,66 @@ def _stage_plans(lines: DataFrame, letters: dict[str, str]):
 
 
 def run_build(spark: SparkSession, lines: DataFrame, letters: dict[str, str], root: str,
-              single_file: bool = False, resume: bool = False) -> DataFrame:
+              single_file: bool = False, resume: bool = False, with_corpus: bool = False) -> DataFrame:
     """Run (or, with ``resume``, finish) a build under ``root``.
 
     Returns the knowledge base ``corpus, w1, w2, w3, p`` read from the
     ``probs`` stage.  Without ``resume`` every stage path must be new.
     With ``resume``, complete stages are reused, a partial stage is left
     unread and recomputed as a new attempt, and the final text is written
-    once.
+    once.  A stage is reused only if it was completed after the one before it
+    and after the manifest of the present input, so whatever follows a
+    recomputed stage is recomputed too.  ``with_corpus`` writes the text as one
+    folder per corpus.
     """
+    done = stages.marker_time(spark, stages.attempts(spark, root, "_manifest")[-1][1])
+
+    def reusable(name):
+        found = stages.stage_location(spark, root, name) if resume else None
+        return found is not None and stages.marker_time(spark, f"{found}/_SUCCESS") >= done
+
     def read(name):
         return stages.read_stage(spark, root, name, schemas.STAGES[name])
 
     plans = _stage_plans(lines, letters)
     for name in ("counts", "stats", "joined", "probs"):
-        if not (resume and stages.stage_complete(spark, root, name)):
+        if not reusable(name):
             stages.write_stage(plans[name](read), root, name, partition_by=("corpus",), retry=resume)
+        done = stages.marker_time(spark, f"{stages.stage_location(spark, root, name)}/_SUCCESS")
         if name == "stats" and resume:
             # Statistics that may come from an earlier run are checked
             # against the counts before anything is joined to them.
             E.require_sound_stats(E.check_stats(E.unpivot_halves(read("counts")), read("stats")))
     kb = R.split_words(read("probs"))
-    if not (resume and stages.stage_complete(spark, root, "kb")):
+    if not reusable("kb"):
         path = stages.next_attempt(spark, root, "kb") if resume else stages.stage_path(root, "kb")
-        sinks.write_ordered_text(kb, path, single_file=single_file, with_corpus=len(letters) > 1)
+        sinks.write_ordered_text(kb, path, single_file=single_file, with_corpus=with_corpus)
     return kb
 
 
-def _manifest(tables_dir: str, letters: dict[str, str]) -> dict:
-    return {"tables_dir": tables_dir, "letters": json.dumps(letters, sort_keys=True)}
+def _manifest(spark: SparkSession, tables_dir: str, letters: dict[str, str]) -> dict:
+    """The input of a build: its settings, and its files with size and time."""
+    return {"tables_dir": tables_dir, "letters": json.dumps(letters, sort_keys=True),
+            "files": stages.file_states(spark, tables.table_path(tables_dir, "ngram_lines"))}
 
 
 def _check_manifest(spark: SparkSession, root: str, manifest: dict, resume: bool) -> None:
-    """Tie a stage root to its input so stages of two inputs never mix."""
-    path = stages.stage_path(root, "_manifest")
-    found = stages.read_json_marker(spark, path) if resume else None
+    """Tie a stage root to its input so stages of two inputs never mix.
+
+    A resumed build whose files have changed gets a new manifest, which makes
+    all stages written before it stale.
+    """
+    present = stages.attempts(spark, root, "_manifest")
+    if not resume or not present:
+        stages.write_json_marker(spark, stages.stage_path(root, "_manifest"), manifest)
+        return
+    found = stages.read_json_marker(spark, present[-1][1])
     if found is None:
-        if stages.path_exists(spark, path):
-            if resume:
-                raise RuntimeError(f"{root} holds an unreadable manifest")
-        stages.write_json_marker(spark, path, manifest)
-    elif found != manifest:
-        raise RuntimeError(f"{root} holds stages of another input: {found}")
+        raise RuntimeError(f"{root} holds an unreadable manifest")
+    if any(found[key] != manifest[key] for key in ("tables_dir", "letters")):
+        raise RuntimeError(f"{root} holds stages of another input: {found['tables_dir']}, {found['letters']}")
+    if found != manifest:
+        stages.write_json_marker(spark, stages.next_attempt(spark, root, "_manifest"), manifest)
 
 
 def build_knowledge_base(spark: SparkSession, tables_dir: str, corpus: str = common.DEFAULT_CORPUS,
@@ -107,7 +127,7 @@ def build_knowledge_base(spark: SparkSession, tables_dir: str, corpus: str = com
     root = output_root or new_run_root(spark, "build")
     letters = {corpus: tables.letter_for(tables.load_settings(spark, tables_dir), corpus)}
     lines = tables.read_lines(spark, tables_dir)
-    _check_manifest(spark, root, _manifest(tables_dir, letters), resume=False)
+    _check_manifest(spark, root, _manifest(spark, tables_dir, letters), resume=False)
     return common.one_corpus(run_build(spark, lines, letters, root, single_file=single_file))
 
 
@@ -118,7 +138,7 @@ def resume_knowledge_base(spark: SparkSession, tables_dir: str, corpus: str = co
     root = output_root or new_run_root(spark, "build")
     letters = {corpus: tables.letter_for(tables.load_settings(spark, tables_dir), corpus)}
     lines = tables.read_lines(spark, tables_dir)
-    _check_manifest(spark, root, _manifest(tables_dir, letters), resume=True)
+    _check_manifest(spark, root, _manifest(spark, tables_dir, letters), resume=True)
     return common.one_corpus(run_build(spark, lines, letters, root, single_file=single_file, resume=True))
 
 
@@ -129,8 +149,8 @@ def build_all_corpora(spark: SparkSession, tables_dir: str, output_root: str | N
     root = output_root or new_run_root(spark, "build-all")
     letters = common.enabled_letters(spark, tables_dir)
     lines = tables.read_lines(spark, tables_dir)
-    _check_manifest(spark, root, _manifest(tables_dir, letters), resume=False)
-    return run_build(spark, lines, letters, root, single_file=False)
+    _check_manifest(spark, root, _manifest(spark, tables_dir, letters), resume=False)
+    return run_build(spark, lines, letters, root, single_file=False, with_corpus=True)
 
 
 def merged_corpus_name(corpora: tuple[str, ...]) -> str:
@@ -151,7 +171,7 @@ def build_merged_corpus_knowledge_base(spark: SparkSession, tables_dir: str,
              .withColumn("corpus", F.lit(name)))
     letters = {name: alphabets.pop()}
     root = output_root or new_run_root(spark, "build-merged")
-    _check_manifest(spark, root, _manifest(tables_dir, letters), resume=False)
+    _check_manifest(spark, root, _manifest(spark, tables_dir, letters), resume=False)
     return common.one_corpus(run_build(spark, lines, letters, root))
 
 
@@ -189,29 +209,52 @@ def persist_counts_stage(spark: SparkSession, tables_dir: str, corpus: str = com
 
 
 def write_knowledge_base(spark: SparkSession, tables_dir: str, corpus: str = common.DEFAULT_CORPUS,
-                         output_path: str | None = None, single_file: bool = True) -> DataFrame:
-    """Write one corpus's knowledge base as ordered text; returns ``line_no, line``.
+                         output_path: str | None = None, parts: int = 1) -> DataFrame:
+    """Write one corpus's knowledge base as ordered text in ``parts`` files;
+    returns ``line_no, line``.
 
     The knowledge base is sorted once by its string keys into a Parquet
     copy, numbered from the copy's file and row order, and the text is
-    written from that numbering (a cheap sort on one long).  Refuses an
-    existing output path.
+    written from that numbering (a cheap sort on one long).  Every file is
+    sorted by the task that writes it, whatever order its rows arrive in.
+    Refuses an existing output path.
     """
     path = (output_path or new_run_root(spark, "kb-text")).rstrip("/")
     if stages.path_exists(spark, path):
         raise FileExistsError(f"output path {path} already exists")
-    sorted_path = path + ".sorted"
+    sorted_path = new_run_root(spark, "kb-sorted")
     sinks.write_sorted_stage(common.corpus_kb(spark, tables_dir, corpus), sorted_path)
     numbered = (sinks.read_with_positions(spark, sorted_path, schemas.KNOWLEDGE_BASE)
                 .select(F.col("position").alias("line_no"), entry_line().alias("line")))
-    ordered = numbered.orderBy("line_no")
-    if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.select(F.col("line").alias("value")).write.mode("errorifexists").text(path)
+    dealt = numbered.repartition(1) if parts == 1 else numbered.repartitionByRange(parts, "line_no")
+    dealt.sortWithinPartitions("line_no").select(F.col("line").alias("value")).write.mode("errorifexists").text(path)
     return numbered
 
 
 def write_knowledge_base_parts(spark: SparkSession, tables_dir: str, corpus: str = common.DEFAULT_CORPUS,
-                               output_path: str | None = None) -> DataFrame:
+                               output_path: str | None = None, parts: int = 8) -> DataFrame:
     """Ordered text in many part files whose name order is the global order."""
-    return write_knowledge_base(spark, tables_dir, corpus, output_path, single_file=False)
+    return write_knowledge_base(spark, tables_dir, corpus, output_path, parts)
+
+
+def build_knowledge_base_from_text(spark: SparkSession, tables_dir: str, language: str = "en",
+                                   letter: str = "[a-zA-Z]", output_root: str | None = None) -> DataFrame:
+    """The knowledge base ``w1, w2, w3, p`` of a user's own ``documents``.
+
+    Every three consecutive words of a document, all made of ``letter`` only,
+    are one occurrence; the parity of ``doc_id`` puts a document whole into one
+    half.  Writes ordered text under ``output_root``, which must not exist.
+    """
+    root = output_root or new_run_root(spark, "kb-from-text")
+    if stages.path_exists(spark, root):
+        raise FileExistsError(f"output root {root} already exists")
+    docs = spark.read.parquet(tables.table_path(tables_dir, "documents")).where(F.col("lang") == language)
+    words = docs.select("doc_id", tokens("text").alias("words")).where(F.size("words") >= 3)
+    grams = F.transform(F.sequence(F.lit(1), F.size("words") - 2), lambda i: F.array_join(F.slice("words", i, 3), " "))
+    word = f"(?:{check_letter_regex(letter)})+"
+    rows = (words.select(half_of("doc_id").alias("half"), F.explode(grams).alias("trigram"))
+            .where(F.col("trigram").rlike(rf"\A{word} {word} {word}\z"))
+            .select(F.lit(language).alias("corpus"), "trigram", "half", F.lit(1).cast("bigint").alias("occurrences")))
+    kb = common.materialize(R.split_words(common.scored(C.count_trigrams(rows))))
+    sinks.write_ordered_text(kb, stages.stage_path(root, "kb"), single_file=False)
+    return common.one_corpus(kb)

@@ -1,30 +1,36 @@
 """Incremental maintenance: merge new deliveries into stored half totals
 and refresh the knowledge bases from them.
 
-The totals table is versioned: every merge writes a complete new version
-folder holding the totals and the list of loads merged so far, and becomes
-visible only when Spark's commit marker lands.  A retried merge finds its
-load in the newest version's list and does nothing, so every input row is
-merged exactly once.  Knowledge bases are recomputed from the totals, never
-from all history.
+The stored totals are kept in parts, one for each UTC day of loads, and the
+table is their sum.  A ledger remembers which rows every part was counted from,
+by their number and a checksum of their keys.  A run recounts the parts whose
+rows have changed and leaves all others alone, so each row counts exactly once,
+however often a run is retried and whenever its row arrived.  Withdrawn files
+are parts of their own with negative totals.
+
+A new part becomes visible with the ledger version that names it, written last.
+Knowledge bases are recomputed from the totals, never from all history.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+import json
+import uuid
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast import schemas
-from wordcast.functions.text import utc_day
+from wordcast.functions.text import utc_day, utf16_key
 from wordcast.operators import corpus as C
 from wordcast.operators import ranking as R
 from wordcast.plans import common
 from wordcast.session import new_run_root
-from wordcast.sources import sinks, tables
+from wordcast.sources import sinks, stages, tables
 
-LOADS = "merged_loads"
+PART = "corpus string, trigram string, half int, occurrences bigint, records bigint, part string, run string"
+DAY, WITHDRAWN = "day ", "withdrawn "
 
 
 def half_totals(lines: DataFrame, letters: dict[str, str]) -> DataFrame:
@@ -32,103 +38,156 @@ def half_totals(lines: DataFrame, letters: dict[str, str]) -> DataFrame:
     return C.sum_half_totals(common.assigned_rows(lines, letters))
 
 
-def _latest(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest complete totals version."""
-    return sinks.latest_version(spark, root, "totals", marker=f"{LOADS}/_SUCCESS")
+def kb_from_totals(totals: DataFrame) -> DataFrame:
+    """Knowledge bases of every corpus in a half totals table."""
+    return R.split_words(common.scored(C.count_trigrams(totals)))
 
 
-def _ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema("load string").parquet(f"{folder}/{LOADS}")
+def read_ledger(spark: SparkSession, root: str) -> tuple[int, dict[str, dict[str, str]]]:
+    """Newest version of the ledger, 0 when there is none, and its parts:
+    ``{part: {"rows": what it was counted from, "run": folder}}``."""
+    folder = stages.stage_path(root, "ledger")
+    for name in sorted(stages.child_names(spark, folder), reverse=True):
+        try:
+            found = stages.read_json_marker(spark, f"{folder}/{name}")
+        except json.JSONDecodeError:
+            found = None  # a run stopped while writing it
+        if found is not None:
+            return int(name), found
+    return 0, {}
 
 
-def merge_delivery(spark: SparkSession, root: str, batch: DataFrame, load: str) -> bool:
-    """Upsert the half totals ``batch`` of load ``load`` into the stored totals.
+def _write_ledger(spark: SparkSession, root: str, parts: dict[str, dict[str, str]]) -> None:
+    folder = stages.stage_path(root, "ledger")
+    newest = max(map(int, stages.child_names(spark, folder)), default=0)
+    stages.write_json_marker(spark, f"{folder}/{newest + 1:012d}", parts)
 
-    Existing keys add the new occurrences and new keys are inserted (a
-    union summed per key, which Spark aggregates partially).  The new
-    version holds the totals and the ledger of merged loads, the ledger
-    written last.  Returns False when the load was merged before.
-    """
-    folder = _latest(spark, root)
-    entry = spark.createDataFrame([(load,)], "load string")
-    if folder is None:
-        merged, ledger = batch, entry
-    else:
-        old_ledger = _ledger(spark, folder)
-        if old_ledger.where(F.col("load") == F.lit(load)).take(1):
-            return False
-        totals = spark.read.schema(schemas.HALF_TOTALS).parquet(f"{folder}/totals")
-        merged, ledger = C.sum_half_totals(totals, batch), old_ledger.unionByName(entry)
-    target = f"{root.rstrip('/')}/totals/v={sinks.next_version(spark, root, 'totals'):012d}"
-    merged.select("corpus", "trigram", "half", "occurrences").write.mode("errorifexists") \
-        .parquet(f"{target}/totals")
-    # Written last: its commit marker makes the whole version visible.
-    ledger.write.mode("errorifexists").parquet(f"{target}/{LOADS}")
-    return True
+
+def _day_part() -> Column:
+    return F.concat(F.lit(DAY), utc_day("loaded_at").cast("string"))
+
+
+def changed_parts(lines: DataFrame, part: Column, letters: dict[str, str], ledger: dict) -> dict[str, str]:
+    """Parts whose rows differ from those the ledger knows, with their new
+    state.  Reads only the key columns; one row per part comes back."""
+    keys = F.xxhash64("record_id", "corpus", "source_file").cast("decimal(38,0)")
+    found = lines.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("rows"), F.sum(keys).alias("keys")).collect()
+    alphabets = json.dumps(letters, sort_keys=True)
+    states = {r.part: f"{r.rows} {r['keys']} {alphabets}" for r in found}
+    return {p: s for p, s in sorted(states.items()) if ledger.get(p, {}).get("rows") != s}
+
+
+def store_parts(spark: SparkSession, root: str, lines: DataFrame, part: Column, letters: dict[str, str],
+                changed: dict[str, str], sign: int = 1) -> None:
+    """Count the ``changed`` parts of ``lines`` and enter them in the ledger."""
+    if not changed:
+        return
+    run = uuid.uuid4().hex
+    rows = lines.withColumn("part", part).where(F.col("part").isin(list(changed)))
+    parsed = C.split_corpus(C.parse_lines(rows, letters, keep=("corpus", "part")))
+    (parsed.groupBy("corpus", "trigram", "half", "part")
+     .agg((F.sum("occurrences") * sign).cast("bigint").alias("occurrences"),
+          (F.count(F.lit(1)) * sign).cast("bigint").alias("records"))
+     .withColumn("run", F.lit(run)).write.mode("errorifexists").parquet(f"{stages.stage_path(root, 'parts')}/{run}"))
+    _, ledger = read_ledger(spark, root)
+    _write_ledger(spark, root, ledger | {p: {"rows": s, "run": run} for p, s in changed.items()})
 
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete stored totals."""
-    folder = _latest(spark, root)
-    if folder is None:
-        raise FileNotFoundError(f"no totals under {root}")
-    return spark.read.schema(schemas.HALF_TOTALS).parquet(f"{folder}/totals")
+    """The stored totals: the sum of all parts in the ledger.  A trigram whose
+    records were all withdrawn is gone; one with a zero total stays."""
+    _, ledger = read_ledger(spark, root)
+    if not ledger:
+        return spark.createDataFrame([], schemas.HALF_TOTALS)
+    runs = sorted({entry["run"] for entry in ledger.values()})
+    # One row per day of loads or withdrawn file.
+    valid = spark.createDataFrame([(p, entry["run"]) for p, entry in ledger.items()], "part string, run string")
+    rows = spark.read.schema(PART).parquet(*(f"{stages.stage_path(root, 'parts')}/{run}" for run in runs))
+    return (rows.join(F.broadcast(valid), ["part", "run"], "left_semi").groupBy("corpus", "trigram", "half")
+            .agg(F.sum("occurrences").cast("bigint").alias("occurrences"), F.sum("records").alias("records"))
+            .where(F.col("records") > 0).drop("records"))
 
 
 def publish_knowledge_bases(spark: SparkSession, root: str) -> None:
-    """Publish the knowledge bases of the newest totals, unless the newest
+    """Publish the knowledge bases of the stored totals, unless the newest
     published version already comes from them.
 
-    A published version carries the number of the totals version it was
+    A published version carries the number of the ledger version it was
     computed from, so a run that stopped between merging and publishing
     publishes on its next start.
     """
-    folder = _latest(spark, root)
-    if folder is None:
-        if sinks.latest_version(spark, root, "knowledge_bases") is None:
-            sinks.publish_table(spark.createDataFrame([], schemas.KNOWLEDGE_BASE), root, "knowledge_bases", 0)
-        return
-    version = sinks.version_of(folder)
+    version, _ = read_ledger(spark, root)
     published = sinks.latest_version(spark, root, "knowledge_bases")
-    if published is not None and sinks.version_of(published) == version:
-        return
-    totals = spark.read.schema(schemas.HALF_TOTALS).parquet(f"{folder}/totals")
-    sinks.publish_table(kb_from_totals(totals), root, "knowledge_bases", version)
+    if published is None or sinks.version_of(published) != version:
+        sinks.publish_table(kb_from_totals(read_totals(spark, root)), root, "knowledge_bases", version)
+
+
+def _update_withdrawn(spark: SparkSession, root: str, lines: DataFrame, letters: dict[str, str],
+                      files: tuple[str, ...] = ()) -> None:
+    """Take back all rows of ``files`` and of those withdrawn before, also
+    rows that arrived since."""
+    _, ledger = read_ledger(spark, root)
+    files = sorted({*files, *(p.removeprefix(WITHDRAWN) for p in ledger if p.startswith(WITHDRAWN))})
+    if files:
+        part, rows = F.concat(F.lit(WITHDRAWN), "source_file"), lines.where(F.col("source_file").isin(files))
+        store_parts(spark, root, rows, part, letters, changed_parts(rows, part, letters, ledger), sign=-1)
+
+
+def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, str]]:
+    letters = common.enabled_letters(spark, tables_dir)
+    return tables.read_lines(spark, tables_dir).where(F.col("corpus").isin(sorted(letters))), letters
 
 
 def merge_new_deliveries(spark: SparkSession, tables_dir: str, cutoff: datetime = common.DEFAULT_CUTOFF,
                          output_root: str | None = None) -> DataFrame:
     """Store the totals of lines loaded before ``cutoff``, then merge those
-    loaded from it on; returns the stored table after the merge."""
+    loaded from it on; returns the stored table after the merge, which covers
+    every line whatever was stored before."""
     root = output_root or new_run_root(spark, "totals")
-    lines = tables.read_lines(spark, tables_dir)
-    letters = common.enabled_letters(spark, tables_dir)
-    at = F.col("loaded_at")
-    tag = cutoff.isoformat()
-    merge_delivery(spark, root, half_totals(lines.where(at < F.lit(cutoff)), letters), f"before {tag}")
-    merge_delivery(spark, root, half_totals(lines.where(at >= F.lit(cutoff)), letters), f"from {tag}")
+    lines, letters = _inputs(spark, tables_dir)
+    early = lines.where(F.col("loaded_at") < F.lit(cutoff))
+    _, ledger = read_ledger(spark, root)
+    if not ledger:
+        store_parts(spark, root, early, _day_part(), letters, changed_parts(early, _day_part(), letters, ledger))
+        _, ledger = read_ledger(spark, root)
+    store_parts(spark, root, lines, _day_part(), letters, changed_parts(lines, _day_part(), letters, ledger))
+    _update_withdrawn(spark, root, lines, letters)
     return read_totals(spark, root)
 
 
-def kb_from_totals(totals: DataFrame) -> DataFrame:
-    """Knowledge bases of every corpus in a half totals table."""
-    return R.split_words(common.scored(C.count_trigrams(totals)))
-
-
 def refresh_knowledge_base(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Process deliveries day by day (UTC day of loaded_at, oldest first):
     merge each day's totals, then recompute and publish every enabled
-    corpus's knowledge base.  A rerun resumes at the first unmerged day.
-    Returns the knowledge bases after the last day."""
+    corpus's knowledge base.  A rerun resumes at the first day whose rows are
+    not all merged.  Returns the knowledge bases after the last day."""
     root = output_root or new_run_root(spark, "refresh")
-    lines = tables.read_lines(spark, tables_dir).withColumn("_day", utc_day("loaded_at"))
-    letters = common.enabled_letters(spark, tables_dir)
-    # One row per delivery day: the batch schedule, read on the driver.
-    days = [r._day for r in lines.select("_day").distinct().orderBy("_day").collect()]
-    for day in days:
-        # A day merged by an earlier run is skipped by the ledger check.
-        merge_delivery(spark, root, half_totals(lines.where(F.col("_day") == F.lit(day)), letters),
-                       f"day {day.isoformat()}")
+    lines, letters = _inputs(spark, tables_dir)
+    _, ledger = read_ledger(spark, root)
+    for part, state in changed_parts(lines, _day_part(), letters, ledger).items():
+        start = datetime.fromisoformat(part.removeprefix(DAY)).replace(tzinfo=timezone.utc)
+        # A range of the stored column, which the scan can use to skip files.
+        day = lines.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(start + timedelta(days=1))))
+        store_parts(spark, root, day, _day_part(), letters, {part: state})
+        _update_withdrawn(spark, root, lines, letters)
         publish_knowledge_bases(spark, root)
     publish_knowledge_bases(spark, root)
     return sinks.read_published(spark, root, "knowledge_bases", schemas.KNOWLEDGE_BASE)
+
+
+def withdraw_deliveries(spark: SparkSession, tables_dir: str, source_files: tuple[str, ...] = (),
+                        output_root: str | None = None) -> DataFrame:
+    """Take delivered files back out of the stored totals and republish the
+    knowledge bases, which then equal a build without those files.
+
+    Only the withdrawn rows are counted, to be subtracted.  By default the last
+    file by name of each enabled corpus is withdrawn.
+    """
+    root = output_root or new_run_root(spark, "withdraw")
+    lines, letters = _inputs(spark, tables_dir)
+    merge_new_deliveries(spark, tables_dir, output_root=root)
+    if not source_files:
+        last = lines.groupBy("corpus").agg(F.max_by("source_file", utf16_key("source_file")).alias("file"))
+        source_files = tuple(r.file for r in last.collect())
+    _update_withdrawn(spark, root, lines, letters, source_files)
+    publish_knowledge_bases(spark, root)
+    return sinks.read_published(spark, root, "knowledge_bases", schemas.KNOWLEDGE_BASE)

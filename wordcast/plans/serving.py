@@ -114,12 +114,13 @@ def compare_corpus_predictions(spark: SparkSession, tables_dir: str,
 
 
 def publish_prediction_table(spark: SparkSession, tables_dir: str, output_root: str | None = None,
-                             version: int = 1) -> DataFrame:
+                             version: int | None = None) -> DataFrame:
     """Publish one lookup row per known context with its five best words and
-    probabilities, as a new complete version of the served table."""
+    probabilities, as a new complete version of the served table; the next one
+    unless ``version`` is given."""
     root = output_root or new_run_root(spark, "published")
     lists = R.prediction_lists(common.all_kbs(spark, tables_dir), 5)
-    sinks.publish_table(lists, root, "predictions", version)
+    sinks.publish_table(lists, root, "predictions", version or sinks.next_version(spark, root, "predictions"))
     return sinks.read_published(spark, root, "predictions", schemas.PREDICTION_LISTS)
 
 

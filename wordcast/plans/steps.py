@@ -96,9 +96,9 @@ def merge_held_out_stats(spark: SparkSession, tables_dir: str, corpus: str = DEF
     """Statistics computed per shard of complete trigrams (sharded by first
     word) and added up; equal to ``held_out_stats``."""
     counts = common.corpus_counts(spark, tables_dir, corpus)
-    shard = F.pmod(F.xxhash64(F.substring_index("trigram", " ", 1)), F.lit(shards))
-    parts = [E.held_out_stats(E.unpivot_halves(counts.where(shard == i))) for i in range(shards)]
-    return common.one_corpus(E.merge_held_out_stats(*parts))
+    shard = F.pmod(F.xxhash64(F.substring_index("trigram", " ", 1)), F.lit(shards)).alias("shard")
+    per_shard = E.held_out_stats(E.unpivot_halves(counts), shard)
+    return common.one_corpus(E.merge_held_out_stats(per_shard.drop("shard")))
 
 
 def attach_stats(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
@@ -128,9 +128,10 @@ def check_stats(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT,
 def pool_stats(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
     """Per trigram, the summed t_r and n_r of its one or two halves: the
     numerator and denominator sums of its estimate."""
-    counts = common.corpus_counts(spark, tables_dir, corpus)
-    halves = E.unpivot_halves(counts)
-    return common.one_corpus(E.pool_stats(E.attach_stats(halves, E.held_out_stats(halves))))
+    counts = common.materialize(common.corpus_counts(spark, tables_dir, corpus))
+    stats = common.materialize(E.held_out_stats(E.unpivot_halves(counts)))
+    return common.one_corpus(E.pooled_counts(counts, stats, E.has_large_counts(stats)).select(
+        "corpus", "trigram", "t_sum", "n_sum"))
 
 
 def deleted_estimate(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
@@ -201,10 +202,10 @@ def top_contexts_by_occurrences(spark: SparkSession, tables_dir: str, corpus: st
 def zero_probability_trigrams(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
     """Entries with p = 0, with their counts in both halves."""
     counts = common.materialize(common.corpus_counts(spark, tables_dir, corpus))
-    scored = common.scored(counts, materialized=True).where(F.col("p") == 0)
-    joined = scored.join(counts, ["corpus", "trigram"], "inner")
+    stats = common.materialize(E.held_out_stats(E.unpivot_halves(counts)))
+    zero = E.pooled_counts(counts, stats, E.has_large_counts(stats)).where("t_sum = 0")
     t = F.col("trigram")
-    return joined.select(F.substring_index(t, " ", 1).alias("w1"),
+    return zero.select(F.substring_index(t, " ", 1).alias("w1"),
                          F.substring_index(F.substring_index(t, " ", 2), " ", -1).alias("w2"),
                          F.substring_index(t, " ", -1).alias("w3"), "r0", "r1")
 
@@ -219,15 +220,13 @@ def total_count_histogram(spark: SparkSession, tables_dir: str, corpus: str = DE
 def half_balance(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT) -> DataFrame:
     """Records, occurrences and trigrams of each half; both halves always."""
     lines, letters = _records(spark, tables_dir, corpus)
-    assigned = common.assigned_rows(lines, letters)
-    counts = C.count_trigrams(assigned)
-    per_half = assigned.groupBy("half").agg(
-        F.count(F.lit(1)).cast("bigint").alias("records"),
-        F.sum("occurrences").cast("bigint").alias("occurrences"))
-    trig = counts.select(F.expr("stack(2, 0, r0, 1, r1) AS (half, r)")).where(F.col("r") > 0) \
-        .groupBy("half").agg(F.count(F.lit(1)).cast("bigint").alias("trigrams"))
+    per_trigram = common.assigned_rows(lines, letters).groupBy("trigram", "half").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("occurrences").alias("occurrences"))
+    per_half = per_trigram.groupBy("half").agg(
+        F.sum("records").alias("records"), F.sum("occurrences").alias("occurrences"),
+        F.count_if(F.col("occurrences") > 0).alias("trigrams"))
     both = spark.createDataFrame([(0,), (1,)], "half int")
-    return (both.join(per_half, "half", "left").join(trig, "half", "left")
+    return (both.join(per_half, "half", "left")
             .select("half",
                     F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
                     F.coalesce("occurrences", F.lit(0)).cast("bigint").alias("occurrences"),
@@ -243,10 +242,11 @@ def knowledge_base_drift(spark: SparkSession, tables_dir: str, corpus: str = DEF
     """
     lines, letters = _records(spark, tables_dir, corpus)
     kb = R.split_words(common.scored(common.counts_before_and_all(lines, letters, cutoff)))
-    keys = ["w1", "w2", "w3"]
-    old = kb.where(F.col("corpus") == "before").select(*keys, F.col("p").alias("p_old"))
-    new = kb.where(F.col("corpus") == "all").select(*keys, F.col("p").alias("p_new"))
-    return old.join(new, keys, "full_outer")
+
+    def version(name):
+        return F.max(F.when(F.col("corpus") == name, F.col("p")))
+
+    return kb.groupBy("w1", "w2", "w3").agg(version("before").alias("p_old"), version("all").alias("p_new"))
 
 
 def check_estimation_invariants(spark: SparkSession, tables_dir: str, corpus: str = DEFAULT,

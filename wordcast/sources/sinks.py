@@ -25,9 +25,8 @@ def write_ordered_text(kb: DataFrame, path: str, single_file: bool = True,
     for large outputs use ``single_file=False``, which sorts and writes in
     parallel.  With ``with_corpus`` the output is one folder per corpus.
     """
-    ordered = kb.orderBy(*kb_order(with_corpus))
-    if single_file:
-        ordered = ordered.coalesce(1)
+    keys = kb_order(with_corpus)
+    ordered = kb.repartition(1).sortWithinPartitions(*keys) if single_file else kb.orderBy(*keys)
     cols = [entry_line().alias("value")]
     if with_corpus:
         ordered.select("corpus", *cols).write.mode("errorifexists").partitionBy("corpus").text(path)

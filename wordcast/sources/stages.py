@@ -10,6 +10,7 @@ complete attempt, so the partial files are simply never read.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 
@@ -33,6 +34,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def marker_time(spark: SparkSession, path: str) -> int:
+    """When a file was written, in milliseconds."""
+    p, fs = _fs(spark, path)
+    return fs.getFileStatus(p).getModificationTime()
+
+
+def file_states(spark: SparkSession, path: str) -> str:
+    """Number of the files under ``path``, and a checksum of their names, sizes
+    and times of change."""
+    p, fs = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return f"{len(found)} {hashlib.sha256(chr(10).join(sorted(found)).encode()).hexdigest()}"
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     p, fs = _fs(spark, folder)
     if not fs.exists(p):

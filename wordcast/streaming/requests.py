@@ -165,7 +165,8 @@ def stream_request_counts_with_watermark(spark: SparkSession, tables_dir: str,
     Rows are stamped with their request time; a window closes (and is
     written) once the watermark, one hour behind the latest request time
     seen, passes its end.  Requests behind the watermark are dropped, so
-    this undercounts late traffic by design.
+    this undercounts late traffic by design.  A request that a client retries
+    counts once.
     """
     root = (output_root or new_run_root(spark, "stream-watermark")).rstrip("/")
     start_watermark_stream(spark, tables_dir, root, max_files_per_trigger=max_files_per_trigger).awaitTermination()
@@ -180,6 +181,7 @@ def start_watermark_stream(spark: SparkSession, tables_dir: str, root: str, trig
     ``<root>/counts``."""
     requests = stream_table(spark, tables_dir, "context_requests", max_files_per_trigger)
     counts = (requests.withWatermark("requested_at", "1 hour")
+              .dropDuplicatesWithinWatermark(["request_id"])
               .groupBy("corpus", F.window("requested_at", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).cast("bigint").alias("requests"))
               .select("corpus", F.col("w.start").alias("window_start"),
