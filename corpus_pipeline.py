@@ -19,15 +19,27 @@ def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but id and text in one, ``packed``, so that none
+    clashes with those that an operator adds."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("_"), *others).alias("packed"))
+
+
+def _unpacked(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``found`` with the columns of ``docs``."""
+    return found.select(*(c if c in ("doc_id", "text") else F.col("packed")[c].alias(c) for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     model = toxicity.fit_severity(docs, _table(spark, sf_dir, "labels"))
-    return toxicity.rate_toxicity(docs, model).where("NOT toxic").select(*docs.columns)
+    return _unpacked(toxicity.rate_toxicity(_packed(docs), model).where("NOT toxic"), docs)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that ten or more of them share."""
-    return _recounted(line_dedup.drop_common_lines(docs, min_docs=10).select(*docs.columns))
+    return _recounted(_unpacked(line_dedup.drop_common_lines(_packed(docs), min_docs=10), docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +49,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages they share with the benchmark."""
-    return _recounted(decontamination.remove_benchmark(docs, _table(spark, sf_dir, "benchmark"), window=10))
+    cleaned = decontamination.remove_benchmark(_packed(docs), _table(spark, sf_dir, "benchmark"), window=10)
+    return _recounted(_unpacked(cleaned, docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

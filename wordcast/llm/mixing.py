@@ -102,12 +102,13 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as the mix takes it,
-    with ``finish``, by which a reader can put them in training order."""
+    with ``finish``, by which a reader can put them in training order and which
+    replaces a column of this name."""
     plan = (plan_mix(docs, weights, max_repeats).where("copies > 0")
             .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"),
-                    "copies", "finish"))
+                    F.col("copies").alias("_copies"), "finish"))
     columns = [c for c in docs.columns if c != "finish"]
     return (docs.select(*columns, F.xxhash64("text").alias("_text"))
             .join(plan, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
                   & (F.col("_text") == F.col("_hash")))
-            .select(*columns, "finish", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy"))
+            .select(*columns, "finish", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy"))
