@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from wordcast.plans import (approx, audit, build, evaluation, incremental, loading, serving, smoothing, steps,
-                            typing)
+from wordcast.plans import (approx, audit, build, evaluation, incremental, interpolation, loading, serving, smoothing,
+                            steps, typing)
 from wordcast.streaming import lines as stream_lines
 from wordcast.streaming import requests as stream_requests
 
-_MODULES = (build, steps, serving, evaluation, audit, approx, incremental, loading, smoothing,
-            typing, stream_lines, stream_requests)
+_MODULES = (build, steps, serving, evaluation, audit, approx, incremental, interpolation, loading,
+            smoothing, typing, stream_lines, stream_requests)
 
 
 def jobs() -> dict:
