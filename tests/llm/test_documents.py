@@ -196,6 +196,14 @@ def test_passages_are_found_and_removed(spark, block_words):
     assert clean == {0: "Before, ; after.", 1: "nothing here", 2: "", 3: ""}
 
 
+def test_passages_are_cut_at_code_points_in_any_shard(spark):
+    assert [len(s) for s in decontamination.shards([b"", b"ab", b"c", b"", b""], 2)] == [2, 3]
+    docs = documents(spark, ["\U0001f600 é ONE two, three! \U0001f600ü; one two three é", "", None, "one two three"])
+    clean = decontamination.remove_benchmark(docs, benchmark(spark, ["one two three"]), 3)
+    assert {r.doc_id: r.text for r in clean.collect()} == {
+        0: "\U0001f600 é ! \U0001f600ü;  é", 1: "", 2: None, 3: ""}
+
+
 # Language model
 
 def test_scores_are_probabilities_and_beat_word_frequencies(spark):

@@ -1,6 +1,7 @@
 """Find and remove benchmark passages in documents, with an FM-index.
 
-Each Arrow batch of documents is a shard with an index of its own: the
+About ``SHARD_BYTES`` of whole documents are a shard with an index of its own,
+so that a task's memory does not depend on how many documents it reads: the
 suffixes of the shard's words are sorted, the words before them form the
 Burrows-Wheeler transform, and a wavelet matrix counts any word in a prefix of
 it.  Benchmark phrases are searched backwards, all at once; their places come
@@ -13,17 +14,17 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from wordcast.llm.storage import stored
 
+SHARD_BYTES = 4_000_000
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _LOWER_WORDS = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
@@ -146,6 +147,19 @@ class Phrases:
         return ((len(i) - 1, s, found - {None}) for i, s, found in zip(ids, spans, items))
 
 
+def shards(texts: Iterable[bytes], size: int = SHARD_BYTES) -> Iterator[list[bytes]]:
+    """Consecutive texts in lists that end once they hold ``size`` bytes."""
+    shard, held = [], 0
+    for text in texts:
+        shard.append(text)
+        held += len(text)
+        if held >= size:
+            yield shard
+            shard, held = [], 0
+    if shard:
+        yield shard
+
+
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Overlapping and touching spans joined, in order."""
     out: list[tuple[int, int]] = []
@@ -157,9 +171,18 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def places(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The code points (start, end) that spans of words take up in ``text``."""
+    if not spans:
+        return []
+    words = [m.span() for m in WORD.finditer(text.decode(errors="replace").translate(_LOWER))]
+    return [(words[a][0], words[b - 1][1]) for a, b in spans]
+
+
 def mark_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_words: int = 2_000_000) -> DataFrame:
     """``docs`` with ``found``: ``n_words``, the merged ``spans`` of words (from
-    0, end exclusive) inside any benchmark window, and the ``items`` they are from.
+    0, end exclusive) inside any benchmark window, their ``places`` in code points,
+    and the ``items`` they are from.
 
     A window is ``window`` consecutive words of an item, or all words of a
     shorter one.  Null and wordless texts and items match nothing.  Passages of
@@ -170,7 +193,8 @@ def mark_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, bloc
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text")) \
         .where("text IS NOT NULL").distinct()
     blocks = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) / 6 / block_words) + 1
-    kind = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>>"
+    kind = ("struct<n_words:bigint,spans:array<struct<start:int,end:int>>,places:array<struct<start:int,end:int>>,"
+            "items:array<string>>")
     marked = docs.withColumn("found", F.lit(None).cast(kind))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
@@ -179,13 +203,16 @@ def mark_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, bloc
 
         @F.pandas_udf(kind)
         def search(text: pd.Series, found: pd.DataFrame) -> pd.DataFrame:
+            def listed(pairs):
+                return [{"start": a, "end": b} for a, b in pairs]
+
             rows = []
-            results = phrases.value.search(text.tolist())
-            for (n, spans, names), old, known in zip(results, found["spans"], found["items"]):
-                spans += [] if old is None else [(s["start"], s["end"]) for s in old]
+            results = (result for shard in shards(text) for result in phrases.value.search(shard))
+            for t, (n, spans, names), old, known in zip(text, results, found["spans"], found["items"]):
+                spans = merged(spans + ([] if old is None else [(s["start"], s["end"]) for s in old]))
                 names |= set() if known is None else set(known)
-                rows.append((n, [{"start": a, "end": b} for a, b in merged(spans)], sorted(names)))
-            return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
+                rows.append((n, listed(spans), listed(places(t, spans)), sorted(names)))
+            return pd.DataFrame(rows, columns=["n_words", "spans", "places", "items"])
 
         marked = marked.withColumn("found", search(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), "found"))
         if block < blocks - 1:
@@ -193,22 +220,12 @@ def mark_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, bloc
     return marked
 
 
-@F.pandas_udf(StringType())
-def _without_spans(text: pd.Series, spans: pd.Series) -> pd.Series:
-    def cut(t, found):
-        if t is None or not len(found):
-            return t
-        words = [m.span() for m in WORD.finditer(t.translate(_LOWER))]
-        kept, at = [], 0
-        for s in found:
-            kept.append(t[at:words[s["start"]][0]])
-            at = words[s["end"] - 1][1]
-        return "".join([*kept, t[at:]])
-    return pd.Series([cut(t, s) for t, s in zip(text, spans)], dtype=object)
-
-
 def remove_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` without the words that lie inside any benchmark window; all
     rows stay, and texts without such words stay as they are."""
     marked = mark_benchmark(docs.drop("found"), benchmark, window)
-    return marked.withColumn("text", _without_spans("text", "found.spans")).drop("found")
+    starts = F.concat(F.array(F.lit(0)), F.col("found.places.end"))
+    ends = F.concat(F.col("found.places.start"), F.array(F.length("text")))
+    kept = F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start))
+    return marked.withColumn("text", F.when(F.size("found.places") > 0, F.array_join(kept, "")).otherwise(F.col("text"))) \
+        .drop("found")
