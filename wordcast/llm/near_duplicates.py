@@ -6,8 +6,8 @@ positions leave some v orthogonal to all of them, so two fingerprints that
 differ in at most r bits agree on at least one of the 2^(r+1) - 1 masks: no
 pair within the radius is missed.
 
-Buckets that hold a large part of all fingerprints are split by the same rule
-on the bits their mask leaves free.  Within a bucket only a spanning forest of
+Buckets of more than ``HEAVY_ROWS`` fingerprints are split by the same rule on
+the bits their mask leaves free; for a radius of 3, at most 20 bits then vary.  Within a bucket only a spanning forest of
 links is emitted, never all pairs; components are then joined by alternating
 large-star and small-star steps.
 """
@@ -29,9 +29,7 @@ SEED = 42
 BITS = 64
 # Buckets above this many fingerprints are split further inside a task.
 BLOCK = 4096
-# A bucket is heavy above this share of all bucket rows, so that at most
-# 1 / HEAVY_SHARE buckets are heavy and their keys can be broadcast.
-HEAVY_SHARE = 1e-4
+# Buckets above this many fingerprints are split further before they are gathered.
 HEAVY_ROWS = 20_000
 
 
@@ -105,11 +103,10 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     ``print`` lying within ``radius`` bits of each other."""
     masks = covering_masks(2**BITS - 1, radius)
     keyed = prints.select("print", _masked(list(enumerate(masks)))).select("print", "k.*")
-    limit = max(HEAVY_ROWS, int(prints.count() * len(masks) * HEAVY_SHARE))
-    heavy = stored(keyed.groupBy("table", "key").count().where(F.col("count") > limit)
+    heavy = stored(keyed.groupBy("table", "key").count().where(F.col("count") > HEAVY_ROWS)
                    .select("table", "key"), "heavy-buckets")
-    light = keyed.join(F.broadcast(heavy), ["table", "key"], "left_anti")
-    hot = keyed.join(F.broadcast(heavy), ["table", "key"], "left_semi")
+    light = keyed.join(heavy, ["table", "key"], "left_anti")
+    hot = keyed.join(heavy, ["table", "key"], "left_semi")
     split = [hot.where(F.col("table") == t).select(
         "print", _masked([((t + 1) * len(masks) + i, mask | more)
                           for i, more in enumerate(covering_masks((2**BITS - 1) & ~mask, radius))]))
