@@ -7,9 +7,9 @@ differ in at most r bits agree on at least one of the 2^(r+1) - 1 masks: no
 pair within the radius is missed.
 
 Buckets of more than ``HEAVY_ROWS`` fingerprints are split by the same rule on
-the bits their mask leaves free; for a radius of 3, at most 20 bits then vary.  Within a bucket only a spanning forest of
-links is emitted, never all pairs; components are then joined by alternating
-large-star and small-star steps.
+the bits their mask leaves free; for a radius of 3, at most 20 bits then vary.
+Within a bucket only a spanning forest of links is emitted, never all pairs;
+components are then joined by alternating large-star and small-star steps.
 """
 
 from __future__ import annotations
