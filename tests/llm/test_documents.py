@@ -222,6 +222,20 @@ def test_scores_are_probabilities_and_beat_word_frequencies(spark):
     assert end < 0 and (model["score"] < 0).all()
 
 
+@pytest.mark.parametrize("block_tokens", [1 << 19, 1])
+def test_words_that_are_not_frequent_have_classes_and_are_contexts(spark, monkeypatch, block_tokens):
+    monkeypatch.setattr(language_model, "MIN_SHARE", 0.02)
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", block_tokens)
+    rng = random.Random(8)
+    # Made-up words: of each kind, 5 are frequent and 30 have a share of less than 0.01.
+    kinds = [[f"{kind}{i}" for i in range(35)] for kind in ("noun", "verb")]
+    texts = [" ".join(rng.choice(rng.choice((kinds[k % 2][:5], kinds[k % 2][5:]))) for k in range(40)) for _ in range(120)]
+    tries = documents(spark, ["noun11 verb12", "noun11 noun12", "noun11 unseen"])
+    rows = {r.doc_id: r for r in language_model.score_texts(tries, documents(spark, texts), classes=4).collect()}
+    assert rows[0].score > rows[1].score + 1
+    assert [rows[i].n_known for i in range(3)] == [3, 3, 2]
+
+
 # Quality
 
 def test_quality_counts_match_brute_force(spark):

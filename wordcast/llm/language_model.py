@@ -2,13 +2,16 @@
 
 Words that make up at least ``MIN_SHARE`` of the training tokens are sorted into
 classes by the exchange algorithm: each word moves to the class that raises the
-likelihood of class bigrams most.  All other words form one class.  A token's
-probability is that of its class after the class of the last frequent word, times
-that of the word within its class, smoothed with add-one word frequencies.
+likelihood of class bigrams most.  Every other word seen ``MIN_COUNT`` times or
+more then gets the class that fits its neighbours best.  Words seen less often
+form one class with unseen words, whose place they show.  A token's probability
+is that of its class after the class of the token before it, times that of the
+word within its class, smoothed with add-one word frequencies.
 
 Frequent words are at most 1 / MIN_SHARE, so tasks can hold them whatever the
-corpus size.  Counts of the other words are joined to their tokens; none of them
-has enough tokens to burden one task.  Words are known by 64-bit hashes.
+corpus size.  Counts and classes of the other words are joined to blocks of texts,
+once for each word of a block; none of them has enough tokens to burden one task.
+Words are known by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -20,12 +23,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.llm.storage import stored
 
 MIN_SHARE = 1e-5
+MIN_COUNT = 2
+# Tokens of a block of texts; a longer text is a block of its own.
+BLOCK_TOKENS = 1 << 19
 # Ids of the class of rare words and of the end of a text, before the others.
 RARE, END = 0, 1
 END_HASH = np.uint64(xxhash.xxh64_intdigest(b"")).astype(np.int64)
@@ -55,14 +62,13 @@ class FrequentWords:
         return int(self.ids(np.array([END_HASH]))[0])
 
     def contexts(self, ids: np.ndarray) -> np.ndarray:
-        """Id of the last frequent word before each token of a text."""
-        before = np.concatenate([[self.end], ids[:-1]])
-        return before[np.maximum.accumulate(np.where(before > 0, np.arange(len(before)), 0))]
+        """Id of the word before each token of a text."""
+        return np.concatenate([[self.end], ids[:-1]])
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """Everything a task needs to score a text but the counts of rare words."""
+    """Everything a task needs to score texts but the other words."""
 
     words: FrequentWords
     word_class: np.ndarray
@@ -72,20 +78,21 @@ class ClassModel:
     types: int
     weight: float
 
-    def score(self, text: bytes) -> tuple[int, int, float, float, np.ndarray]:
-        """Tokens, known frequent ones, base score and score without the
-        counts of rare words, and the rare words."""
-        tokens = token_hashes(text)
-        ids = self.words.ids(tokens)
-        rare = ids == 0
-        count = np.where(rare, 0, self.words.counts[ids - 1])
+    def score(self, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
+        """Tokens, known ones, base score and score of texts that begin at
+        ``starts``.
+
+        ``ids`` are those of frequent words, or -1 - place in ``counts`` and
+        ``classes`` for others.  Every text ends with an end, which is also what
+        stands before the next one.
+        """
+        count, own = np.append(self.words.counts, counts[::-1])[ids - (ids > 0)], np.append(self.word_class, classes[::-1])[ids]
         base = (count + 1) / (self.tokens + self.types + 1)
-        own = self.word_class[ids]
-        # A rare word's probability has its count + 1 as a factor, added later.
-        within = np.where(rare, 1, count) / np.maximum(self.class_sizes[own], 1)
-        p = self.weight * self.transitions[self.word_class[self.words.contexts(ids)], own] * within
-        return (len(tokens), int((count > 0).sum()), float(np.log10(base).sum()),
-                float(np.log10(p + (1 - self.weight) * base).sum()), tokens[rare])
+        within = (count + (own == RARE)) / np.maximum(self.class_sizes[own], 1)
+        p = self.weight * self.transitions[np.append(END, own[:-1]), own] * within
+        return [np.add.reduceat(x, starts) for x in (
+            np.ones(len(ids), dtype=np.int64), (count > 0).astype(np.int64), np.log10(base),
+            np.log10(p + (1 - self.weight) * base))]
 
 
 def _f(x: np.ndarray) -> np.ndarray:
@@ -135,9 +142,78 @@ def _neighbours(pairs: DataFrame, word_class: np.ndarray, classes: int) -> tuple
     return out[0], out[1]
 
 
-def fit_classes(docs: DataFrame, counts: DataFrame, classes: int = 32, sweeps: int = 4, weight: float = 0.95) -> ClassModel:
-    """Cluster the frequent words of ``docs``; ``counts`` has ``word, n`` of
-    all its words."""
+def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
+
+def _texts(docs: DataFrame, *columns: str) -> DataFrame:
+    return docs.select(*columns, F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+
+
+def _other_words(docs: DataFrame, words: FrequentWords, word_class: np.ndarray, table: np.ndarray) -> DataFrame:
+    """``word, n, class, places, followers`` for every word of ``docs`` that is not
+    frequent.
+
+    ``places`` has the class before each of its tokens, and the number of classes
+    plus the class after it; ``followers`` has the words after it that are not
+    frequent either.
+    """
+    classes = len(table)
+    shared = docs.sparkSession.sparkContext.broadcast((words, word_class))
+    # What one more neighbour adds to the log likelihood of a word in each class.
+    log, rows, columns = np.log(table + 1), np.log(table.sum(axis=1) + classes), np.log(table.sum(axis=0) + classes)
+    gain = np.concatenate([log - columns, (log - rows[:, None]).T])[:, END + 1:]
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, class_of = shared.value
+        for batch in batches:
+            if not len(batch):
+                continue
+            # Texts end with an end, so the last token also stands before the first.
+            tokens = np.concatenate([token_hashes(t) for t in batch["text"].to_pylist()])
+            ids = known.ids(tokens)
+            at = np.flatnonzero(ids == 0)
+            at = at[np.argsort(tokens[at], kind="stable")]
+            word, start = np.unique(tokens[at], return_index=True)
+            start = np.append(start, len(at))
+            places = np.column_stack([class_of[ids[at - 1]], classes + class_of[ids[at + 1]]]).astype(np.int32)
+            follows = ids[at + 1] == 0
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(word), _lists(2 * start, places.ravel()),
+                 _lists(np.append(0, np.cumsum(follows))[start], tokens[at + 1][follows])], ["word", "places", "followers"])
+
+    @F.pandas_udf("int")
+    def best_class(places: pd.Series) -> pd.Series:
+        sizes = places.map(len).to_numpy(np.int64)
+        cell = np.repeat(np.arange(len(places)) * 2 * classes, sizes) + np.concatenate([*places, np.empty(0, np.int64)])
+        found = np.bincount(cell.astype(np.int64), minlength=len(places) * 2 * classes).reshape(-1, 2 * classes)
+        return pd.Series(np.where(sizes >= 2 * MIN_COUNT, END + 1 + (found @ gain).argmax(axis=1), RARE))
+
+    found = (_texts(docs).mapInArrow(neighbours, "word long, places array<int>, followers array<long>").groupBy("word")
+             .agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("places", "followers"))))
+    return stored(found.select("word", (F.size("places") / 2).cast("long").alias("n"), best_class("places").alias("class"),
+                               "places", "followers"), "other-words")
+
+
+def _class_pairs(others: DataFrame, classes: int) -> np.ndarray:
+    """Counts of class after class where one of both words is in ``others``."""
+    table = np.zeros((classes, classes))
+    known = (others.select("class", F.explode("places").alias("place")).where(F.col("place") % classes != RARE)
+             .groupBy("class", "place").agg(F.count(F.lit(1)).alias("n")).toArrow())
+    own, place, n = (known[c].to_numpy() for c in ("class", "place", "n"))
+    before = place < classes
+    np.add.at(table, (np.where(before, place, own), np.where(before, own, place - classes)), n)
+    both = (others.select("class", F.explode("followers").alias("word")).groupBy("class", "word").agg(F.count(F.lit(1)).alias("n"))
+            .join(others.select("word", F.col("class").alias("next")).hint("shuffle_hash"), "word")
+            .groupBy("class", "next").agg(F.sum("n").alias("n")).toArrow())
+    np.add.at(table, (both["class"].to_numpy(), both["next"].to_numpy()), both["n"].to_numpy())
+    return table
+
+
+def fit_classes(docs: DataFrame, counts: DataFrame, classes: int = 32, sweeps: int = 4,
+                weight: float = 0.95) -> tuple[ClassModel, DataFrame]:
+    """Cluster the words of ``docs``; ``counts`` has ``word, n`` of all of them.
+    Returns the model and ``word, n, class`` of the words that are not frequent."""
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = counts.where((F.col("n") >= tokens * MIN_SHARE) | (F.col("word") == int(END_HASH))).toArrow().to_pandas()
     if not len(frequent):
@@ -155,7 +231,7 @@ def fit_classes(docs: DataFrame, counts: DataFrame, classes: int = 32, sweeps: i
                 pair, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pd.DataFrame({"context": pair // size, "word": pair % size, "n": n})
 
-    pairs = stored(docs.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    pairs = stored(_texts(docs)
                    .mapInPandas(count_pairs, "context long, word long, n long")
                    .groupBy("context", "word").agg(F.sum("n").alias("n")), "word-pairs")
     rank = np.empty(len(words.counts), dtype=np.int64)
@@ -169,12 +245,16 @@ def fit_classes(docs: DataFrame, counts: DataFrame, classes: int = 32, sweeps: i
         left, right = _neighbours(pairs, word_class, classes)
     table = np.zeros((classes, classes))
     np.add.at(table.T, word_class, left)
+    others = _other_words(docs, words, word_class, table)
+    # Pairs with other words are counted anew, by the classes these have now.
+    table[RARE], table[:, RARE] = 0, 0
+    table += _class_pairs(others, classes)
     sizes = table.sum(axis=0)
-    # Rare words share their class with one unknown word, each counted once more.
-    sizes[RARE] += max(types - len(words.hashes), 0) + 1
+    # Words of the rare class share it with one unknown word, each counted once more.
+    sizes[RARE] += others.where(F.col("class") == RARE).count() + 1
     prior = sizes / sizes.sum()
     return ClassModel(words, word_class, (table + prior) / (table.sum(axis=1, keepdims=True) + 1), sizes,
-                      int(tokens), int(types), weight)
+                      int(tokens), int(types), weight), others.select("word", "n", "class")
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -185,7 +265,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                 word, n = np.unique(np.concatenate([token_hashes(t) for t in batch["text"]]), return_counts=True)
                 yield pd.DataFrame({"word": word, "n": n})
 
-    return (docs.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    return (_texts(docs)
             .mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
 
 
@@ -198,23 +278,41 @@ def score_texts(docs: DataFrame, training: DataFrame, classes: int = 32) -> Data
     alone.  Null texts are empty ones: just an end.
     """
     counts = stored(count_words(training), "word-counts")
-    model = fit_classes(training, counts, classes)
+    model, others = fit_classes(training, counts, classes)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("struct<n_tokens:bigint,n_known:bigint,base:double,score:double,rare:array<bigint>>")
-    def scored(text: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.score(t) for t in text], columns=["n_tokens", "n_known", "base", "score", "rare"])
-
-    # Equal rows share a key, and so the sums over their rare words.
-    rows = stored(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), scored(
-        F.coalesce(F.col("text").cast("binary"), F.lit(b""))).alias("s")).select("doc_id", "key", "s.*"), "scored-texts")
-    rare = (rows.select("key", F.explode("rare").alias("word")).join(counts.hint("shuffle_hash"), "word", "left")
-            .groupBy("key").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_log"),
-                                F.count("n").alias("rare_known")))
-    equal = rows.groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
-    sums = rare.join(equal, "key")
-    rare_log = F.coalesce(F.col("rare_log") / F.col("rows"), F.lit(0.0))
-    return rows.join(sums, "key", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce(F.col("rare_known") / F.col("rows"), F.lit(0))).cast("long")
-        .alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + rare_log).alias("base_score"), (F.col("score") + rare_log).alias("score"))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, block = shared.value.words, TaskContext.get().partitionId() << 32
+        for batch in batches:
+            texts = [token_hashes(t) for t in batch["text"].to_pylist()]
+            ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(ends // BLOCK_TOKENS, prepend=-1))
+            for start, stop in zip(cuts, np.append(cuts[1:], len(texts))):
+                tokens, rows = np.concatenate(texts[start:stop]), stop - start
+                ids = known.ids(tokens)
+                words, place = np.unique(tokens[ids == 0], return_inverse=True)
+                ids[ids == 0] = -1 - place
+                # The block's first row has the words to look up.
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(start, rows), pa.array(np.full(rows, block)),
+                     _lists(np.append(0, np.cumsum([len(t) for t in texts[start:stop]])), ids.astype(np.int32)),
+                     _lists(np.append(0, np.full(rows, len(words))), words)], ["doc_id", "block", "ids", "words"])
+                block += 1
+
+    def score(texts: pa.Table, words: pa.Table) -> pa.Table:
+        counts, own = np.zeros((2, len(words)), dtype=np.int64)
+        place = words["place"].to_numpy()
+        counts[place], own[place] = words["n"].to_numpy(), words["class"].to_numpy()
+        ids = texts["ids"].to_numpy()
+        starts = np.cumsum([0, *map(len, ids[:-1])])
+        return pa.table([texts["doc_id"], *shared.value.score(np.concatenate(ids), starts, counts, own)],
+                        names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    blocks = stored(_texts(docs, "doc_id").mapInArrow(
+        encode, f"doc_id {doc_id}, block long, ids array<int>, words array<long>"), "text-blocks")
+    words = (blocks.select(F.col("block").alias("of"), F.posexplode("words").alias("place", "word")).join(others.hint("shuffle_hash"), "word", "left")
+             .select("of", "place", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", F.lit(RARE)).alias("class")))
+    return (blocks.select("doc_id", "block", "ids").groupBy("block").cogroup(words.groupBy("of"))
+            .applyInArrow(score, f"doc_id {doc_id}, n_tokens long, n_known long, base_score double, score double")
+            .select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
