@@ -80,6 +80,12 @@ def test_long_runs_take_linear_time():
         personal_data.candidates(text)
 
 
+@pytest.mark.parametrize("address", ["jane [AT] example [DOT] org", "jane ( at ) example.org", "jane (at) example.org"])
+def test_spelled_out_addresses_are_candidates_in_any_case_and_spacing(address):
+    found = [(start, kind, end) for start, kind, end, _ in personal_data.candidates(f"Write: {address}")]
+    assert found == [(7, "email", 7 + len(address))]
+
+
 def test_labelers_teach_a_classifier_to_find_more(spark):
     rng = random.Random(1)
     texts = []

@@ -35,6 +35,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Candidates beyond the fixed patterns: addresses with the sign spelled out, and
 # numbers in groups.
 _SPELLED_EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}+ ?[(\[] ?at ?[)\]] ?[\w-]{1,63}+(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[\w-]{1,63}+)+", re.I)
+# Part of every such address, and quick to search for.
+_SPELLED_SIGN = re.compile(r"at ?[)\]]", re.I)
 _NUMBER = re.compile(r"(?<![\w.+(-])\(?[0-9](?:[ ().-]{0,2}[0-9]){8,18}+(?![\w-])")
 
 # Common endings of mail domains.
@@ -112,7 +114,7 @@ def candidates(text: str) -> list[tuple[int, str, int, tuple[int, ...]]]:
     overlap those of fixed ones."""
     fixed = fixed_spans(text)
     out = [(a, k, b, _votes(text, k, a, b, True)) for a, k, b in fixed]
-    loose = [(m.start(), "email", m.end()) for m in _SPELLED_EMAIL.finditer(text)] if "at)" in text or "at]" in text else []
+    loose = [(m.start(), "email", m.end()) for m in _SPELLED_EMAIL.finditer(text)] if _SPELLED_SIGN.search(text) else []
     loose += [(m.start(), "card" if len(_digits(m[0])) > 12 else "phone", m.end()) for m in _NUMBER.finditer(text)
               if not _IP.fullmatch(m[0])]
     taken = iter(sorted((a, b) for a, _, b in fixed))
