@@ -66,6 +66,13 @@ def test_lines_shared_with_the_neighbour_are_deleted(spark):
     assert page_text.extract_text(pages.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("tag", ["li", "td", "th", "dt", "dd", "figcaption"])
+def test_items_cells_and_captions_of_an_article_stay(spark, tag):
+    pages = [(i, f"http://a.example/{i}", f"<article><p>Own {i}</p><{tag}>Same</{tag}><div>Template</div></article>") for i in range(2)]
+    found = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: f"Own {i}\n\nSame" for i in range(2)}
+
+
 # Personal data, all of it made up
 
 def test_fixed_patterns_find_leftmost_matches():

@@ -3,8 +3,9 @@
 A page's markup gives its text blocks without those of menus, forms, adverts
 and the like.  Pages of a host that stand next to each other by URL path are
 made from one template, so their blocks are aligned by longest common
-subsequence, and those they share are deleted.  Paragraphs and headings inside
-an article element stay: two articles may well quote the same passage.
+subsequence, and those they share are deleted.  Paragraphs, headings, list items,
+table cells and captions inside an article element stay: two articles may well
+quote the same passage.
 
 Only hashes of the blocks are sorted and compared; texts are moved once.
 """
@@ -28,6 +29,8 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|text
 _BLOCKS = frozenset("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form "
                     "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td th thead tr ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Elements whose text is kept inside an article, even if the next page has it too.
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li td th dt dd figcaption".split())
 # Elements, and words in class, id and role, that mark what is not main text.
 _ASIDE = frozenset("aside button dialog footer form head iframe menu nav select".split())
 _MARKS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -75,7 +78,7 @@ def blocks(page: str) -> list[tuple[str, bool]]:
             skipped, depth = tag, 1
         elif tag in _BLOCKS:
             flush()
-            prose = not closing and tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre")
+            prose = not closing and tag in _PROSE
             if tag in ("article", "main"):
                 inside = max(0, inside + (-1 if closing else 1))
     flush()
