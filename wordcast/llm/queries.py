@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.llm import (decontamination, language_model, line_dedup, mixing, near_duplicates, page_text,
-                          personal_data, quality_rules, token_lengths, toxicity)
+from wordcast.llm import (decontamination, language_model, line_dedup, mixing, near_duplicates, neighbours, page_text,
+                          personal_data, quality_rules, token_lengths, toxicity, whitening)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -100,3 +100,13 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, personal_data.KINDS),
         F.sha2(listed(fixed).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding, its coordinates on the four whitened directions of most variance."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"), components=4, steps=256)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
