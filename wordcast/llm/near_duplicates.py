@@ -1,13 +1,13 @@
 """Near duplicates by SimHash, found with covering locality-sensitive hashing.
 
 Every bit position gets a non-zero vector of r + 1 bits.  Each non-zero
-vector v makes a mask of the positions whose vector is orthogonal to v.  Any r
+vector v makes a mask of the positions whose vector is not orthogonal to v.  Any r
 positions leave some v orthogonal to all of them, so two fingerprints that
 differ in at most r bits agree on at least one of the 2^(r+1) - 1 masks: no
 pair within the radius is missed.
 
 Buckets of more than ``HEAVY_ROWS`` fingerprints are split by the same rule on
-the bits their mask leaves free; for a radius of 3, at most 20 bits then vary.
+the bits their mask leaves free; for a radius of 3, at most 16 bits then vary.
 Within a bucket only a spanning forest of links is emitted, never all pairs;
 components are then joined by alternating large-star and small-star steps.
 """
@@ -51,7 +51,7 @@ def covering_masks(free: int, radius: int) -> list[int]:
     differ there in at most ``radius`` bits agree on one."""
     places = [i for i in range(BITS) if free >> i & 1]
     vectors = 2 ** (radius + 1) - 1
-    return [sum(1 << p for k, p in enumerate(places) if (k % vectors + 1 & v).bit_count() % 2 == 0)
+    return [sum(1 << p for k, p in enumerate(places) if (k % vectors + 1 & v).bit_count() % 2)
             for v in range(1, vectors + 1)]
 
 
@@ -178,7 +178,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
     smallest ``doc_id``, rows without an id last.  Of rows equal in id and text
     one stays."""
     _, grouped = _grouped(docs, shingle, radius)
-    key = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.xxhash64("text").alias("_text")]
-    keep = grouped.select("first.*").select(key[0], F.col("text").alias("_text")).distinct()
-    return (docs.select("*", *key).join(keep, ["_id", "_text"], "left_semi")
-            .dropDuplicates(["_id", "_text"]).select(*docs.columns))
+    key = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), F.xxhash64("text").alias("text_hash")]
+    keep = grouped.select("first.*").select(key[0], F.col("text").alias("text_hash")).distinct()
+    return (docs.select(F.struct("*").alias("document"), *key).join(keep, ["id", "text_hash"], "left_semi")
+            .dropDuplicates(["id", "text_hash"]).select("document.*"))
