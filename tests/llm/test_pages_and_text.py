@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -133,3 +134,14 @@ def test_every_context_limit_is_exact(spark, rank_file):
         assert r.docs == lengths.count(limit) and r.docs_over == sum(n > limit for n in lengths)
         assert r.quantile == pytest.approx(sum(n <= limit for n in lengths) / len(lengths))
     assert token_lengths.context_limits(histogram.limit(0)).collect() == []
+
+
+def test_long_runs_are_split_like_short_ones(rank_file, monkeypatch):
+    with open(rank_file, "rb") as lines:
+        tokenizer = token_lengths.Tokenizer(lines.read())
+    assert [tokenizer.count(c * 10_000_000) for c in " \n"] == [10_000_000] * 2
+    assert tokenizer.count("ab" * 1_000_000 + " " * 2_000_000 + "ab") == 3_000_001
+    texts = ["ab \n\n ab  ab", "  ", " ab\t\tb", "a\u2003\u2003b  1 \x1c\x1c a", "a  's"]
+    expected = [tokenizer.count(t) for t in texts]
+    monkeypatch.setattr(token_lengths, "_LONG_SPACE", re.compile(token_lengths._LONG_SPACE.pattern.replace("10000", "2")))
+    assert [tokenizer.count(t) for t in texts] == expected

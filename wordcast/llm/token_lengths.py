@@ -8,6 +8,7 @@ limit, how many tokens stay when texts are truncated there, and every quantile.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,8 +18,34 @@ from pyspark.sql import functions as F
 # How byte-level BPE vocabularies of this family split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern goes back over a run of white space character by character, for which
+# its engine runs out of stack in very long ones.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
-def length_histogram(docs: DataFrame, rank_file: str, pattern: str = PATTERN) -> DataFrame:
+
+class Tokenizer:
+    """Counts tokens of a byte-level BPE vocabulary, given as base64 tokens and their ranks."""
+
+    def __init__(self, rank_lines: bytes):
+        import tiktoken
+        pairs = (line.split() for line in rank_lines.splitlines() if line)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self._words, self._whole = (
+            tiktoken.Encoding("ranks", pat_str=pattern, special_tokens={}, mergeable_ranks=ranks)
+            for pattern in (PATTERN, "(?s:.+)"))
+
+    def count(self, text: str) -> int:
+        total, start = 0, 0
+        for run in _LONG_SPACE.finditer(text):
+            # The pattern takes a run as one piece, but leaves its last character to what follows.
+            end = run.end() - (run.end() < len(text))
+            total += len(self._words.encode_ordinary(text[start:run.start()]))
+            total += len(self._whole.encode_ordinary(text[run.start():end]))
+            start = end
+        return total + len(self._words.encode_ordinary(text[start:]))
+
+
+def length_histogram(docs: DataFrame, rank_file: str) -> DataFrame:
     """``length, docs``: how many documents encode to each number of tokens.
 
     ``rank_file`` holds one base64 token and its rank per line; the Spark
@@ -30,12 +57,9 @@ def length_histogram(docs: DataFrame, rank_file: str, pattern: str = PATTERN) ->
 
     @F.pandas_udf("bigint")
     def encoded_length(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import tiktoken
-        pairs = (line.split() for line in ranks.value.splitlines() if line)
-        encoding = tiktoken.Encoding("ranks", pat_str=pattern, special_tokens={},
-                                     mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+        tokenizer = Tokenizer(ranks.value)
         for batch in texts:
-            yield pd.Series([len(encoding.encode_ordinary(t)) if t else 0 for t in batch], dtype="int64")
+            yield pd.Series([tokenizer.count(t) if t else 0 for t in batch], dtype="int64")
 
     return docs.select(encoded_length("text").alias("length")).groupBy("length").agg(F.count(F.lit(1)).alias("docs"))
 
