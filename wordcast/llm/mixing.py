@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from wordcast.llm.storage import stored
 
 SLOT_BITS = 12
+# Parts into which equal rows are divided at most; the parts queue at different places.
+PARTS = 4096
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -50,8 +52,9 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat
     """How often the mix takes each document: ``doc_id, source, text_hash,
     rows, size, source_size, target, copies, finish``.
 
-    There is one row for each different (doc_id, source, text), with the number
-    of equal ``rows`` in ``docs``, which are taken or left together.  ``size``
+    There is one row for each different (doc_id, source, text), with ``rows`` = 1.  Where
+    ``docs`` repeats it, there is one for each repetition, or ``PARTS`` rows that stand for
+    as many equal ``rows`` each as it takes.  ``size``
     is the words of one of them, 0 for a null text; ``finish`` is the finish time
     of the first copy.  Documents of a source without any words are not taken.
     The result depends on the documents only, not on their order.
@@ -59,7 +62,10 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat
     entries = stored(docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"),
                                  F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
                      .groupBy("doc_id", "source", "text_hash", "size").agg(F.count(F.lit(1)).alias("rows"))
-                     .withColumn("at", F.xxhash64("doc_id", "text_hash", F.lit("mix")))
+                     .withColumn("parts", F.least("rows", F.lit(PARTS)))
+                     .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                     .withColumn("rows", F.floor((F.col("rows") + F.col("part")) / F.col("parts")))
+                     .withColumn("at", F.xxhash64("doc_id", "text_hash", "part", F.lit("mix")))
                      .withColumn("slot", F.shiftrightunsigned("at", 64 - SLOT_BITS)), "mix-entries")
     words = F.col("size") * F.col("rows")
     slots = entries.groupBy("source", "slot").agg(F.sum(words).alias("words"))
@@ -68,11 +74,11 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat
     starts = slots.select("source", "slot", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start"))
     starts = stored(starts.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
                     .select("s.source", "slot", "start", "source_size", "target"), "mix-slots")
-    queue = Window.partitionBy("source", "slot").orderBy("at", "doc_id", "text_hash").rowsBetween(
+    queue = Window.partitionBy("source", "slot").orderBy("at", "doc_id", "text_hash", "part").rowsBetween(
         Window.unboundedPreceding, 0)
     served = stored(entries.withColumn("served", F.sum(words).over(queue)).alias("e").join(
         starts.alias("s"), F.col("e.source").eqNullSafe(F.col("s.source")) & (F.col("e.slot") == F.col("s.slot")))
-        .select("e.doc_id", "e.source", "text_hash", "rows", "size", "at", "source_size", "target",
+        .select("e.doc_id", "e.source", "text_hash", "parts", "rows", "size", "at", "source_size", "target",
                 (F.col("start") + F.col("served")).alias("served")), "mix-served")
 
     def finish(copy):
@@ -96,19 +102,26 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat
     else:
         taken = sum(F.when(F.struct(finish(F.lit(c)), "at") <= F.struct(F.lit(cut.finish), F.lit(cut["at"])), 1)
                     .otherwise(0) for c in range(max_repeats))
-    return served.select("doc_id", "source", "text_hash", "rows", "size", "source_size", "target",
-                         taken.alias("copies"), finish(F.lit(0)).alias("finish"))
+    return served.select("doc_id", "source", "text_hash", "parts", "rows", "size", "source_size", "target",
+                         F.when(F.col("target") > 0, taken).otherwise(0).alias("copies"), finish(F.lit(0)).alias("finish"))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as the mix takes it,
     with ``finish``, by which a reader can put them in training order and which
     replaces a column of this name."""
-    plan = (plan_mix(docs, weights, max_repeats).where("copies > 0")
-            .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"),
-                    F.col("copies").alias("_copies"), "finish"))
+    key = ["doc_id", "source", "text_hash"]
+    plan = plan_mix(docs, weights, max_repeats)
+    repeated = not plan.where("parts > 1").isEmpty()
+    taken = F.col("copies") * F.col("rows")
+    plan = plan.groupBy(*key).agg(F.sum("rows").alias("rows"), F.sum(taken).alias("taken"), F.min("finish").alias("finish"))
     columns = [c for c in docs.columns if c != "finish"]
-    return (docs.select(*columns, F.xxhash64("text").alias("_text"))
-            .join(plan, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-                  & (F.col("_text") == F.col("_hash")))
-            .select(*columns, "finish", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy"))
+    rows = docs.select(F.struct(*columns).alias("document"), "doc_id", "source", F.xxhash64("text").alias("text_hash"))
+    # Which of several equal rows are taken once more than the others doesn't matter.
+    number = F.row_number().over(Window.partitionBy(*key).orderBy("text_hash")) if repeated else F.lit(1)
+    rows = rows.withColumn("number", number).alias("r").join(plan.where("taken > 0").alias("p"), (
+        F.col("r.doc_id").eqNullSafe(F.col("p.doc_id")) & F.col("r.source").eqNullSafe(F.col("p.source"))
+        & (F.col("r.text_hash") == F.col("p.text_hash"))))
+    copies = F.floor((F.col("taken") + F.col("rows") - F.col("number")) / F.col("rows")).cast("int")
+    return (rows.where(copies > 0).select("document", "finish", F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
+            .select("document.*", "finish"))
