@@ -36,11 +36,13 @@ class LineRuns:
         self.root = new_run_root(spark, "line-runs")
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[DataFrame]] = [[]]
+        self.tables: list[str] = []
 
     def _write_run(self, counts: DataFrame) -> DataFrame:
         name = f"line_run_{uuid.uuid4().hex}"
         (counts.write.option("path", f"{self.root}/{name}").format("parquet")
          .bucketBy(self.buckets, "line").sortBy("line").saveAsTable(name))
+        self.tables.append(name)
         return self.spark.table(name)
 
     def _merged(self, runs: list[DataFrame]) -> DataFrame:
@@ -70,6 +72,11 @@ class LineRuns:
         runs = [r for level in self.levels for r in level]
         return self._merged(runs).where(F.col("docs") >= self.min_docs).select("line")
 
+    def forget(self) -> None:
+        """Take the runs out of the catalog, where they are needed for their bucketing only."""
+        for name in self.tables:
+            self.spark.sql(f"DROP TABLE {name}")
+
 
 def _line_hashes(text):
     """Hash of each line's key; null for lines without a key."""
@@ -98,23 +105,25 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) ->
     empty text is one empty line and becomes an empty text.  Lines of white
     space only are never dropped.
     """
-    docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
     # Rows are recognised by id and text: equal rows lose the same lines.
-    row = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text")]
+    columns, text = docs.columns, F.coalesce("text", F.lit(""))
+    docs = docs.select(F.struct("*").alias("document"), "doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    row = ["doc_id", "text_hash"]
     lines = stored(docs.select(*row, _line_hashes(F.col("text")).alias("lines"),
-                               (F.spark_partition_id() % batches).alias("batch")), "line-hashes")
+                               F.pmod(F.xxhash64(*row), F.lit(batches)).alias("batch")), "line-hashes")
     runs = LineRuns(docs.sparkSession, min_docs)
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch)
                  .select(F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL"))
     common = stored(runs.common(), "common-lines")
-    dropped = (lines.select("_id", "_text", F.posexplode("lines").alias("at", "line"))
+    runs.forget()
+    dropped = (lines.select(*row, F.posexplode("lines").alias("at", "line"))
                .join(common, "line", "left_semi")
-               .groupBy("_id", "_text").agg(F.collect_set("at").alias("_dropped")))
-    joined = docs.select("*", F.xxhash64("text").alias("_hash")).join(
-        dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text")), "left")
+               .groupBy(*row).agg(F.collect_set("at").alias("dropped")))
+    joined = docs.alias("d").join(dropped.alias("g"), F.col("d.doc_id").eqNullSafe(F.col("g.doc_id"))
+                                  & (F.col("d.text_hash") == F.col("g.text_hash")), "left")
     n_lines = F.length("text") - F.length(F.replace(F.col("text"), F.lit("\n"), F.lit(""))) + 1
-    return (joined.withColumn("n_lines", n_lines.cast("long"))
-            .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
-            .withColumn("text", _without_lines("text", "_dropped"))
-            .drop("_id", "_text", "_hash", "_dropped"))
+    new = {"text": _without_lines("text", "dropped"), "n_lines": n_lines.cast("long"),
+           "n_dropped": F.coalesce(F.size("dropped"), F.lit(0)).cast("long")}
+    return joined.select(*(new.get(c, F.col("document")[c]).alias(c) for c in columns),
+                         *(new[c].alias(c) for c in ("n_lines", "n_dropped") if c not in columns))
