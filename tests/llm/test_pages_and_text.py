@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import random
 import re
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -29,10 +30,12 @@ def lcs_length(a, b):
     return row[-1]
 
 
+@pytest.mark.parametrize("cells", [1 << 28, 10])
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.integers(0, 4), max_size=20), st.lists(st.integers(0, 4), max_size=20))
-def test_common_lines_are_a_longest_common_subsequence(a, b):
-    found = page_text.common_lines(a, b)
+@given(a=st.lists(st.integers(0, 4), max_size=20), b=st.lists(st.integers(0, 4), max_size=20))
+def test_common_lines_are_a_longest_common_subsequence(cells, a, b):
+    with mock.patch.object(page_text, "_CELLS", cells):
+        found = page_text.common_lines(a, b)
     assert found == sorted(set(found)) and len(found) == lcs_length(a, b)
     rest = iter(b)
     assert all(a[i] in rest for i in found)
@@ -46,6 +49,14 @@ def test_blocks_skip_what_is_not_main_text():
     assert [t for t, _ in page_text.blocks(page)] == ["Head & shoulders", "One bold word more", "Two"]
 
 
+def test_parts_of_an_article_stay_whatever_their_names():
+    page = ("<form id=aspnet><div>Menu</div><article><title-bar>Bar</title-bar><h2 id='related-work'>Related</h2>"
+            "<section id=search-algorithms><p>Search</p></section><p class='comment-on-law'>Law</p>"
+            "<div class='ad-slot'>Buy</div><div class=related>More</div></article><p>After</p></form>")
+    assert [t for t, _ in page_text.blocks(page)] == ["Bar", "Related", "Search", "Law"]
+    assert [t for t, _ in page_text.blocks("<title-bar>Bar</title-bar><p>Text<form><p>Name</form>")] == ["Bar", "Text"]
+
+
 def test_lines_shared_with_the_neighbour_are_deleted(spark):
     def page(own, article=False):
         tag = "article" if article else "div"

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +25,8 @@ from wordcast.llm.storage import stored
 from wordcast.session import new_run_root
 from wordcast.sources.sinks import read_with_positions
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|title)\b.*?(?:</\1\s*>|$)"
-                    r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|$)"
+                    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
 # Elements that begin and end a block of text.
 _BLOCKS = frozenset("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form "
                     "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td th thead tr ul".split())
@@ -37,14 +39,26 @@ _MARKS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs co
                    "contentinfo cookie cookies dialog disqus footer menu modal nav navbar navigation newsletter notice "
                    "popup promo promotion related search share sharing sidebar social sponsor sponsored subscribe "
                    "toolbar widget".split())
-_ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# Words that class names within articles may add to such a mark, as in "share-buttons".
+_PARTS = frozenset("area bar block box button buttons container icons inner items links list panel section slot unit "
+                   "wrap wrapper".split())
+# Cells of the table that aligns two pages: 32 MB.
+_CELLS = 1 << 28
+_ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _ASIDE or tag == "header" and not in_article:
         return True
-    found = (word for m in _ATTRIBUTE.finditer(attributes) for word in re.findall(r"[a-z]+", "".join(m.groups("")).lower()))
-    return bool(attributes) and tag not in ("html", "body", "article", "main") and not _MARKS.isdisjoint(found)
+    if not attributes or tag in ("html", "body", "article", "main"):
+        return False
+    for m in _ATTRIBUTE.finditer(attributes):
+        for name in "".join(m.groups("")[1:]).lower().split():
+            words = set(re.findall(r"[a-z]+", name))
+            # An article's own parts may be called "related-work" or "search-algorithms".
+            if words & _MARKS and (not in_article or m[1].lower() != "id" and words <= _MARKS | _PARTS):
+                return True
+    return False
 
 
 def blocks(page: str) -> list[tuple[str, bool]]:
@@ -64,6 +78,9 @@ def blocks(page: str) -> list[tuple[str, bool]]:
         tag = tag.lower()
         if skipped == "p" and tag in _BLOCKS:
             skipped = ""
+        if skipped == "form" and tag in ("article", "main"):
+            # Some sites put the whole page into one form.
+            skipped = ""
         if skipped:
             if tag == skipped:
                 depth += -1 if closing else 1
@@ -86,21 +103,36 @@ def blocks(page: str) -> list[tuple[str, bool]]:
     return [(block, within and is_prose) for block, within, is_prose in main or out]
 
 
-def common_lines(a: list[int], b: list[int]) -> list[int]:
-    """Positions in ``a`` of a longest common subsequence of ``a`` and ``b``.
-
-    Row i of the usual table is kept as one integer, whose bit j is 0 where the
-    length grows from column j to j + 1.
-    """
+def _rows(a: list[int], b: list[int]) -> Iterator[int]:
+    """Rows of the usual table of common subsequences, each as one integer, whose bit j
+    is 0 where the length grows from column j to j + 1."""
     where: dict[int, int] = {}
     for j, line in enumerate(b):
         where[line] = where.get(line, 0) | 1 << j
-    full = (1 << len(b)) - 1
-    rows = [full]
+    row = full = (1 << len(b)) - 1
+    yield row
     for line in a:
-        row = rows[-1]
         match = row & where.get(line, 0)
-        rows.append((row + match | row - match) & full)
+        row = (row + match | row - match) & full
+        yield row
+
+
+def _lengths(a: list[int], b: list[int]) -> np.ndarray:
+    """Length of the longest common subsequence of ``a`` and each start of ``b``."""
+    for row in _rows(a, b):
+        pass
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(b) // 8 + 1, "little"), np.uint8), bitorder="little")[:len(b)]
+    return np.append(0, np.cumsum(1 - bits.astype(np.int64)))
+
+
+def common_lines(a: list[int], b: list[int]) -> list[int]:
+    """Positions in ``a`` of a longest common subsequence of ``a`` and ``b``."""
+    if len(a) > 1 and len(a) * len(b) > _CELLS:
+        # Too large a table: find where the longest one passes the middle of a.
+        half = len(a) // 2
+        cut = int(np.argmax(_lengths(a[:half], b) + _lengths(a[:half - 1:-1], b[::-1])[::-1]))
+        return common_lines(a[:half], b[:cut]) + [half + i for i in common_lines(a[half:], b[cut:])]
+    rows = list(_rows(a, b))
     i, j, found = len(a), len(b), []
     while i and j:
         if a[i - 1] == b[j - 1]:
