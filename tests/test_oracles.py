@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import duck, same_rows
-from wordcast.plans import approx, audit, build, evaluation, incremental, serving, smoothing, steps
+from wordcast.plans import (approx, audit, build, changes, evaluation, incremental, kneser_ney, serving, smoothing, steps,
+                            versions)
 from wordcast.plans.reference_sql import ORACLES
 from wordcast.streaming import lines as stream_lines
 from wordcast.streaming import requests as stream_requests
 
 MODULES = [build, steps, serving, evaluation, audit, approx, incremental, smoothing, stream_lines,
-           stream_requests]
+           stream_requests, changes, kneser_ney, versions]
 
 
 def job(name: str):

@@ -180,3 +180,17 @@ def score_counts(counts: DataFrame, stats: DataFrame, total: DataFrame | None =
     """``p`` for every trigram with r0 + r1 > 0; N defaults to the sum of
     r * n_r over the statistics."""
     return deleted_estimate(pooled_counts(counts, stats, large_counts), total_from_stats(stats) if total is None else total)
+
+
+def exact_quotient(t_sum: str = "t_sum", n_sum: str = "n_sum") -> Column:
+    """The quotient t_sum / n_sum as its whole part and two groups of 18 decimals.
+
+    Quotients compare by it exactly, without the rounding of doubles, as long as
+    n_sum is below 10^18: different ones then differ by more than 10^-36.
+    """
+    digits, rest = [F.call_function("div", F.col(t_sum), F.col(n_sum))], F.col(t_sum) % F.col(n_sum)
+    for _ in range(2):
+        shifted = rest.cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)")
+        digits.append(F.call_function("div", shifted, F.col(n_sum).cast("decimal(19,0)")))
+        rest = (shifted % F.col(n_sum).cast("decimal(19,0)")).cast("bigint")
+    return F.struct(*(d.alias(f"d{i}") for i, d in enumerate(digits)))

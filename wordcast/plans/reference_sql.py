@@ -139,6 +139,58 @@ def _old_new() -> str:
     return f"SELECT * FROM ({old}) o FULL OUTER JOIN ({new}) n USING (w1, w2, w3)"
 
 
+# Every context's list, by rank, from the lines that meet a condition.
+LISTS = "(" + chain("{}") + "\nSELECT corpus, w1, w2, list(w3 ORDER BY rank) AS words FROM top5 GROUP BY corpus, w1, w2)"
+
+# Each day's knowledge bases count the lines of all days up to it, as corpora named "day|corpus".
+LIVE_VERSIONS = chain(ENABLED).replace("FROM valid GROUP BY corpus, trigram", """FROM (
+    SELECT v.version || '|' || corpus AS corpus, trigram, half, occurrences FROM valid JOIN (
+      SELECT DISTINCT CAST(timezone('UTC', loaded_at) AS DATE) AS version FROM ngram_lines) v
+    ON CAST(timezone('UTC', loaded_at) AS DATE) <= v.version)
+  GROUP BY corpus, trigram""") + r""", lists AS (
+  SELECT corpus, w1, w2, list(w3) AS words FROM top5 GROUP BY corpus, w1, w2
+), days AS (
+  SELECT DISTINCT CAST(timezone('UTC', loaded_at) AS DATE) AS version FROM ngram_lines
+), evaluated AS (
+  SELECT f.*, (SELECT max(version) FROM days WHERE version < CAST(timezone('UTC', f.received_at) AS DATE)) AS version
+  FROM (""" + REQUESTS + r""" SELECT * FROM firsts WHERE next_word IS NOT NULL) f
+)
+SELECT e.corpus, e.version, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE list_contains(l.words, e.next_word)) AS BIGINT) AS hits,
+       count(*) FILTER (WHERE list_contains(l.words, e.next_word)) / count(*) AS hit_rate
+FROM evaluated e LEFT JOIN lists l ON l.corpus = e.version || '|' || e.corpus AND l.w1 = e.w1 AND l.w2 = e.w2
+GROUP BY e.corpus, e.version"""
+
+KNESER_NEY = chain(ENABLED) + r""", tri AS (
+  SELECT corpus, split_part(trigram, ' ', 1) AS a, split_part(trigram, ' ', 2) AS b, split_part(trigram, ' ', 3) AS w, r0 + r1 AS c
+  FROM counts WHERE r0 + r1 > 0
+), pairs AS (SELECT corpus, b, w, count(*) AS c FROM tri GROUP BY ALL
+), words AS (SELECT corpus, w, count(*) AS c FROM pairs GROUP BY ALL
+), discounts AS (
+  SELECT corpus, n, CASE WHEN n1 = 0 THEN 0.0 ELSE n1 / (n1 + 2 * n2) END AS d FROM (
+    SELECT corpus, 3 AS n, count(*) FILTER (c = 1) AS n1, count(*) FILTER (c = 2) AS n2 FROM tri GROUP BY corpus
+    UNION ALL SELECT corpus, 2, count(*) FILTER (c = 1), count(*) FILTER (c = 2) FROM pairs GROUP BY corpus)
+), long_contexts AS (
+  SELECT t.corpus, a, b, sum(c) AS s, any_value(d) AS d, any_value(d) * count(*) / sum(c) AS weight
+  FROM tri t JOIN discounts x ON t.corpus = x.corpus AND n = 3 GROUP BY t.corpus, a, b
+), short_contexts AS (
+  SELECT t.corpus, b, sum(c) AS s, any_value(d) AS d, any_value(d) * count(*) / sum(c) AS weight
+  FROM pairs t JOIN discounts x ON t.corpus = x.corpus AND n = 2 GROUP BY t.corpus, b
+), p1 AS (SELECT corpus, w, c / sum(c) OVER (PARTITION BY corpus) AS p FROM words
+), p2 AS (
+  SELECT t.corpus, t.b, t.w, (c - d) / s + weight * p AS p
+  FROM pairs t JOIN short_contexts USING (corpus, b) JOIN p1 USING (corpus, w)
+), p3 AS (
+  SELECT t.corpus, t.a, t.b, t.w, (c - d) / s + weight * p AS p
+  FROM tri t JOIN long_contexts USING (corpus, a, b) JOIN p2 USING (corpus, b, w)
+)
+SELECT corpus, ngram, p, weight FROM (
+  SELECT corpus, w AS ngram, p FROM p1 UNION ALL SELECT corpus, b || ' ' || w, p FROM p2
+  UNION ALL SELECT corpus, a || ' ' || b || ' ' || w, p FROM p3
+) FULL JOIN (
+  SELECT corpus, b AS ngram, weight FROM short_contexts UNION ALL SELECT corpus, a || ' ' || b, weight FROM long_contexts
+) USING (corpus, ngram)"""
+
 ORACLES: dict[str, str] = {
     "read_ngram_records": "SELECT record_id, line FROM ngram_lines WHERE corpus = 'heb-books'",
     "select_corpus": "SELECT record_id, line, corpus, source_file, loaded_at FROM ngram_lines "
@@ -322,4 +374,10 @@ SELECT CAST(s.half AS INTEGER) AS half, s.r, s.n_r, s.t_r,
         WHERE p.corpus = s.corpus AND p.r = s.r) AS deleted,
        CAST(s.r + 1 AS DOUBLE) * CAST(x.n_r AS DOUBLE) / CAST(s.n_r AS DOUBLE) AS good_turing
 FROM stats s LEFT JOIN stats x ON x.corpus = s.corpus AND x.half = s.half AND x.r = s.r + 1""",
+    "refresh_changed_contexts": "SELECT n.* FROM " + LISTS.replace("{}", ENABLED) + " n LEFT JOIN "
+        + LISTS.replace("{}", ENABLED + " AND l.loaded_at < TIMESTAMPTZ '2026-03-15 00:00:00+00'") + """ o
+    ON n.corpus = o.corpus AND n.w1 = o.w1 AND n.w2 = o.w2
+WHERE o.words IS NULL OR o.words <> n.words""",
+    "hit_rate_by_live_version": LIVE_VERSIONS,
+    "kneser_ney_knowledge_base": KNESER_NEY,
 }

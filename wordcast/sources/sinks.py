@@ -116,3 +116,32 @@ def read_published(spark: SparkSession, root: str, name: str, schema) -> DataFra
     if folder is None:
         raise FileNotFoundError(f"no complete version of {name} under {root}")
     return spark.read.schema(schema).parquet(folder)
+
+
+def complete_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Folders of all complete versions of a table, oldest first; the newest
+    attempt of each."""
+    names, base, fs = _version_names(spark, root, name)
+    jvm, found = spark.sparkContext._jvm, {}
+    for n in sorted(names, key=lambda n: int(n[2:].partition("-")[2] or 1)):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(base, f"{n}/_SUCCESS")):
+            found[version_of(n)] = f"{root.rstrip('/')}/{name}/{n}"
+    return [found[v] for v in sorted(found)]
+
+
+def upsert_rows(df: DataFrame, root: str, name: str) -> None:
+    """Add the rows of ``df`` to a stored table, replacing those with the same keys.
+
+    Only the new rows are written, as the table's next version; ``read_upserted`` takes
+    the newest row of each key.
+    """
+    version = next_version(df.sparkSession, root, name)
+    publish_table(df.withColumn("version", F.lit(version)), root, name, version)
+
+
+def read_upserted(spark: SparkSession, root: str, name: str, keys: list[str]) -> DataFrame:
+    """The newest row of each key in a table that ``upsert_rows`` keeps."""
+    rows = spark.read.parquet(*complete_versions(spark, root, name))
+    values = [c for c in rows.columns if c not in (*keys, "version")]
+    newest = F.max_by(F.struct(*values), "version").alias("newest")
+    return rows.groupBy(*keys).agg(newest).select(*keys, *(F.col("newest")[c].alias(c) for c in values))
