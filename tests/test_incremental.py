@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from wordcast import schemas
 from wordcast.plans import build, common, incremental
 from wordcast.sources import tables
 
@@ -87,3 +88,15 @@ def test_resume_recomputes_whatever_follows_a_missing_stage(spark, sf0001, scrat
     os.rename(f"{root}/counts", f"{scratch}/lost")
     assert rows_of(build.resume_knowledge_base(spark, sf0001, output_root=root)) == want
     assert {"counts", "stats.attempt-2", "joined.attempt-2", "probs.attempt-2", "kb.attempt-2"} <= set(os.listdir(root))
+
+
+def test_corrected_lines_reach_the_totals(spark, sf0001, scratch):
+    # A made-up line, delivered again under its key with another count.
+    for version, n in enumerate((5, 7)):
+        folder = f"{scratch}/tables-{version}"
+        os.makedirs(folder)
+        os.symlink(f"{sf0001}/corpus_settings.parquet", f"{folder}/corpus_settings.parquet")
+        row = (1, f"a b c\t2000\t{n}", "eng-books", "f", datetime(2026, 3, 1, tzinfo=timezone.utc))
+        spark.createDataFrame([row], schemas.TABLES["ngram_lines"]).write.parquet(f"{folder}/ngram_lines.parquet")
+        assert rows_of(incremental.merge_new_deliveries(spark, folder, output_root=f"{scratch}/totals")) == [
+            ("eng-books", "a b c", 0, n)]

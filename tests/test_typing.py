@@ -107,3 +107,16 @@ def test_sequence_files_are_loaded_corpus_by_corpus(spark, scratch):
     assert loaded.count() == 8
     assert sorted(r.line for r in tables.read_lines(spark, f"{scratch}/tables").where(F.col("corpus") == "one").collect()) == [
         "", "one line 0\r", "one line 1\r", "one line 2\r"]
+
+
+def test_a_stopped_load_can_be_run_again(spark, scratch, monkeypatch):
+    spark.sparkContext.parallelize([(1 << 40, "a line")], 1).saveAsSequenceFile(f"{scratch}/in")
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(loading.stages, "rename", stop)
+        loading.load_sequence_corpus(spark, f"{scratch}/tables", "one", f"{scratch}/in")
+    for _ in range(2):
+        assert loading.load_sequence_corpus(spark, f"{scratch}/tables", "one", f"{scratch}/in").count() == 1

@@ -39,7 +39,7 @@ def _scored_occurrences(spark: SparkSession, tables_dir: str) -> tuple[DataFrame
     sentences = tables.read_table(spark, tables_dir, "eval_sentences")
     # Tokenized once: the skew-safe join reads the occurrences three times.
     occ = common.materialize(sentence_trigrams(sentences))
-    kb = common.all_kbs(spark, tables_dir)
+    kb = common.materialize(common.all_kbs(spark, tables_dir))
     # Left join on the full trigram: the knowledge base has one row per key,
     # so the join multiplies nothing.  A common phrase may occur in a large
     # share of all sentences; such hot trigrams are served by broadcast.

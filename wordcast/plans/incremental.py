@@ -3,7 +3,7 @@ and refresh the knowledge bases from them.
 
 The stored totals are kept in parts, one for each UTC day of loads, and the
 table is their sum.  A ledger remembers which rows every part was counted from,
-by their number and a checksum of their keys.  A run recounts the parts whose
+by their number and a checksum of them.  A run recounts the parts whose
 rows have changed and leaves all others alone, so each row counts exactly once,
 however often a run is retried and whenever its row arrived.  Withdrawn files
 are parts of their own with negative totals.
@@ -69,8 +69,8 @@ def _day_part() -> Column:
 
 def changed_parts(lines: DataFrame, part: Column, letters: dict[str, str], ledger: dict) -> dict[str, str]:
     """Parts whose rows differ from those the ledger knows, with their new
-    state.  Reads only the key columns; one row per part comes back."""
-    keys = F.xxhash64("record_id", "corpus", "source_file").cast("decimal(38,0)")
+    state.  One row per part comes back."""
+    keys = F.xxhash64("record_id", "corpus", "source_file", "line").cast("decimal(38,0)")
     found = lines.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("rows"), F.sum(keys).alias("keys")).collect()
     alphabets = json.dumps(letters, sort_keys=True)
     states = {r.part: f"{r.rows} {r['keys']} {alphabets}" for r in found}

@@ -34,8 +34,8 @@ def predict_next_words(spark: SparkSession, tables_dir: str, corpus: str = commo
 
 def answered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated requests with their ordered predictions."""
-    requests = dedupe_requests(spark, tables_dir)
-    # One row per known context; read by both paths of the skew-safe join.
+    # Both are read more than once by the skew-safe join.
+    requests = common.materialize(dedupe_requests(spark, tables_dir))
     lists = common.materialize(R.prediction_lists(common.all_kbs(spark, tables_dir), 5))
     return Q.attach_predictions(requests, lists)
 

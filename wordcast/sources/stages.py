@@ -34,6 +34,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder another name, which must be free."""
+    p, fs = _fs(spark, path)
+    if path_exists(spark, new_path) or not fs.rename(p, _fs(spark, new_path)[0]):
+        raise FileExistsError(f"{path} can't be renamed to {new_path}")
+
+
 def marker_time(spark: SparkSession, path: str) -> int:
     """When a file was written, in milliseconds."""
     p, fs = _fs(spark, path)
