@@ -5,17 +5,21 @@ All texts, names, numbers and insults below are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from wordcast.llm import decontamination, language_model, line_dedup, mixing, near_duplicates, quality_rules, toxicity
 
-SCHEMA = "doc_id long, text string, lang string, source string, key string, line string, word string, n long"
+SCHEMA = "doc_id long, text string, lang string, source string, _id string, document string, text_hash string, n long"
 
 
 def documents(spark, texts, sources=("a",)):
@@ -67,15 +71,21 @@ def test_line_runs_agree_for_any_number_of_batches(spark, batches):
 
 # Near duplicates
 
-@settings(max_examples=50, deadline=None)
-@given(st.integers(0, 2**64 - 1), st.lists(st.integers(0, 63), max_size=3))
-def test_masks_cover_every_pair_within_the_radius(value, flipped):
-    other = value
-    for bit in flipped:
-        other ^= 1 << bit
-    masks = near_duplicates.covering_masks(2**64 - 1, 3)
-    assert len(masks) == 15
-    assert any(value & m == other & m for m in masks)
+def test_masks_cover_every_pair_within_the_radius():
+    masks = np.array(near_duplicates.covering_masks(2**64 - 1, 3), dtype=np.uint64)
+    flipped = np.array([1 << a | 1 << b | 1 << c for a, b, c in combinations(range(64), 3)], dtype=np.uint64)
+    assert len(masks) == 15 and len(flipped) == 41_664
+    assert ((flipped & masks[:, None]) == 0).any(axis=0).all()
+
+
+def test_fingerprints_follow_their_definition():
+    rng = random.Random(9)
+    for text in ["", " \t", "One", "one TWO", "É é É é", *(" ".join(rng.choice("a b C d".split()) for _ in range(n)) for n in range(3, 40))]:
+        words = "".join(c.lower() if c < "\x80" else c for c in text).split()
+        shingles = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or [" ".join(words)] * bool(words)
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert near_duplicates.simhash(text.encode()) % 2**64 == bits
 
 
 @pytest.mark.parametrize("block", [4, 4096])
@@ -204,34 +214,83 @@ def test_passages_are_cut_at_code_points_in_any_shard(spark):
         0: "\U0001f600 é ! \U0001f600ü;  é", 1: "", 2: None, 3: ""}
 
 
+def test_repeated_rows_are_taken_one_by_one(spark):
+    # Half of source "a" is one row, repeated; its target is an odd share of its size.
+    rows = [(0, "same words here", "a")] * 250 + [(i, f"w{i} x y", "a") for i in range(1, 251)]
+    rows += [(i, f"w{i} x y", "b") for i in range(1000, 1100)] + [(None, None, None)] * 3
+    docs = spark.createDataFrame([(*r, "clash", 5, "z") for r in rows],
+                                 "doc_id long, text string, source string, document string, _copy int, _id string")
+    plan = mixing.plan_mix(docs, weights=(1, 3)).toPandas()
+    taken = (plan["size"] * plan["copies"] * plan["rows"]).groupby(plan["source"]).sum()
+    assert plan["rows"].sum() == len(rows)
+    assert all(abs(taken - plan.groupby("source")["target"].first()) <= 6)
+    mixed = mixing.mix(docs, weights=(1, 3))
+    assert mixed.columns == [*docs.columns, "finish"]
+    counts = Counter(r.doc_id for r in mixed.collect())
+    expected = (plan["copies"] * plan["rows"]).groupby(plan["doc_id"]).sum()
+    assert counts == {int(i): int(n) for i, n in expected.items() if n}
+
+
 # Language model
 
-def test_scores_are_probabilities_and_beat_word_frequencies(spark):
+def test_scores_beat_word_frequencies(spark):
     rng = random.Random(6)
     sides = ["red blue green".split(), "runs walks swims".split()]
     texts = [" ".join(rng.choice(sides[k % 2]) for k in range(30)) for _ in range(60)]
-    docs = documents(spark, texts)
-    scored = language_model.score_texts(docs, docs.where("doc_id < 50"), classes=4).where("doc_id >= 50").toPandas()
-    assert (scored["n_tokens"] == 31).all() and (scored["n_known"] == 31).all()
-    assert scored["train_tokens"].iloc[0] == 50 * 31
-    assert (scored["score"] > scored["base_score"] + 5).all()
-    words = sorted({w for s in sides for w in s}) + ["unseen"]
-    tries = documents(spark, ["red " + w for w in words] + ["red"])
-    model = language_model.score_texts(tries, docs.where("doc_id < 50"), classes=4).toPandas()
-    end = model["score"].iloc[-1]
-    assert end < 0 and (model["score"] < 0).all()
+    counts = Counter(w for t in texts[:50] for w in [*t.split(), ""])
+    texts += ["red unseen", None, "RED  red"]
+    rows = language_model.score_texts(documents(spark, texts), F.col("doc_id") < 50, classes=4).collect()
+    for r in rows:
+        tokens = [*(texts[r.doc_id] or "").lower().split(), ""]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(t in counts for t in tokens), 50 * 31)
+        assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (50 * 31 + len(counts) + 1)) for t in tokens))
+        assert r.score < 0
+    assert len(rows) == len(texts)
+    assert all(r.score > r.base_score + 5 for r in rows if 50 <= r.doc_id < 60)
+
+
+def test_probabilities_of_all_words_after_each_class_sum_to_one():
+    # Two rare words, the end of texts and four words in two classes; the last one is unseen.
+    count = np.array([1, 1, 9, 5, 3, 8, 2, 0])
+    own = np.array([0, 0, 1, 2, 2, 3, 3, 0])
+    table = np.random.default_rng(1).multinomial(1, np.full(4, 0.25), 0).sum(axis=0) + np.diag([2, 9, 8, 10])
+    model = language_model.ClassModel.of(table, 2, int(count.sum()), 7, 0.9)
+    for before in range(4):
+        assert [p.sum() for p in model.probabilities(np.full(8, before), own, count)] == pytest.approx([1, 1])
+
+
+def test_exchange_raises_the_likelihood_until_no_single_move_does():
+    rng = np.random.default_rng(2)
+    context, word = np.divmod(np.unique(rng.integers(0, 900, 400)), 30)
+    n = rng.integers(1, 50, len(word))
+    start = np.append([0, 1], 2 + np.arange(28) % 4)
+
+    def score(word_class):
+        return language_model.likelihood(language_model.class_table(6, word_class, context, word, n))
+
+    sweeps = list(language_model.exchange(6, start, context, word, n, sweeps=100))
+    scores = [score(start), *map(score, sweeps)]
+    assert all(b >= a - 1e-6 for a, b in zip(scores, scores[1:])) and scores[-1] > scores[0]
+    assert (sweeps[-1][:2] == [0, 1]).all() and len(sweeps) < 100
+    for w in range(2, 30):
+        for other in range(2, 6):
+            moved = sweeps[-1].copy()
+            moved[w] = other
+            assert score(moved) <= scores[-1] + 1e-4
 
 
 @pytest.mark.parametrize("block_tokens", [1 << 19, 1])
-def test_words_that_are_not_frequent_have_classes_and_are_contexts(spark, monkeypatch, block_tokens):
-    monkeypatch.setattr(language_model, "MIN_SHARE", 0.02)
+def test_words_outside_the_core_have_classes_and_are_contexts(spark, monkeypatch, block_tokens):
+    monkeypatch.setattr(language_model, "CORE_WORDS", 10)
+    monkeypatch.setattr(language_model, "SHARED_WORDS", 15)
     monkeypatch.setattr(language_model, "BLOCK_TOKENS", block_tokens)
     rng = random.Random(8)
     # Made-up words: of each kind, 5 are frequent and 30 have a share of less than 0.01.
     kinds = [[f"{kind}{i}" for i in range(35)] for kind in ("noun", "verb")]
     texts = [" ".join(rng.choice(rng.choice((kinds[k % 2][:5], kinds[k % 2][5:]))) for k in range(40)) for _ in range(120)]
-    tries = documents(spark, ["noun11 verb12", "noun11 noun12", "noun11 unseen"])
-    rows = {r.doc_id: r for r in language_model.score_texts(tries, documents(spark, texts), classes=4).collect()}
+    tries = ["noun11 verb12", "noun11 noun12", "noun11 unseen"]
+    rows = {r.doc_id: r for r in language_model.score_texts(
+        documents(spark, tries + texts), F.col("doc_id") > 2, classes=4).collect()}
     assert rows[0].score > rows[1].score + 1
     assert [rows[i].n_known for i in range(3)] == [3, 3, 2]
 
@@ -268,7 +327,7 @@ OPERATORS = {
     "groups": lambda s, d: near_duplicates.near_duplicate_groups(d),
     "toxicity": lambda s, d: toxicity.rate_toxicity(d, toxicity.fit_severity(d, labels(s, [0, 1, 0]))),
     "benchmark": lambda s, d: decontamination.remove_benchmark(d, benchmark(s, ["same words", None])),
-    "scores": lambda s, d: language_model.score_texts(d, d, classes=2),
+    "scores": lambda s, d: language_model.score_texts(d, F.lit(True), classes=2),
     "quality": lambda s, d: quality_rules.judge_quality(d),
 }
 

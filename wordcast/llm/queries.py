@@ -81,7 +81,7 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     from six sevenths of the documents, chosen by a checksum of their ids."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
-    return language_model.score_texts(docs, docs.where(~held_out)).select(
+    return language_model.score_texts(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
