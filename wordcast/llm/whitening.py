@@ -13,6 +13,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import Matrices
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -86,7 +87,7 @@ def whiten(vectors: DataFrame, components: int = 4, steps: int = 256) -> DataFra
         F.zip_with("x", means, lambda c, mean: c.cast("double") - mean)).alias("vector"))
     # Positions count from 1; the matrix has an empty row 0, which adds nothing to sums.
     matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(centred, "vector"), n + 1, width).toBlockMatrix(
-        BLOCK_ROWS, width)
+        BLOCK_ROWS, width).persist(StorageLevel.MEMORY_AND_DISK)
     values, directions = np.linalg.eigh(_scatter(matrix) / n)
     largest = [i for i in np.argsort(-values, kind="stable")[:components]
                if values[i] > width * np.finfo(float).eps * values.max()]
@@ -94,7 +95,8 @@ def whiten(vectors: DataFrame, components: int = 4, steps: int = 256) -> DataFra
         return spark.createDataFrame([], schema)
     whitener = directions[:, largest] / np.sqrt(values[largest])
     block = Matrices.dense(width, len(largest), whitener.ravel(order="F"))
-    projected = matrix.multiply(BlockMatrix(spark.sparkContext.parallelize([((0, 0), block)], 1), width, len(largest)))
+    projected = matrix.multiply(BlockMatrix(spark.sparkContext.parallelize([((0, 0), block)], 1), width, len(largest))).persist(
+        StorageLevel.MEMORY_AND_DISK)
     error = float(np.abs(_scatter(projected) / n - np.eye(len(largest))).max())
     coordinates = projected.toIndexedRowMatrix().rows.map(lambda r: (r.index, r.vector.toArray().tolist()))
     found = stored(
