@@ -52,7 +52,7 @@ def fit_model(trigrams: DataFrame) -> tuple[dict[int, DataFrame], dict[int, Data
     return {1: words, 2: pairs, 3: smoothed(trigrams, weights[2], ["w1", "w2"], pairs, ["w2", "w3"])}, weights
 
 
-def trigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _trigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``corpus, w1, w2, w3, c`` of the enabled corpora, computed once."""
     counts = common.counts_of(tables.read_lines(spark, tables_dir), common.enabled_letters(spark, tables_dir))
     found = R.split_words(counts.where("r0 + r1 > 0").withColumn("p", F.col("r0") + F.col("r1")))
@@ -62,7 +62,7 @@ def trigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kneser_ney_knowledge_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per enabled corpus, the probability ``p`` of every known trigram, pair and word after its context, and the
     ``weight`` of every context: what a word unseen after it has of its probability after the shorter context."""
-    ngrams, weights = fit_model(trigram_counts(spark, tables_dir))
+    ngrams, weights = fit_model(_trigram_counts(spark, tables_dir))
     names = {1: ("w3",), 2: ("w2", "w3"), 3: ("w1", "w2", "w3")}
     probabilities = [ngrams[n].select("corpus", F.concat_ws(" ", *names[n]).alias("ngram"), "p") for n in names]
     contexts = [weights[n].select("corpus", F.concat_ws(" ", *names[3][2 - n:2]).alias("ngram"), "weight") for n in weights]
