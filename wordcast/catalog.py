@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from wordcast.plans import (approx, audit, build, changes, corrections, evaluation, incremental, interpolation, intervals,
-                            kneser_ney, loading, serving, smoothing, steps, typing, versions)
+from wordcast.plans import (adaptation, approx, audit, build, changes, completions, corrections, evaluation, incremental,
+                            interpolation, intervals, kneser_ney, loading, pruning, serving, smoothing, steps, typing, versions)
 from wordcast.streaming import lines as stream_lines
 from wordcast.streaming import requests as stream_requests
 
 _MODULES = (build, steps, serving, evaluation, audit, approx, incremental, interpolation, loading,
-            smoothing, typing, changes, corrections, versions, kneser_ney, intervals, stream_lines, stream_requests)
+            smoothing, typing, changes, corrections, versions, kneser_ney, intervals, pruning,
+            completions, adaptation, stream_lines, stream_requests)
 
 
 def jobs() -> dict:

@@ -121,6 +121,13 @@ def is_valid_for_corpus(letters: Mapping[str, str], line: Column | str = "line",
     return _per_corpus(letters, lambda l: is_valid_line(l, line), F.lit(False), corpus)
 
 
+def is_word_for_corpus(letters: Mapping[str, str], word: Column | str, corpus: Column | str = "corpus") -> Column:
+    """True for one or more letters of the row's own corpus and nothing else."""
+    word = F.col(word) if isinstance(word, str) else word
+    return _per_corpus(letters, lambda l: F.coalesce(word.rlike(rf"\A(?:{check_letter_regex(l)})+\z"), F.lit(False)),
+                       F.lit(False), corpus)
+
+
 def half_of(record_id: Column | str = "record_id") -> Column:
     """Half 0 for keys whose truncated remainder mod 2 is 1 (odd non-negative
     keys), half 1 otherwise, so negative odd keys land in half 1."""

@@ -33,11 +33,12 @@ def context_weights(counts: DataFrame, *context: str) -> DataFrame:
 
 
 def smoothed(counts: DataFrame, weights: DataFrame, context: list[str], lower: DataFrame, shorter: list[str]) -> DataFrame:
-    """``counts`` with ``s`` of their context and ``p``; ``lower`` has the probabilities of the ``shorter`` n-grams."""
+    """``counts`` with ``p``, the ``s``, ``d`` and ``weight`` of their context, and ``lower``, the probability of
+    the ``shorter`` n-gram, which the table ``lower`` has as ``p``."""
     held = common.materialize(hot_key_join(counts, weights, ["corpus", *context]))
     lower = lower.select("corpus", *shorter, F.col("p").alias("lower"))
     return hot_key_join(held, lower, ["corpus", *shorter]).withColumn(
-        "p", (F.col("c") - F.col("d")) / F.col("s") + F.col("weight") * F.col("lower")).drop("d", "weight", "lower")
+        "p", (F.col("c") - F.col("d")) / F.col("s") + F.col("weight") * F.col("lower"))
 
 
 def fit_model(trigrams: DataFrame) -> tuple[dict[int, DataFrame], dict[int, DataFrame]]:
@@ -48,11 +49,11 @@ def fit_model(trigrams: DataFrame) -> tuple[dict[int, DataFrame], dict[int, Data
     total = words.groupBy("corpus").agg(F.sum("c").alias("s"))
     words = words.join(F.broadcast(total), "corpus").select("corpus", "w3", (F.col("c") / F.col("s")).alias("p"))
     weights = {1: common.materialize(context_weights(pairs, "w2")), 2: common.materialize(context_weights(trigrams, "w1", "w2"))}
-    pairs = common.materialize(smoothed(pairs, weights[1], ["w2"], words, ["w3"]))
+    pairs = common.materialize(smoothed(pairs, weights[1], ["w2"], words, ["w3"]).select("corpus", "w2", "w3", "p"))
     return {1: words, 2: pairs, 3: smoothed(trigrams, weights[2], ["w1", "w2"], pairs, ["w2", "w3"])}, weights
 
 
-def _trigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``corpus, w1, w2, w3, c`` of the enabled corpora, computed once."""
     counts = common.counts_of(tables.read_lines(spark, tables_dir), common.enabled_letters(spark, tables_dir))
     found = R.split_words(counts.where("r0 + r1 > 0").withColumn("p", F.col("r0") + F.col("r1")))
@@ -62,7 +63,7 @@ def _trigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kneser_ney_knowledge_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per enabled corpus, the probability ``p`` of every known trigram, pair and word after its context, and the
     ``weight`` of every context: what a word unseen after it has of its probability after the shorter context."""
-    ngrams, weights = fit_model(_trigram_counts(spark, tables_dir))
+    ngrams, weights = fit_model(trigram_counts(spark, tables_dir))
     names = {1: ("w3",), 2: ("w2", "w3"), 3: ("w1", "w2", "w3")}
     probabilities = [ngrams[n].select("corpus", F.concat_ws(" ", *names[n]).alias("ngram"), "p") for n in names]
     contexts = [weights[n].select("corpus", F.concat_ws(" ", *names[3][2 - n:2]).alias("ngram"), "weight") for n in weights]

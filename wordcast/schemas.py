@@ -104,6 +104,14 @@ PREDICTION_LISTS = T.StructType([
     T.StructField("probs", T.ArrayType(T.DoubleType())),
 ])
 
+COMPLETIONS = T.StructType([
+    T.StructField("corpus", T.StringType()),
+    T.StructField("w1", T.StringType()),
+    T.StructField("w2", T.StringType()),
+    T.StructField("prefix", T.StringType()),
+    T.StructField("words", T.ArrayType(T.StringType())),
+])
+
 TRIGRAM_COUNTS = T.StructType([
     T.StructField("record_id", T.LongType()),
     T.StructField("source_file", T.StringType()),
