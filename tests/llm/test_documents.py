@@ -151,9 +151,29 @@ def test_toxicity_learns_words_and_grades(spark):
     assert rows[294].severity > rows[297].severity > rows[298].severity
 
 
-def test_without_toxic_labels_nothing_is_toxic(spark):
+def test_grades_come_from_models_of_other_labels():
+    # The first feature marks toxic rows in both parts, the second only in part 0, where no model that grades it saw it.
+    x = np.array([[1.0, 0, 0], [1, 1, 0], [0, 1, 0], [0, 0, 1], [0, 0, 0]] * 40)
+    toxic, part = np.array([1, 1, 1, 0, 0] * 40), np.repeat([0, 1], 100)
+    x[part == 1, 1] = 0
+    toxic[(part == 1) & (x[:, 0] == 0)] = 0
+    grade = toxicity.grade_toxic(x, toxic, part, 2)
+    assert (grade[toxic == 0] == 0).all() and (grade[toxic == 1] > 0).all()
+    unsure = (part == 0) & (x[:, 0] == 0) & (x[:, 1] == 1)
+    assert grade[unsure].max() <= grade[(part == 0) & (x[:, 0] == 1)].min()
+
+
+def test_words_that_differ_after_many_letters_count(spark):
+    texts = [f"some plain text {'undergroundling' if i % 3 == 0 else 'undergroundwork'}" for i in range(120)]
+    docs = documents(spark, texts)
+    model = toxicity.fit_severity(docs, labels(spark, [int(i % 3 == 0) for i in range(90)]))
+    assert all(r.toxic == (r.doc_id % 3 == 0) for r in toxicity.rate_toxicity(docs, model).collect())
+
+
+@pytest.mark.parametrize("toxic", [0, 1])
+def test_without_both_labels_nothing_is_toxic(spark, toxic):
     docs = documents(spark, ["a b", "c d"])
-    model = toxicity.fit_severity(docs, labels(spark, [0, 0]))
+    model = toxicity.fit_severity(docs, labels(spark, [toxic, toxic]))
     assert not any(r.toxic for r in toxicity.rate_toxicity(docs, model).collect())
 
 

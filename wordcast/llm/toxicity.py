@@ -2,10 +2,10 @@
 
 The model has one weight per feature and one threshold per grade:
 P(grade >= k) = sigmoid(score - threshold_k).  The grades share the weights.
-Features are the beginnings of words, so that inflected and compound forms
-count too; a beginning is used when its presence is significantly tied to toxic
-labels.  Grades come from the labels: 0 for clean documents, and for toxic
-ones 1 to ``grades`` by how many different features they hold.
+Features are words and their beginnings, so that inflected and compound forms
+count too; one is used when its presence is significantly tied to toxic
+labels.  Labels only say whether a document is toxic.  Clean ones have grade 0, toxic
+ones 1 to ``grades`` by how sure of it a model is that was fitted on other labels.
 """
 
 from __future__ import annotations
@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from wordcast.llm.storage import stored
 
 _WORD = re.compile(r"[^\W\d_]+")
-# Letters of a word's beginnings; a shorter word is its own only beginning.
+# Letters of the beginnings that count beside the whole word.
 _LENGTHS = range(4, 9)
 
 
 def _beginnings(text: str) -> set[str]:
     words = set(_WORD.findall(text.lower()))
-    return {w[:n] for n in _LENGTHS for w in words}
+    return words.union(w[:n] for n in _LENGTHS for w in words)
 
 
 @dataclass(frozen=True)
@@ -50,19 +50,23 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, ridge: float = 1e
     all but the first are sums of positive gaps."""
     rows, n = np.unique(np.column_stack([x, grade]), axis=0, return_counts=True)
     x, grade, share = rows[:, :-1], rows[:, -1].astype(int), n / n.sum()
+    # Few features are present in a row, so products go over those alone.
+    at, feature = np.nonzero(x)
+    value = x[at, feature]
     theta = np.concatenate([np.zeros(x.shape[1]), [1.0], np.zeros(grades - 1)])
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for t in range(1, steps + 1):
         w, gaps = theta[:x.shape[1]], np.exp(theta[x.shape[1] + 1:])
         cuts = np.concatenate([[-np.inf], theta[x.shape[1]] + np.concatenate([[0.0], np.cumsum(gaps)]), [np.inf]])
-        score = x @ w
+        score = np.bincount(at, value * w[feature], len(x))
         with np.errstate(over="ignore"):
             below, above = (1 / (1 + np.exp(score - cuts[grade + d])) for d in (0, 1))
         p = np.maximum(above - below, 1e-12)
         d_above, d_below = share * above * (1 - above) / p, share * below * (1 - below) / p
         by_cut = np.bincount(grade + 1, d_above, grades + 2) - np.bincount(grade, d_below, grades + 2)
         by_cut = by_cut[1:-1]
-        slope = np.concatenate([x.T @ (d_below - d_above) - ridge * w, [by_cut.sum()],
+        by_feature = np.bincount(feature, value * (d_below - d_above)[at], x.shape[1])
+        slope = np.concatenate([by_feature - ridge * w, [by_cut.sum()],
                                 gaps * np.cumsum(by_cut[::-1])[::-1][1:]])
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         theta = theta + rate * first / (1 - 0.9**t) / (np.sqrt(second / (1 - 0.999**t)) + 1e-8)
@@ -70,12 +74,23 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, ridge: float = 1e
     return theta[:x.shape[1]], theta[x.shape[1]] + np.concatenate([[0.0], np.cumsum(gaps)])
 
 
+def grade_toxic(x: np.ndarray, toxic: np.ndarray, part: np.ndarray, grades: int) -> np.ndarray:
+    """0 for clean rows, and for toxic ones 1 to ``grades`` in equal shares, by their log-odds of being toxic in a
+    model fitted on the rows of the other ``part`` (0 or 1)."""
+    odds = np.zeros(len(x))
+    for p in (0, 1):
+        weights, (threshold,) = fit_ordinal(x[part != p], toxic[part != p], 1)
+        odds[part == p] = x[part == p] @ weights - threshold
+    steps = np.quantile(odds[toxic > 0], np.arange(1, grades) / grades)
+    return np.where(toxic > 0, 1 + np.searchsorted(steps, odds, side="left"), 0)
+
+
 def fit_severity(docs: DataFrame, labels: DataFrame, grades: int = 2, max_labelled: int = 10_000,
-                 max_features: int = 1000, min_evidence: float = 15.0) -> SeverityModel:
+                 min_evidence: float = 15.0) -> SeverityModel:
     """Fit on at most ``max_labelled`` labelled documents, those with the
     smallest hashed ids.  ``min_evidence`` is the least G-test value of a
-    feature.  Without any toxic document or feature, nothing is
-    ever toxic.  Rows with a null id, label or text are not learned from.
+    feature.  Without any toxic document, any clean one or any feature, nothing
+    is ever toxic.  Rows with a null id, label or text are not learned from.
     """
     sample = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -86,7 +101,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grades: int = 2, max_labell
         return pd.Series([sorted(_beginnings(t)) for t in text], dtype=object)
 
     rows = stored(docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id")
-                  .select("toxic", words("text").alias("words")), "labelled-words")
+                  .select("toxic", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(2)).alias("part"), words("text").alias("words")),
+                  "labelled-words")
     total, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     never = SeverityModel({}, tuple(50.0 + k for k in range(grades)))
     if not toxic or toxic == total:
@@ -100,20 +116,20 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grades: int = 2, max_labell
 
     evidence = 2 * (term(F.col("k"), F.col("n") * share) + term(F.col("n") - F.col("k"), F.col("n") * (1 - share)))
     picked = [r.word for r in seen.where(F.col("k") > F.col("n") * share).withColumn("g", evidence)
-              .where(F.col("g") >= min_evidence).orderBy(F.desc("g"), "word").limit(max_features).select("word").collect()]
+              .where(F.col("g") >= min_evidence).orderBy("word").select("word").collect()]
     if not picked:
         return never
     index = F.array(*(F.lit(w) for w in picked))
-    found = rows.select("toxic", F.array_intersect("words", index).alias("words")).toPandas()
+    found = rows.select("toxic", "part", F.array_intersect("words", index).alias("words")).toPandas()
     at = {w: i for i, w in enumerate(picked)}
     x = np.zeros((len(found), len(picked)))
     for i, row in enumerate(found["words"]):
         x[i, [at[w] for w in row]] = 1
-    hits, is_toxic = x.sum(axis=1), found["toxic"].to_numpy() > 0
-    steps = np.quantile(hits[is_toxic], np.arange(1, grades) / grades)
-    grade = np.where(is_toxic, 1 + np.searchsorted(steps, hits, side="left"), 0)
+    # Beginnings of one word are often found in the same documents: they are fitted as one and share its weight.
+    x, alike, n = np.unique(x, axis=1, return_inverse=True, return_counts=True)
+    grade = grade_toxic(x, (found["toxic"].to_numpy() > 0).astype(int), found["part"].to_numpy(), grades)
     weights, thresholds = fit_ordinal(x, grade, grades)
-    return SeverityModel(dict(zip(picked, weights.tolist())), tuple(thresholds.tolist()))
+    return SeverityModel(dict(zip(picked, (weights / n)[alike].tolist())), tuple(thresholds.tolist()))
 
 
 def rate_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
