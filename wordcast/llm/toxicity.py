@@ -45,27 +45,26 @@ class SeverityModel:
 
 def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, ridge: float = 1e-5,
                 steps: int = 2000, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds of the cumulative-link model, by Adam on the
-    mean log-likelihood with a ridge penalty.  Thresholds stay in order since
+    """Weights and thresholds of the cumulative-link model for the features
+    present in each row (``x`` is 0 or 1), by Adam on the mean log-likelihood with a ridge penalty.  Thresholds stay in order since
     all but the first are sums of positive gaps."""
-    rows, n = np.unique(np.column_stack([x, grade]), axis=0, return_counts=True)
+    rows, n = np.unique(np.column_stack([x, grade.astype(x.dtype)]), axis=0, return_counts=True)
     x, grade, share = rows[:, :-1], rows[:, -1].astype(int), n / n.sum()
     # Few features are present in a row, so products go over those alone.
     at, feature = np.nonzero(x)
-    value = x[at, feature]
     theta = np.concatenate([np.zeros(x.shape[1]), [1.0], np.zeros(grades - 1)])
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for t in range(1, steps + 1):
         w, gaps = theta[:x.shape[1]], np.exp(theta[x.shape[1] + 1:])
         cuts = np.concatenate([[-np.inf], theta[x.shape[1]] + np.concatenate([[0.0], np.cumsum(gaps)]), [np.inf]])
-        score = np.bincount(at, value * w[feature], len(x))
+        score = np.bincount(at, w[feature], len(x))
         with np.errstate(over="ignore"):
             below, above = (1 / (1 + np.exp(score - cuts[grade + d])) for d in (0, 1))
         p = np.maximum(above - below, 1e-12)
         d_above, d_below = share * above * (1 - above) / p, share * below * (1 - below) / p
         by_cut = np.bincount(grade + 1, d_above, grades + 2) - np.bincount(grade, d_below, grades + 2)
         by_cut = by_cut[1:-1]
-        by_feature = np.bincount(feature, value * (d_below - d_above)[at], x.shape[1])
+        by_feature = np.bincount(feature, (d_below - d_above)[at], x.shape[1])
         slope = np.concatenate([by_feature - ridge * w, [by_cut.sum()],
                                 gaps * np.cumsum(by_cut[::-1])[::-1][1:]])
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
@@ -80,7 +79,8 @@ def grade_toxic(x: np.ndarray, toxic: np.ndarray, part: np.ndarray, grades: int)
     odds = np.zeros(len(x))
     for p in (0, 1):
         weights, (threshold,) = fit_ordinal(x[part != p], toxic[part != p], 1)
-        odds[part == p] = x[part == p] @ weights - threshold
+        at, feature = np.nonzero(x[part == p])
+        odds[part == p] = np.bincount(at, weights[feature], (part == p).sum()) - threshold
     steps = np.quantile(odds[toxic > 0], np.arange(1, grades) / grades)
     return np.where(toxic > 0, 1 + np.searchsorted(steps, odds, side="left"), 0)
 
@@ -122,7 +122,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grades: int = 2, max_labell
     index = F.array(*(F.lit(w) for w in picked))
     found = rows.select("toxic", "part", F.array_intersect("words", index).alias("words")).toPandas()
     at = {w: i for i, w in enumerate(picked)}
-    x = np.zeros((len(found), len(picked)))
+    # One byte for each feature of a labelled document.
+    x = np.zeros((len(found), len(picked)), np.int8)
     for i, row in enumerate(found["words"]):
         x[i, [at[w] for w in row]] = 1
     # Beginnings of one word are often found in the same documents: they are fitted as one and share its weight.
