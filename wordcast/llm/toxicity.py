@@ -46,8 +46,9 @@ class SeverityModel:
 def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, ridge: float = 1e-5,
                 steps: int = 2000, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of the cumulative-link model for the features
-    present in each row (``x`` is 0 or 1), by Adam on the mean log-likelihood with a ridge penalty.  Thresholds stay in order since
-    all but the first are sums of positive gaps."""
+    present in each row (``x`` is 0 or 1), by Adam on the mean log-likelihood
+    with a ridge penalty.  Thresholds stay in order since all but the first are
+    sums of positive gaps."""
     rows, n = np.unique(np.column_stack([x, grade.astype(x.dtype)]), axis=0, return_counts=True)
     x, grade, share = rows[:, :-1], rows[:, -1].astype(int), n / n.sum()
     # Few features are present in a row, so products go over those alone.
