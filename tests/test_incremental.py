@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wordcast import schemas
 from wordcast.plans import build, common, incremental
-from wordcast.sources import tables
+from wordcast.sources import sinks, tables
 
 
 def rows_of(df):
@@ -100,3 +100,26 @@ def test_corrected_lines_reach_the_totals(spark, sf0001, scratch):
         spark.createDataFrame([row], schemas.TABLES["ngram_lines"]).write.parquet(f"{folder}/ngram_lines.parquet")
         assert rows_of(incremental.merge_new_deliveries(spark, folder, output_root=f"{scratch}/totals")) == [
             ("eng-books", "a b c", 0, n)]
+
+
+def test_days_are_counted_in_one_pass_and_published_one_by_one(spark, sf0001, scratch, monkeypatch):
+    root, passes, parse = f"{scratch}/refresh", [], incremental.C.parse_lines
+    monkeypatch.setattr(incremental.C, "parse_lines", lambda *a, **k: passes.append(1) or parse(*a, **k))
+    # Made-up lines: (key, line, day); the last two arrive later, one of them for a day merged before.
+    lines = [(1, "a b c\t2000\t3", 1), (2, "a b c\t2000\t2", 1), (3, "a b d\t2000\t3", 2), (4, "a b d\t2001\t1", 3),
+             (5, "a b c\t2001\t4", 3), (6, "a b e\t2001\t2", 2), (7, "a b e\t2001\t2", 4)]
+    published = []
+    for n in (5, 7):
+        folder = f"{scratch}/tables-{n}"
+        os.makedirs(folder)
+        os.symlink(f"{sf0001}/corpus_settings.parquet", f"{folder}/corpus_settings.parquet")
+        rows = [(key, line, "eng-books", "f", datetime(2026, 3, day, tzinfo=timezone.utc)) for key, line, day in lines[:n]]
+        spark.createDataFrame(rows, schemas.TABLES["ngram_lines"]).write.parquet(f"{folder}/ngram_lines.parquet")
+        passes.clear()
+        incremental.refresh_knowledge_base(spark, folder, output_root=root)
+        assert len(passes) == 1
+        versions = sinks.complete_versions(spark, root, "knowledge_bases")
+        published += [rows_of(spark.read.parquet(v)) for v in versions[len(published):]]
+    merged = [{1, 2}, {1, 2, 3}, {1, 2, 3, 4, 5}, {1, 2, 3, 4, 5, 6}, {1, 2, 3, 4, 5, 6, 7}]
+    letters, all_lines = common.enabled_letters(spark, folder), tables.read_lines(spark, folder)
+    assert published == [rows_of(common.knowledge_base(all_lines.where(F.col("record_id").isin(list(m))), letters)) for m in merged]

@@ -9,7 +9,9 @@ however often a run is retried and whenever its row arrived.  Withdrawn files
 are parts of their own with negative totals.
 
 A new part becomes visible with the ledger version that names it, written last.
-Knowledge bases are recomputed from the totals, never from all history.
+Knowledge bases are recomputed from the totals, never from all history.  Where
+several days are merged in turn, their lines are counted in one pass and the
+trigrams brought together once for all days, so a day costs no shuffle of them.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import json
 import uuid
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordcast import schemas
@@ -30,6 +32,7 @@ from wordcast.session import new_run_root
 from wordcast.sources import sinks, stages, tables
 
 PART = "corpus string, trigram string, half int, occurrences bigint, records bigint, part string, run string"
+STEPS = "corpus string, trigram string, r0 bigint, r1 bigint, since string, until string"
 DAY, WITHDRAWN = "day ", "withdrawn "
 
 
@@ -77,11 +80,10 @@ def changed_parts(lines: DataFrame, part: Column, letters: dict[str, str], ledge
     return {p: s for p, s in sorted(states.items()) if ledger.get(p, {}).get("rows") != s}
 
 
-def store_parts(spark: SparkSession, root: str, lines: DataFrame, part: Column, letters: dict[str, str],
-                changed: dict[str, str], sign: int = 1) -> None:
-    """Count the ``changed`` parts of ``lines`` and enter them in the ledger."""
-    if not changed:
-        return
+def count_parts(spark: SparkSession, root: str, lines: DataFrame, part: Column, letters: dict[str, str],
+                changed: dict[str, str], sign: int = 1) -> str:
+    """Count the ``changed`` parts of ``lines`` in one pass; returns the run
+    whose folder holds them, which nothing reads before the ledger names it."""
     run = uuid.uuid4().hex
     rows = lines.withColumn("part", part).where(F.col("part").isin(list(changed)))
     parsed = C.split_corpus(C.parse_lines(rows, letters, keep=("corpus", "part")))
@@ -89,28 +91,84 @@ def store_parts(spark: SparkSession, root: str, lines: DataFrame, part: Column,
      .agg((F.sum("occurrences") * sign).cast("bigint").alias("occurrences"),
           (F.count(F.lit(1)) * sign).cast("bigint").alias("records"))
      .withColumn("run", F.lit(run)).write.mode("errorifexists").parquet(f"{stages.stage_path(root, 'parts')}/{run}"))
+    return run
+
+
+def enter_parts(spark: SparkSession, root: str, changed: dict[str, str], run: str) -> None:
+    """Merge counted parts into the totals by naming them in the ledger."""
     _, ledger = read_ledger(spark, root)
     _write_ledger(spark, root, ledger | {p: {"rows": s, "run": run} for p, s in changed.items()})
 
 
+def store_parts(spark: SparkSession, root: str, lines: DataFrame, part: Column, letters: dict[str, str],
+                changed: dict[str, str], sign: int = 1) -> None:
+    """Count the ``changed`` parts of ``lines`` and enter them in the ledger."""
+    if changed:
+        enter_parts(spark, root, changed, count_parts(spark, root, lines, part, letters, changed, sign))
+
+
+def _read_parts(spark: SparkSession, root: str, runs: set[str]) -> DataFrame:
+    return spark.read.schema(PART).parquet(*(f"{stages.stage_path(root, 'parts')}/{run}" for run in sorted(runs)))
+
+
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
     """The stored totals: the sum of all parts in the ledger.  A trigram whose
     records were all withdrawn is gone; one with a zero total stays."""
     _, ledger = read_ledger(spark, root)
     if not ledger:
         return spark.createDataFrame([], schemas.HALF_TOTALS)
-    runs = sorted({entry["run"] for entry in ledger.values()})
     # One row per day of loads or withdrawn file.
     valid = spark.createDataFrame([(p, entry["run"]) for p, entry in ledger.items()], "part string, run string")
-    rows = spark.read.schema(PART).parquet(*(f"{stages.stage_path(root, 'parts')}/{run}" for run in runs))
+    rows = _read_parts(spark, root, {entry["run"] for entry in ledger.values()})
     return (rows.join(F.broadcast(valid), ["part", "run"], "left_semi").groupBy("corpus", "trigram", "half")
             .agg(F.sum("occurrences").cast("bigint").alias("occurrences"), F.sum("records").alias("records"))
             .where(F.col("records") > 0).drop("records"))
 
 
-def publish_knowledge_bases(spark: SparkSession, root: str) -> None:
+def store_counts_by_step(spark: SparkSession, root: str, changed: list[str], run: str) -> DataFrame:
+    """The counts of every trigram after each step, where the steps merge the
+    ``changed`` parts, counted in ``run``, into the totals of the ledger by name.
+
+    Counts ``r0, r1`` hold from the step that merges part ``since`` until before
+    that of part ``until``, so a trigram has one row for each step that changes it.
+    """
+    _, ledger = read_ledger(spark, root)
+    moves = [(part, entry["run"], "", 1) for part, entry in ledger.items()]
+    # A part that was merged before is replaced.
+    moves += [(part, ledger[part]["run"], part, -1) for part in changed if part in ledger]
+    moves += [(part, run, part, 1) for part in changed]
+    # One or two rows per day of loads or withdrawn file.
+    valid = F.broadcast(spark.createDataFrame(moves, "part string, run string, since string, sign int"))
+    rows = _read_parts(spark, root, {m[1] for m in moves}).join(valid, ["part", "run"]).repartition("corpus", "trigram")
+
+    def half(h: int, value: str) -> Column:
+        return F.sum(F.when(F.col("half") == h, F.col(value) * F.col("sign")).otherwise(F.lit(0))).cast("bigint")
+
+    steps = rows.groupBy("corpus", "trigram", "since").agg(
+        *(half(h, value).alias(f"{value}{h}") for h in (0, 1) for value in ("occurrences", "records")))
+    order = Window.partitionBy("corpus", "trigram").orderBy("since")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def count(h: int) -> Column:
+        return F.when(F.sum(f"records{h}").over(so_far) > 0, F.sum(f"occurrences{h}").over(so_far)).otherwise(F.lit(0))
+
+    path = f"{stages.stage_path(root, 'steps')}/{run}"
+    (steps.select("corpus", "trigram", *(count(h).cast("bigint").alias(f"r{h}") for h in (0, 1)), "since",
+                  F.lead("since").over(order).alias("until"))
+     .write.mode("errorifexists").parquet(path))
+    return spark.read.schema(STEPS).parquet(path)
+
+
+def counts_after(steps: DataFrame, part: str) -> DataFrame:
+    """Counts of all trigrams after the step of ``store_counts_by_step`` that merges ``part``."""
+    valid = (F.col("since") <= part) & (F.col("until").isNull() | (F.col("until") > part))
+    return steps.where(valid).select("corpus", "trigram", "r0", "r1")
+
+
+def publish_knowledge_bases(spark: SparkSession, root: str, counts: DataFrame | None = None) -> None:
     """Publish the knowledge bases of the stored totals, unless the newest
-    published version already comes from them.
+    published version already comes from them.  ``counts`` are the trigram
+    counts of these totals where they are stored already.
 
     A published version carries the number of the ledger version it was
     computed from, so a run that stopped between merging and publishing
@@ -119,7 +177,8 @@ def publish_knowledge_bases(spark: SparkSession, root: str) -> None:
     version, _ = read_ledger(spark, root)
     published = sinks.latest_version(spark, root, "knowledge_bases")
     if published is None or sinks.version_of(published) != version:
-        sinks.publish_table(kb_from_totals(read_totals(spark, root)), root, "knowledge_bases", version)
+        kb = kb_from_totals(read_totals(spark, root)) if counts is None else R.split_words(common.scored(counts, materialized=True))
+        sinks.publish_table(kb, root, "knowledge_bases", version)
 
 
 def _update_withdrawn(spark: SparkSession, root: str, lines: DataFrame, letters: dict[str, str],
@@ -163,13 +222,17 @@ def refresh_knowledge_base(spark: SparkSession, tables_dir: str, output_root: st
     root = output_root or new_run_root(spark, "refresh")
     lines, letters = _inputs(spark, tables_dir)
     _, ledger = read_ledger(spark, root)
-    for part, state in changed_parts(lines, _day_part(), letters, ledger).items():
-        start = datetime.fromisoformat(part.removeprefix(DAY)).replace(tzinfo=timezone.utc)
-        # A range of the stored column, which the scan can use to skip files.
-        day = lines.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(start + timedelta(days=1))))
-        store_parts(spark, root, day, _day_part(), letters, {part: state})
+    changed = changed_parts(lines, _day_part(), letters, ledger)
+    if changed:
         _update_withdrawn(spark, root, lines, letters)
-        publish_knowledge_bases(spark, root)
+        first, last = (datetime.fromisoformat(p.removeprefix(DAY)).replace(tzinfo=timezone.utc) for p in (min(changed), max(changed)))
+        # A range of the stored column, which the scan can use to skip files.
+        days = lines.where((F.col("loaded_at") >= F.lit(first)) & (F.col("loaded_at") < F.lit(last + timedelta(days=1))))
+        run = count_parts(spark, root, days, _day_part(), letters, changed)
+        steps = store_counts_by_step(spark, root, list(changed), run)
+        for part, state in changed.items():
+            enter_parts(spark, root, {part: state}, run)
+            publish_knowledge_bases(spark, root, counts_after(steps, part))
     publish_knowledge_bases(spark, root)
     return sinks.read_published(spark, root, "knowledge_bases", schemas.KNOWLEDGE_BASE)
 
