@@ -63,6 +63,20 @@ def test_letters_are_saved_once_a_word_shows(spark, folder):
     assert tuple(row) == ("eng-books", 6, 15, 10, pytest.approx(5 / 15))
 
 
+def test_words_are_typed_on_without_repeating_entries_for_each_letter(spark, monkeypatch):
+    plans, materialize = [], typing.common.materialize
+    monkeypatch.setattr(typing.common, "materialize",
+                        lambda df: plans.append(df._jdf.queryExecution().toString()) or materialize(df))
+    words = ["cat", "catb", "catc", "catd", "cate", "cats", "dog", "catsup", "do"]
+    kb = spark.createDataFrame([("en", "a", "b", w, 1.0 / (i + 1)) for i, w in enumerate(words)],
+                               "corpus string, w1 string, w2 string, w3 string, p double")
+    asked = kb.where("w3 != 'catb'").drop("p").unionByName(kb.drop("p"))
+    got = {r.w3: r.needed for r in typing.letters_needed(kb, asked).collect()}
+    # cat begins with c, a, t itself, so five words stay before cats until it is typed out.
+    assert got == {"cat": 0, "catb": 0, "catc": 0, "catd": 0, "cate": 0, "dog": 1, "do": 1, "catsup": 4}
+    assert plans and not any("Generate explode" in plan for plan in plans)
+
+
 def test_phrases_follow_the_first_prediction(spark, folder):
     got = {(r.w1, r.w2): r.phrase for r in typing.complete_phrases(spark, folder).collect()}
     assert got == {("a", "b"): ["cat", "sat"], ("x", "b"): ["cow"], ("b", "cat"): ["sat"]}

@@ -103,15 +103,29 @@ def predictions_by_session_position(spark: SparkSession, tables_dir: str) -> Dat
     return Q.hit_rates(Q.scored_requests(placed), "position")
 
 
-def letters_needed(kb: DataFrame) -> DataFrame:
-    """``corpus, w1, w2, w3, needed``: after how many typed letters w3 is
-    among the five best entries of its context that begin with them; entries
-    that never are have no row."""
-    typed = F.explode(F.sequence(F.lit(0), F.greatest(F.length("w3") - 1, F.lit(0))))
-    begun = kb.select("*", typed.alias("needed")).withColumn("begun", F.expr("left(w3, needed)"))
-    order = Window.partitionBy("corpus", "w1", "w2", "begun").orderBy(F.desc("p"), utf16_key("w3"))
-    return (begun.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= 5)
-            .groupBy("corpus", "w1", "w2", "w3").agg(F.min("needed").alias("needed")))
+def letters_needed(kb: DataFrame, asked: DataFrame) -> DataFrame:
+    """``corpus, w1, w2, w3, needed`` for the ``asked`` words: after how many
+    typed letters w3 is among the five best entries of its context that begin
+    with them; words that never are have no row.
+
+    Letters are typed one at a time.  Only asked words that don't show yet, and the
+    entries that begin like them, go on to the next letter.
+    """
+    context = ["corpus", "w1", "w2"]
+    words = asked.select(*context, "w3").distinct().withColumn("hidden", F.lit(True))
+    entries = kb.join(words, [*context, "w3"], "left").withColumn("hidden", F.coalesce("hidden", F.lit(False)))
+    needed, typed = None, 0
+    while needed is None or entries.take(1):
+        order = Window.partitionBy(*context, F.left("w3", F.lit(typed))).orderBy(F.desc("p"), utf16_key("w3"))
+        next_letter = Window.partitionBy(*context, F.left("w3", F.lit(typed + 1)))
+        ranked = (entries.withColumn("shown", F.col("hidden") & (F.row_number().over(order) <= 5))
+                  .withColumn("hidden", F.col("hidden") & ~F.col("shown") & (F.length("w3") > typed + 1))
+                  .withColumn("goes_on", F.max("hidden").over(next_letter)))
+        step = common.materialize(ranked.where("shown OR goes_on"))
+        shown = step.where("shown").select(*context, "w3", F.lit(typed).alias("needed"))
+        needed = shown if needed is None else needed.unionByName(shown)
+        entries, typed = step.where("goes_on").select(*context, "w3", "p", "hidden"), typed + 1
+    return needed
 
 
 def keystroke_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,9 +133,7 @@ def keystroke_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     they want already shows among five predictions."""
     asked = common.materialize(serving.dedupe_requests(spark, tables_dir).where("next_word IS NOT NULL")
                                .select("corpus", "w1", "w2", F.col("next_word").alias("w3")))
-    contexts = asked.select("corpus", "w1", "w2").distinct()
-    kb = common.all_kbs(spark, tables_dir).join(contexts, ["corpus", "w1", "w2"], "left_semi")
-    needed = common.materialize(letters_needed(kb).join(asked.distinct(), ["corpus", "w1", "w2", "w3"], "left_semi"))
+    needed = letters_needed(common.all_kbs(spark, tables_dir), asked)
     found = hot_key_join(asked, needed, ["corpus", "w1", "w2", "w3"], "left")
     n = F.length("w3")
     return (found.groupBy("corpus").agg(F.count(F.lit(1)).alias("requests"), F.sum(n).cast("bigint").alias("letters"),
